@@ -126,16 +126,27 @@ def _third_pass(w: Window) -> dict:
         out[f"{name}_1" if name == "lower" else f"{name}_lag1"] = F.lag(name, 1).over(w)
         if name != "lower":
             out[f"{name}_lag2"] = F.lag(name, 2).over(w)
+    for k in (1, 2):
+        out[f"bop_eps_{k}"] = F.lag("bop_eps", k).over(w)
     return out
 
 
+KERNEL_INPUTS = ("high", "low", "close", "ad_term")
+RUNNING_COLUMNS = ("obv", "ad", "obv_lag1", "obv_lag2", "ad_lag1", "ad_lag2")
+
+
 def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
                        block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
-                       span_seconds: int = DAY_SECONDS) -> DataFrame:
+                       span_seconds: int = DAY_SECONDS, recursive: bool = True,
+                       keep: Sequence[str] | None = None) -> DataFrame:
     """All indicators on the blocked layout, context rows included.
 
-    Callers that need further windows over the result use ``block_window`` on
-    it before ``own_rows``.
+    ``recursive=False`` skips the recursive indicators (RSI, ATR, MACD,
+    ADOSC), which are the only ones that need the pandas pass. ``keep`` names
+    the window columns the caller needs, so unused windows are pruned and
+    only those columns travel through the pandas pass. Callers that need
+    further windows over the result use ``block_window`` on it before
+    ``own_rows``.
     """
     keys = list(keys)
     base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV])
@@ -146,13 +157,21 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     g = g.withColumns(_shape_columns())
     g = g.withColumns(_window_columns(w))
     g = g.withColumns(_term_columns())
-    prefix = block_prefix(g, {"obv": F.col("obv_term"), "ad": F.col("ad_term")}, keys)
-    g = g.join(prefix, [*keys, "blk"], "left")
+    running = keep is None or any(c in RUNNING_COLUMNS for c in keep)
+    if running:
+        prefix = block_prefix(g, {"obv": F.col("obv_term"), "ad": F.col("ad_term")}, keys)
+        g = g.join(prefix, [*keys, "blk"], "left")
+    else:
+        g = g.withColumns({"obv_before": F.lit(None).cast("double"),
+                           "ad_before": F.lit(None).cast("double")})
     g = g.withColumns(_second_pass(w))
     g = g.withColumns({name: fn() for name, fn in candles.PATTERN_COLUMNS.items()})
     g = g.withColumns(_third_pass(w))
     g = g.withColumns(candles.engulfing_forms())
-    return apply_scan(g, keys)
+    if keep is not None:
+        wanted = [c for c in dict.fromkeys([*OHLCV, *keep, *KERNEL_INPUTS]) if c not in (*keys, "ts", "i", "n")]
+        g = g.select(*keys, "ts", "i", "n", *HELPER_COLUMNS, *wanted)
+    return apply_scan(g, keys) if recursive else g
 
 
 def apply_scan(g: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -172,6 +191,7 @@ def own_rows(blocked: DataFrame) -> DataFrame:
 
 def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES,
                     block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
-                    span_seconds: int = DAY_SECONDS) -> DataFrame:
+                    span_seconds: int = DAY_SECONDS, recursive: bool = True,
+                    keep: Sequence[str] | None = None) -> DataFrame:
     """One row per bar with every indicator, pattern and lag column."""
-    return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds))
+    return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds, recursive, keep))

@@ -134,3 +134,21 @@ def trailing(col: Column | str, n: int, w: Window, fn=F.avg, skip_current: bool
 def last_rows(numbered: DataFrame, count: int) -> DataFrame:
     """The last ``count`` bars of each numbered series (no sort of the series)."""
     return numbered.where(F.col("i") >= F.col("n") - F.lit(count))
+
+
+def global_rank(df: DataFrame, value: str, tie: Sequence[str] = (), buckets: int = 4096) -> DataFrame:
+    """Add ``rank`` (0..n-1): the position of each row ordered by ``value`` (a
+    uniformly spread 64-bit hash) and then ``tie``.
+
+    Rows are bucketed by the hash's top bits, so buckets are balanced; bucket
+    counts give each bucket's first rank, and rows are ranked only inside
+    their bucket. No step sorts all rows in one task.
+    """
+    shift = 64 - (buckets - 1).bit_length()
+    b = df.withColumn("_hb", F.shiftright(F.col(value), shift))
+    counts = b.groupBy("_hb").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = Window.orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+    j = b.join(counts.select("_hb", "_off"), "_hb")
+    wi = Window.partitionBy("_hb").orderBy(F.col(value), *[F.col(c) for c in tie])
+    return j.withColumn("rank", F.col("_off") + F.row_number().over(wi) - 1).drop("_hb", "_off")

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -67,3 +68,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     another run's output.
     """
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example an indicator table that is both aggregated into thresholds and
+    joined with them), so it is computed once, and where a long lineage should
+    not be recomputed after a lost executor.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        root = checkpoint_root(spark)
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return df.checkpoint(eager=True)
