@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import SERIES
-from barlake.operators.sequence import DEFAULT_BLOCK_ROWS, number_bars
+from barlake.operators.sequence import DEFAULT_BLOCK_ROWS, number_bars, spread
 
 START_CASH = 10_000.0
 MAX_PRINT = 50
@@ -68,7 +68,8 @@ def positions(sig_long: DataFrame, keys: Sequence[str] = SERIES,
     all units at the bar's close. Equity is cash plus units at the close.
     """
     gkeys = [*keys, "indicator"]
-    df = sig_long.withColumn("blk", F.floor(F.col("i") / F.lit(block_rows)).cast("long"))
+    df = spread(sig_long.withColumn("blk", F.floor(F.col("i") / F.lit(block_rows)).cast("long")),
+                *gkeys, "blk")
     nz = F.when((F.col("i") >= 1) & (F.col("signal") != 0), F.col("signal"))
     w = Window.partitionBy(*gkeys, "blk").orderBy("i")
     df = df.withColumn("_nz", nz)

@@ -72,16 +72,10 @@ def _window_columns(w: Window) -> dict:
     cols["ma20"] = _gated(F.avg(close).over(w.rowsBetween(-19, 0)), 19)
     cols["dev20"] = _gated(F.stddev_pop(close).over(w.rowsBetween(-19, 0)), 19)
     cols["volume_ma20"] = _gated(F.avg("volume").over(w.rowsBetween(-19, 0)), 19)
-    cols["volume_ma20_lag1"] = _gated(F.avg("volume").over(w.rowsBetween(-20, -1)), 20)
-    cols["volume_ma20_lag2"] = _gated(F.avg("volume").over(w.rowsBetween(-21, -2)), 21)
-    # candle averages over bars before the current one (and before bars -1..-3)
-    for k in (0, 1, 2):
-        suffix = "" if k == 0 else f"_{k}"
-        cols[f"B{suffix}"] = F.avg("body").over(w.rowsBetween(-10 - k, -1 - k))
-        cols[f"T{suffix}"] = F.avg("rng").over(w.rowsBetween(-10 - k, -1 - k)) * 0.1
-    for k in (0, 1, 2, 3):
-        suffix = "" if k == 0 else f"_{k}"
-        cols[f"Near{suffix}"] = F.avg("rng").over(w.rowsBetween(-5 - k, -1 - k)) * 0.2
+    # candle averages over the bars before the current one
+    cols["B"] = F.avg("body").over(w.rowsBetween(-10, -1))
+    cols["T"] = F.avg("rng").over(w.rowsBetween(-10, -1)) * 0.1
+    cols["Near"] = F.avg("rng").over(w.rowsBetween(-5, -1)) * 0.2
     cols["S"] = F.avg(_c("up") + _c("dn")).over(w.rowsBetween(-10, -1)) * 0.5
     cols["next_close"] = F.lead("close", 1).over(w)
     return cols
@@ -105,6 +99,10 @@ def _second_pass(w: Window) -> dict:
     neg = F.sum("neg_flow").over(w.rowsBetween(-13, 0))
     total = pos + neg
     mid, dev = _c("ma20"), _c("dev20")
+    # the same averages at earlier bars, as lags of one trailing average
+    earlier = {f"{name}_{k}": F.lag(name, k).over(w) for name in ("B", "T") for k in (1, 2)}
+    earlier.update({f"Near_{k}": F.lag("Near", k).over(w) for k in (1, 2, 3)})
+    earlier.update({f"volume_ma20_lag{k}": F.lag("volume_ma20", k).over(w) for k in (1, 2)})
     return {
         "mfi": _gated(F.when(total < 1, F.lit(0.0)).otherwise(F.lit(100.0) * pos / total), 14),
         "upper": mid + F.lit(2.0) * dev,
@@ -117,6 +115,7 @@ def _second_pass(w: Window) -> dict:
         "obv_diff3": F.sum("obv_term").over(w.rowsBetween(-2, 0)),
         "ad_diff3": F.sum("ad_term").over(w.rowsBetween(-2, 0)),
         "next_return": F.try_divide(_c("next_close") - _c("close"), _c("close")),
+        **earlier,
     }
 
 
@@ -151,7 +150,7 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     keys = list(keys)
     base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV])
     numbered = number_bars(base, keys, span_seconds=span_seconds)
-    g = with_blocks(numbered, block_rows, back, 1)
+    g = with_blocks(numbered, block_rows, back, 1, keys)
     w = block_window(keys)
 
     g = g.withColumns(_shape_columns())

@@ -29,11 +29,24 @@ from pyspark.sql import functions as F
 from barlake import SERIES
 
 DAY_SECONDS = 86_400
-DEFAULT_BLOCK_ROWS = 16_384
+DEFAULT_BLOCK_ROWS = 4_096
 DEFAULT_BACK = 640
 DEFAULT_FWD = 1
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Used before CPU-heavy per-group stages (windows, the pandas pass): their
+    input is small in bytes but costly per row, and adaptive execution would
+    otherwise merge it into a few partitions by size. An explicit partition
+    count keeps the configured parallelism; later windows and group functions
+    keyed by the same columns reuse this partitioning without a new shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def number_bars(bars: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts",
                 span_seconds: int = DAY_SECONDS, order: Sequence[str] = ()) -> DataFrame:
     """Add ``i`` (0-based position in the series by ``ts``) and ``n`` (series length).
@@ -45,7 +58,7 @@ def number_bars(bars: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts",
     """
     keys = list(keys)
     tb = F.floor(F.unix_micros(F.col(ts)) / F.lit(span_seconds * 1_000_000)).cast("long")
-    b = bars.withColumn("_tb", tb)
+    b = spread(bars.withColumn("_tb", tb), *keys, "_tb")
     counts = b.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
     w_series = Window.partitionBy(*keys)
     w_run = w_series.orderBy("_tb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,7 +74,8 @@ def number_bars(bars: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts",
 
 
 def with_blocks(numbered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
-                back: int = DEFAULT_BACK, fwd: int = DEFAULT_FWD) -> DataFrame:
+                back: int = DEFAULT_BACK, fwd: int = DEFAULT_FWD,
+                keys: Sequence[str] = SERIES) -> DataFrame:
     """Copy each bar into its own block and, as context, into neighbouring blocks.
 
     Block ``b`` owns positions ``[b*K, (b+1)*K)`` and also receives positions
@@ -73,10 +87,11 @@ def with_blocks(numbered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
     last_block = F.floor((F.col("n") - 1) / k)
     lo = F.greatest(F.lit(0), F.floor((i - F.lit(fwd)) / k))
     hi = F.least(last_block, F.floor((i + F.lit(back)) / k))
-    return (numbered
-            .withColumn("blk", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
-            .withColumn("own", F.col("blk") == F.floor(i / k))
-            .withColumn("blk_start", F.col("blk") * k))
+    blocked = (numbered
+               .withColumn("blk", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
+               .withColumn("own", F.col("blk") == F.floor(i / k))
+               .withColumn("blk_start", F.col("blk") * k))
+    return spread(blocked, *keys, "blk")
 
 
 def block_window(keys: Sequence[str] = SERIES) -> Window:

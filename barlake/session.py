@@ -71,16 +71,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a parquet table in the work folder and continue from it.
 
     Used where one intermediate result feeds several branches of a plan (for
     example an indicator table that is both aggregated into thresholds and
-    joined with them), so it is computed once, and where a long lineage should
-    not be recomputed after a lost executor.
+    joined with them), so it is computed once, and to cut long lineages so a
+    lost executor does not recompute them. The table lives in the shared
+    checkpoint folder, never on a machine-local disk of a cluster.
     """
     spark = df.sparkSession
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        root = checkpoint_root(spark)
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
