@@ -11,9 +11,16 @@ from barlake.operators import backtest as bt
 from barlake.operators.indicators import indicator_table
 from barlake.operators.quantiles import approx_quantiles, exact_quantiles
 from barlake.plans.common import hourly_event_bars, ohlcv
+from barlake.plans.indicators import MFI14_SQL
 from barlake.session import materialize
 
 KEY = ["venue", "symbol", "ts"]
+
+# Linear-interpolation quantiles of each series' MFI, in SQL.
+MFI_QUANTILES_SQL = f"""
+SELECT venue, symbol, quantile_cont(mfi, 0.2) AS q20, quantile_cont(mfi, 0.8) AS q80
+FROM ({MFI14_SQL}) GROUP BY venue, symbol
+"""
 VOLUME_INPUTS = ["obv_diff3", "ad_diff3", "mfi", "bop", "close_1"]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.plans.bars import NUMBERED_BARS_SQL
 from barlake.plans.common import minute_indicators
 
 KEY = ["venue", "symbol", "ts"]
@@ -13,6 +14,75 @@ TREND_COLUMNS = ["ma5", "ma20", "rsi", "atr", "mean_atr", "volume_ma20", "macd",
                  "macd_hist", "lower"]
 VOLUME_COLUMNS = ["obv", "ad", "adosc", "mfi", "bop"]
 
+# SQL forms of the window indicators over the numbered clean bars.
+_W = "PARTITION BY venue, symbol ORDER BY ts"
+
+SMA_5_20_SQL = f"""
+SELECT venue, symbol, ts,
+  CASE WHEN i >= 4 THEN avg(close) OVER ({_W} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) END AS ma5,
+  CASE WHEN i >= 19 THEN avg(close) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS ma20
+FROM ({NUMBERED_BARS_SQL})
+"""
+
+VOLUME_MA20_SQL = f"""
+SELECT venue, symbol, ts,
+  CASE WHEN i >= 19 THEN avg(volume) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS volume_ma20
+FROM ({NUMBERED_BARS_SQL})
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+SELECT venue, symbol, ts, m + 2 * d AS upper, m AS middle, m - 2 * d AS lower FROM (
+  SELECT venue, symbol, ts,
+    CASE WHEN i >= 19 THEN avg(close) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS m,
+    CASE WHEN i >= 19 THEN stddev_pop(close) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS d
+  FROM ({NUMBERED_BARS_SQL}))
+"""
+
+OBV_SQL = f"""
+SELECT venue, symbol, ts, sum(t) OVER ({_W} ROWS UNBOUNDED PRECEDING) AS obv FROM (
+  SELECT *, CASE WHEN i = 0 THEN volume
+                 WHEN close > lag(close) OVER ({_W}) THEN volume
+                 WHEN close < lag(close) OVER ({_W}) THEN -volume ELSE 0 END AS t
+  FROM ({NUMBERED_BARS_SQL}))
+"""
+
+AD_LINE_SQL = f"""
+SELECT venue, symbol, ts, sum(t) OVER ({_W} ROWS UNBOUNDED PRECEDING) AS ad FROM (
+  SELECT *, CASE WHEN high = low THEN 0.0
+                 ELSE ((close - low) - (high - close)) / (high - low) END * volume AS t
+  FROM ({NUMBERED_BARS_SQL}))
+"""
+
+MFI14_SQL = f"""
+SELECT venue, symbol, ts,
+  CASE WHEN i < 14 THEN NULL WHEN p + q < 1 THEN 0.0 ELSE 100 * p / (p + q) END AS mfi FROM (
+  SELECT *, sum(pos) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS p,
+            sum(neg) OVER ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS q FROM (
+    SELECT *, CASE WHEN i >= 1 AND tp > lag(tp) OVER ({_W}) THEN tp * volume ELSE 0 END AS pos,
+              CASE WHEN i >= 1 AND tp < lag(tp) OVER ({_W}) THEN tp * volume ELSE 0 END AS neg
+    FROM (SELECT *, (high + low + close) / 3 AS tp FROM ({NUMBERED_BARS_SQL}))))
+"""
+
+BOP_SQL = f"""
+SELECT venue, symbol, ts, CASE WHEN high = low THEN 0.0 ELSE (close - open) / (high - low) END AS bop
+FROM ({NUMBERED_BARS_SQL})
+"""
+
+BOP_EPSILON_SQL = f"""
+SELECT venue, symbol, ts, (close - open) / (high - low + 1e-9) AS bop FROM ({NUMBERED_BARS_SQL})
+"""
+
+LAG_FEATURES_SQL = f"""
+SELECT venue, symbol, ts, lag(close, 1) OVER ({_W}) AS close_lag1, lag(close, 2) OVER ({_W}) AS close_lag2,
+       lag(volume, 1) OVER ({_W}) AS volume_lag1, lag(volume, 2) OVER ({_W}) AS volume_lag2
+FROM ({NUMBERED_BARS_SQL})
+"""
+
+NEXT_RETURN_SQL = f"""
+SELECT venue, symbol, ts, (lead(close) OVER ({_W}) - close) / close AS next_return
+FROM ({NUMBERED_BARS_SQL})
+"""
+
 
 def _select(spark, data_dir: str, cols: dict, recursive: bool, keep) -> DataFrame:
     ind = minute_indicators(spark, data_dir, recursive=recursive, keep=keep)
