@@ -2,8 +2,7 @@
 
 Each is an exponential recurrence ``y_i = y_(i-1) + a * (x_i - y_(i-1))`` from a
 seed, which no window frame expresses. They run in one Arrow-batched pandas
-function per (series, block) group; pandas' ``ewm(adjust=False)`` evaluates the
-recurrence in compiled code.
+function per (series, block) group, a bounded loop per group over plain floats.
 
 A group that starts its series applies the exact seeds. A group that starts
 later applies the same seeding rule to its first context rows; the context is
@@ -34,14 +33,35 @@ MEAN_ATR_FIRST = ATR_FIRST + MEAN_ATR_PERIOD - 1        # 33
 SCAN_OUTPUTS = ("rsi", "atr", "mean_atr", "macd", "macd_signal", "macd_hist", "adosc")
 
 
-def seeded_ema(x: np.ndarray, alpha: float, seed_at: int, seed: float) -> np.ndarray:
-    """``y[seed_at] = seed``, then ``y_i = y_(i-1) + alpha * (x_i - y_(i-1))``; NaN before."""
-    out = np.full(len(x), np.nan)
-    if seed_at >= len(x) or np.isnan(seed):
+def seeded_ema(x: np.ndarray, alpha: float | None, seed_at: int, seed: float,
+               divisor: float | None = None) -> np.ndarray:
+    """``y[seed_at] = seed``, then ``y_i = y_(i-1) + alpha * (x_i - y_(i-1))``; NaN before.
+
+    With ``divisor`` the step is ``(x_i - y_(i-1)) / divisor`` instead (Wilder's
+    form). The recurrence is evaluated in exactly this arithmetic, one bar at a
+    time, so ties between consecutive values (common on runs of flat bars)
+    come out as the definition gives them, not as a rearranged formula would
+    round them.
+    """
+    n = len(x)
+    out = np.full(n, np.nan)
+    if seed_at >= n or np.isnan(seed):
         return out
-    tail = np.asarray(x[seed_at:], dtype="float64").copy()
-    tail[0] = seed
-    out[seed_at:] = pd.Series(tail).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+    xs = x.tolist()
+    vals = [0.0] * (n - seed_at)
+    y = float(seed)
+    vals[0] = y
+    if divisor is not None:
+        d = float(divisor)
+        for k in range(1, n - seed_at):
+            y = y + (xs[seed_at + k] - y) / d
+            vals[k] = y
+    else:
+        a = float(alpha)
+        for k in range(1, n - seed_at):
+            y = y + a * (xs[seed_at + k] - y)
+            vals[k] = y
+    out[seed_at:] = vals
     return out
 
 
@@ -53,9 +73,8 @@ def wilder_rsi(close: np.ndarray) -> np.ndarray:
     d = np.diff(close, prepend=np.nan)
     gain = np.where(d > 0, d, 0.0)
     loss = np.where(d < 0, -d, 0.0)
-    a = 1.0 / RSI_PERIOD
-    g = seeded_ema(gain, a, RSI_PERIOD, gain[1:RSI_PERIOD + 1].mean())
-    lo = seeded_ema(loss, a, RSI_PERIOD, loss[1:RSI_PERIOD + 1].mean())
+    g = seeded_ema(gain, None, RSI_PERIOD, gain[1:RSI_PERIOD + 1].mean(), divisor=RSI_PERIOD)
+    lo = seeded_ema(loss, None, RSI_PERIOD, loss[1:RSI_PERIOD + 1].mean(), divisor=RSI_PERIOD)
     total = g + lo
     with np.errstate(invalid="ignore", divide="ignore"):
         rsi = np.where(total == 0, 0.0, 100.0 * g / total)
@@ -69,7 +88,7 @@ def wilder_atr(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarr
         return np.full(n, np.nan)
     prev = np.concatenate([[np.nan], close[:-1]])
     tr = np.maximum.reduce([high - low, np.abs(high - prev), np.abs(low - prev)])
-    return seeded_ema(tr, 1.0 / ATR_PERIOD, ATR_PERIOD, tr[1:ATR_PERIOD + 1].mean())
+    return seeded_ema(tr, None, ATR_PERIOD, tr[1:ATR_PERIOD + 1].mean(), divisor=ATR_PERIOD)
 
 
 def macd_lines(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

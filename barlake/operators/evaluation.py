@@ -17,8 +17,11 @@ from barlake.functions.rules import BEARISH_RULES, BULLISH_RULES, Rule, any_of
 
 
 def accuracy_text(acc: Column) -> Column:
-    """Accuracy as a percentage with two decimals, or 'N/A'."""
-    return F.coalesce(F.format_string("%.2f%%", acc * 100), F.lit("N/A"))
+    """Accuracy as a percentage with two decimals, or 'N/A'.
+
+    ``format_string`` renders a NULL argument as text, so NULL is tested first.
+    """
+    return F.when(acc.isNull(), F.lit("N/A")).otherwise(F.format_string("%.2f%%", acc * 100))
 
 
 def _summarise(counts: DataFrame, names: list[str], keys: list[str]) -> DataFrame:

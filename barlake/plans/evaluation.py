@@ -11,7 +11,46 @@ from barlake.functions import rules
 from barlake.functions.rules import Rule
 from barlake.operators.evaluation import combination_accuracy, rule_accuracy
 from barlake.plans.common import minute_indicators
-from barlake.plans.signals import RULE_INPUTS
+from barlake.plans.signals import RULE_INPUTS, relaxed_rules_sql, rule_base_sql, strict_rules_sql
+
+
+def _accuracy_sql(arms: list[tuple[str, str, str]], first_bar: int) -> str:
+    """Per series and named condition: firing bars in range and hits, in SQL."""
+    parts = []
+    for name, fired, hit in arms:
+        cond = f"({fired}) AND i >= {first_bar} AND i <= n - 2"
+        parts.append(f"SELECT venue, symbol, '{name}' AS strategy, count(*) FILTER (WHERE {cond}) AS signal_count, "
+                     f"count(*) FILTER (WHERE {cond} AND ({hit})) AS correct_predictions FROM base "
+                     f"GROUP BY venue, symbol")
+    return f"""
+WITH base AS ({rule_base_sql()}),
+c AS ({" UNION ALL ".join(parts)})
+SELECT venue, symbol, strategy, signal_count, correct_predictions,
+       correct_predictions::DOUBLE / nullif(signal_count, 0) AS accuracy,
+       coalesce(printf('%.2f%%', correct_predictions::DOUBLE / nullif(signal_count, 0) * 100), 'N/A')
+         AS accuracy_text
+FROM c
+"""
+
+
+def _rule_arms(flags: dict[str, str]) -> list[tuple[str, str, str]]:
+    hits = ["coalesce(next_return > 0, false)", "coalesce(next_return < 0, false)"]
+    sides = [0, 1, 0, 0, 1]
+    return [(rules.ACCURACY_NAMES[k], flags[f"r{k + 1}"], hits[sides[k]]) for k in range(5)]
+
+
+def _combo_arms(flags: dict[str, str], suffix: str) -> list[tuple[str, str, str]]:
+    hit = (f"coalesce(next_return > 0, false) AND ({flags['r1']} OR {flags['r3']} OR {flags['r4']}) "
+           f"OR coalesce(next_return < 0, false) AND ({flags['r2']} OR {flags['r5']})")
+    return [(f"{name}{suffix}", " OR ".join(flags[m] for m in members), hit)
+            for name, members in rules.COMBINATIONS]
+
+
+ACCURACY_STRICT_SQL = _accuracy_sql(_rule_arms(strict_rules_sql()), 1)
+ACCURACY_RELAXED_SQL = _accuracy_sql(_rule_arms(relaxed_rules_sql()), 2)
+COMBO_ACCURACY_STRICT_SQL = _accuracy_sql(_combo_arms(strict_rules_sql(), " (strict)"), 2)
+COMBO_ACCURACY_RELAXED_SQL = _accuracy_sql(
+    _combo_arms(dict(relaxed_rules_sql(), r1=relaxed_rules_sql()["r1_combo"]), ""), 2)
 
 
 def accuracy_strict(spark, data_dir: str) -> DataFrame:

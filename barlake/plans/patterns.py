@@ -18,12 +18,13 @@ _LAGS = ", ".join(f"lag({c}, {k}) OVER ({_W}) AS {c}_{k}"
 
 # Candle shapes, trailing averages and earlier bars in SQL, the base of the
 # SQL forms of the pattern queries.
-CANDLE_BASE_SQL = f"""
+def candle_base_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 WITH s AS (
   SELECT *, abs(close - open) AS body, high - low AS rng, greatest(open, close) AS top,
          least(open, close) AS bot, high - greatest(open, close) AS up, least(open, close) - low AS dn,
          close >= open AS white
-  FROM ({NUMBERED_BARS_SQL})),
+  FROM ({src})),
 a AS (
   SELECT *, avg(body) OVER ({_W} ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS B,
          avg(rng) OVER ({_W} ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) * 0.1 AS T,
@@ -38,6 +39,9 @@ FROM a
 """
 
 
+CANDLE_BASE_SQL = candle_base_sql()
+
+
 def _flag_sql(cond: str, value: str, first: int) -> str:
     return f"CASE WHEN i >= {first} AND ({cond}) THEN {value} ELSE 0 END"
 
@@ -45,56 +49,81 @@ def _flag_sql(cond: str, value: str, first: int) -> str:
 _ENGULF = ("CASE WHEN i >= 2 AND white AND NOT white_1 AND close > open_1 AND open < close_1 THEN 100 "
            "WHEN i >= 2 AND NOT white AND white_1 AND open > close_1 AND close < open_1 THEN -100 ELSE 0 END")
 
-CDL_HAMMER_FAMILY_SQL = f"""
+def cdl_hammer_family_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts,
   {_flag_sql("body < B AND dn > body AND up < T AND bot <= low_1 + Near_1", "100", 11)} AS hammer,
   {_flag_sql("body < B AND dn > body AND up < T AND bot >= high_1 - Near_1", "-100", 11)} AS hanging_man,
   {_flag_sql("body < B AND up > body AND dn < T AND top < bot_1", "100", 11)} AS inverted_hammer,
   {_flag_sql("body < B AND up > body AND dn < T AND bot > top_1", "-100", 11)} AS shooting_star
-FROM ({CANDLE_BASE_SQL})
+FROM ({candle_base_sql(src)})
 """
 
-CDL_ENGULFING_SQL = f"""
+
+CDL_HAMMER_FAMILY_SQL = cdl_hammer_family_sql()
+
+def cdl_engulfing_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts, e AS engulfing, CASE WHEN e = 100 THEN 100 ELSE 0 END AS bullish_engulfing,
        CASE WHEN e = -100 THEN -100 ELSE 0 END AS bearish_engulfing, -e AS negated_engulfing
-FROM (SELECT *, {_ENGULF} AS e FROM ({CANDLE_BASE_SQL}))
+FROM (SELECT *, {_ENGULF} AS e FROM ({candle_base_sql(src)}))
 """
 
-CDL_PIERCING_DARK_CLOUD_SQL = f"""
+
+CDL_ENGULFING_SQL = cdl_engulfing_sql()
+
+def cdl_piercing_dark_cloud_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts,
   {_flag_sql("NOT white_1 AND body_1 > B_1 AND white AND body > B AND open < low_1 "
              "AND close > close_1 + body_1 * 0.5 AND close < open_1", "100", 11)} AS piercing,
   {_flag_sql("white_1 AND body_1 > B_1 AND NOT white AND open > high_1 "
              "AND close > open_1 AND close < close_1 - body_1 * 0.5", "-100", 11)} AS dark_cloud
-FROM ({CANDLE_BASE_SQL})
+FROM ({candle_base_sql(src)})
 """
 
+
+CDL_PIERCING_DARK_CLOUD_SQL = cdl_piercing_dark_cloud_sql()
+
 _EVENING = ("body_2 > B_2 AND white_2 AND {mid} AND bot_1 > top_2 AND body > B AND NOT white "
             "AND close < close_2 - body_2 * 0.3")
 
-CDL_STAR_PATTERNS_SQL = f"""
+def cdl_star_patterns_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts,
   {_flag_sql("body_2 > B_2 AND NOT white_2 AND body_1 <= B_1 AND top_1 < bot_2 AND body > B AND white "
              "AND close > close_2 + body_2 * 0.3", "100", 12)} AS morning_star,
   {_flag_sql(_EVENING.format(mid="body_1 <= B_1"), "-100", 12)} AS evening_star,
   {_flag_sql(_EVENING.format(mid="body_1 <= T_1"), "-100", 12)} AS evening_doji_star
-FROM ({CANDLE_BASE_SQL})
+FROM ({candle_base_sql(src)})
 """
 
-CDL_DOJI_PATTERNS_SQL = f"""
+
+CDL_STAR_PATTERNS_SQL = cdl_star_patterns_sql()
+
+def cdl_doji_patterns_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts,
   {_flag_sql("body <= T AND up < T AND dn > T", "100", 10)} AS dragonfly_doji,
   {_flag_sql("body <= T AND dn < T AND up > T", "100", 10)} AS gravestone_doji
-FROM ({CANDLE_BASE_SQL})
+FROM ({candle_base_sql(src)})
 """
 
-CDL_LONG_LINE_SQL = f"""
+
+CDL_DOJI_PATTERNS_SQL = cdl_doji_patterns_sql()
+
+def cdl_long_line_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts,
   {_flag_sql("body > B AND up < S AND dn < S", "CASE WHEN white THEN 100 ELSE -100 END", 10)} AS long_line
-FROM ({CANDLE_BASE_SQL})
+FROM ({candle_base_sql(src)})
 """
 
-CDL_THREE_LINE_STRIKE_SQL = f"""
+
+CDL_LONG_LINE_SQL = cdl_long_line_sql()
+
+def cdl_three_line_strike_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return f"""
 SELECT venue, symbol, ts,
   {_flag_sql("white_3 = white_2 AND white_2 = white_1 AND white <> white_1 "
              "AND open_2 >= bot_3 - Near_3 AND open_2 <= top_3 + Near_3 "
@@ -102,9 +131,12 @@ SELECT venue, symbol, ts,
              "AND ((white_1 AND close_1 > close_2 AND close_2 > close_3 AND open > close_1 AND close < open_3) "
              "OR (NOT white_1 AND close_1 < close_2 AND close_2 < close_3 AND open < close_1 "
              "AND close > open_3))", "CASE WHEN white_1 THEN 100 ELSE -100 END", 8)} AS three_line_strike
-FROM ({CANDLE_BASE_SQL})
+FROM ({candle_base_sql(src)})
 """
 
+
+CDL_THREE_LINE_STRIKE_SQL = cdl_three_line_strike_sql()
+
 ALL_PATTERN_COLUMNS = [*candles.PATTERN_COLUMNS, "bullish_engulfing", "bearish_engulfing",
                        "negated_engulfing"]
 
