@@ -223,8 +223,9 @@ def confusion_matrix(pred: DataFrame, actual: str = "target", predicted: str = "
                           F.col(predicted).cast("int").alias("predicted")).agg(F.count(F.lit(1)).alias("rows"))
     classes = (pred.select(F.col(actual).cast("int").alias("c"))
                .unionByName(pred.select(F.col(predicted).cast("int").alias("c"))).distinct())
-    grid = (classes.withColumnRenamed("c", "actual").withColumn("_pool", F.lit(0))
-            .join(classes.withColumnRenamed("c", "predicted").withColumn("_pool", F.lit(0)), "_pool")
-            .drop("_pool"))
+    # the class set holds a handful of labels; the grid is built from it in one row
+    grid = (classes.agg(F.array_sort(F.collect_set("c")).alias("cs"))
+            .select(F.explode("cs").alias("actual"), "cs")
+            .select("actual", F.explode("cs").alias("predicted")))
     return (grid.join(counts, ["actual", "predicted"], "left")
             .select("actual", "predicted", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
