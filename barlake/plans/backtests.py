@@ -11,7 +11,8 @@ from barlake.operators import backtest as bt
 from barlake.operators.indicators import indicator_table
 from barlake.operators.quantiles import approx_quantiles, exact_quantiles
 from barlake.plans.common import hourly_event_bars, ohlcv
-from barlake.plans.indicators import MFI14_SQL
+from barlake.plans.bars import EVENT_BARS_SQL, NUMBERED_BARS_SQL, numbered_sql
+from barlake.plans.indicators import MFI14_SQL, adosc_sql, mfi14_sql
 from barlake.session import materialize
 
 KEY = ["venue", "symbol", "ts"]
@@ -24,6 +25,124 @@ FROM ({MFI14_SQL}) GROUP BY venue, symbol
 VOLUME_INPUTS = ["obv_diff3", "ad_diff3", "mfi", "bop", "close_1"]
 
 
+_W = "PARTITION BY venue, symbol ORDER BY ts"
+
+
+def volume_signals_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    """The five volume signals of every bar, in SQL, over the numbered bars ``src``."""
+    return f"""
+WITH RECURSIVE a AS ({adosc_sql(src)}),
+m AS ({mfi14_sql(src)}),
+q AS (SELECT venue, symbol, quantile_cont(mfi, 0.2) AS q20, quantile_cont(mfi, 0.8) AS q80
+      FROM m GROUP BY venue, symbol),
+t AS (
+  SELECT *, CASE WHEN i = 0 THEN volume WHEN close > lag(close) OVER ({_W}) THEN volume
+                 WHEN close < lag(close) OVER ({_W}) THEN -volume ELSE 0 END AS obv_t,
+            CASE WHEN high = low THEN 0.0
+                 ELSE ((close - low) - (high - close)) / (high - low) END * volume AS ad_t,
+            CASE WHEN high = low THEN 0.0 ELSE (close - open) / (high - low) END AS bop
+  FROM ({src})),
+d AS (
+  SELECT *, sum(obv_t) OVER ({_W} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS obv3,
+            sum(ad_t) OVER ({_W} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ad3
+  FROM t)
+SELECT d.venue, d.symbol, d.ts, d.i, d.n, d.close,
+  CASE WHEN d.i >= 3 AND d.i % 3 = 0 THEN CASE WHEN obv3 > 0 THEN 1 WHEN obv3 < 0 THEN -1 ELSE 0 END ELSE 0 END
+    AS signal_obv,
+  CASE WHEN d.i >= 3 AND d.i % 3 = 0 THEN CASE WHEN ad3 > 0 THEN 1 WHEN ad3 < 0 THEN -1 ELSE 0 END ELSE 0 END
+    AS signal_ad,
+  CASE WHEN d.i >= 3 AND d.i % 3 = 0 THEN CASE WHEN adosc > 0 THEN 1 WHEN adosc < 0 THEN -1 ELSE 0 END ELSE 0 END
+    AS signal_adosc,
+  CASE WHEN d.i >= 3 AND d.i % 3 = 0 THEN CASE WHEN mfi < q20 THEN 1 WHEN mfi > q80 THEN -1 ELSE 0 END ELSE 0 END
+    AS signal_mfi,
+  CASE WHEN d.i >= 3 AND d.i % 3 = 0 THEN CASE WHEN bop > 0 THEN 1 WHEN bop < 0 THEN -1 ELSE 0 END ELSE 0 END
+    AS signal_bop
+FROM d JOIN a USING (venue, symbol, ts) JOIN m USING (venue, symbol, ts) LEFT JOIN q USING (venue, symbol)
+"""
+
+
+def positions_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    """Bar-by-bar position, action and equity of the five backtests, in SQL."""
+    arms = " UNION ALL ".join(
+        f"SELECT venue, symbol, ts, i, close, '{name}' AS indicator, {k} AS ordinal, {col} AS signal FROM s"
+        for k, (name, col) in enumerate(zip(bt.VOLUME_INDICATORS, bt.SIGNAL_COLUMNS)))
+    w = "PARTITION BY venue, symbol, indicator ORDER BY i"
+    return f"""
+WITH RECURSIVE s AS ({volume_signals_sql(src)}),
+l AS ({arms}),
+h AS (
+  SELECT *, coalesce(last_value(CASE WHEN i >= 1 AND signal <> 0 THEN signal END IGNORE NULLS)
+                     OVER ({w} ROWS UNBOUNDED PRECEDING) = 1, false) AS held
+  FROM l),
+p AS (
+  SELECT *, CASE WHEN i = 0 THEN false ELSE lag(held, 1, false) OVER ({w}) END AS prev,
+            lag(close) OVER ({w}) AS close_1
+  FROM h)
+SELECT venue, symbol, indicator, ordinal, ts, i, close, held,
+       CASE WHEN held AND NOT prev THEN 'buy' WHEN NOT held AND prev THEN 'sell' END AS action,
+       10000.0 * product(CASE WHEN prev THEN close / close_1 ELSE 1.0 END)
+         OVER ({w} ROWS UNBOUNDED PRECEDING) AS equity
+FROM p
+"""
+
+
+def report_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    # Equal trade sequences give equal balances; the SQL engine's windowed
+    # product may differ in the last bit between them, so ranks compare the
+    # balance at 1e-6 and then the indicator order.
+    return f"""
+WITH RECURSIVE p AS ({positions_sql(src)}),
+f AS (
+  SELECT venue, symbol, indicator, ordinal, arg_max(equity, i) AS final_balance,
+         count(*) FILTER (WHERE action = 'buy') AS buy_count,
+         count(*) FILTER (WHERE action = 'sell') AS sell_count
+  FROM p GROUP BY venue, symbol, indicator, ordinal)
+SELECT venue, symbol, indicator, final_balance, buy_count, sell_count,
+       row_number() OVER (PARTITION BY venue, symbol ORDER BY round(final_balance, 6) DESC, ordinal)::INTEGER
+         AS rank
+FROM f
+"""
+
+
+VOLUME_SIGNALS_SQL = f"""
+SELECT venue, symbol, ts, signal_obv, signal_ad, signal_adosc, signal_mfi, signal_bop
+FROM ({volume_signals_sql()})
+"""
+
+LONG_FLAT_POSITIONS_SQL = f"""
+SELECT venue, symbol, indicator, ts, held, action FROM ({positions_sql()})
+"""
+
+EQUITY_CURVE_SQL = f"""
+SELECT venue, symbol, indicator, ts, equity FROM ({positions_sql()})
+"""
+
+TRADE_LEDGER_SQL = f"""
+SELECT venue, symbol, indicator, ts, action AS side, close AS price,
+       row_number() OVER (PARTITION BY venue, symbol, indicator, action ORDER BY ts)::INTEGER AS trade_no,
+       row_number() OVER (PARTITION BY venue, symbol, indicator, action ORDER BY ts) <= 50 AS listed
+FROM ({positions_sql()}) WHERE action IS NOT NULL
+"""
+
+FINAL_BALANCES_SQL = f"""
+SELECT venue, symbol, indicator, final_balance, buy_count, sell_count FROM ({report_sql()})
+"""
+
+TOP3_STRATEGIES_SQL = f"""
+SELECT venue, symbol, rank, indicator, final_balance FROM ({report_sql()}) WHERE rank <= 3
+"""
+
+VOLUME_STRATEGY_REPORT_SQL = f"""
+SELECT venue, symbol, indicator, final_balance, buy_count, sell_count, rank, rank <= 3 AS top3
+FROM ({report_sql()})
+"""
+
+EVENT_VOLUME_TOP3_SQL = f"""
+SELECT venue, symbol, rank, indicator, final_balance, buy_count, sell_count
+FROM ({report_sql(numbered_sql(EVENT_BARS_SQL))}) WHERE rank <= 3
+"""
+
+
 def mfi_thresholds(ind: DataFrame, exact: bool = True) -> DataFrame:
     fn = exact_quantiles if exact else approx_quantiles
     return fn(ind, SERIES, "mfi", [0.2, 0.8], ["q20", "q80"])

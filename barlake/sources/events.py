@@ -44,9 +44,11 @@ def event_bars(events: DataFrame, width_minutes: int = 60, slice_seconds: int =
              .withColumn("slice", F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000)).cast("long")))
     w_slice = Window.partitionBy("symbol", "slice").orderBy("ts", "event_id")
     run = F.sum("step").over(w_slice.rowsBetween(Window.unboundedPreceding, 0))
-    slices = (ticks.withColumn("run", run)
+    # repeated events share (ts, event_id); the tick position from the same
+    # window decides which running value is the first
+    slices = (ticks.withColumn("run", run).withColumn("pos", F.row_number().over(w_slice))
               .groupBy("symbol", "bar", "slice")
-              .agg(F.min_by("run", F.struct("ts", "event_id")).alias("first_run"),
+              .agg(F.min_by("run", "pos").alias("first_run"),
                    F.sum("step").alias("slice_sum"),
                    F.max("run").alias("max_run"),
                    F.min("run").alias("min_run"),
