@@ -88,3 +88,28 @@ def test_settlement_equals_batch_and_survives_restart(spark, sf001):
     rate = settlement.latest_hit_rate(spark, out).first()
     batch = pr.hit_rate(pr.score(pr.distinct_predictions(pr.read_predictions(spark, sf001)))).first()
     assert (rate.predictions, rate.hits) == (batch.predictions, batch.hits)
+
+
+def test_stream_indicators_continue_long_series(spark):
+    # a made-up random walk long enough that later batches see only a trimmed context
+    rng = np.random.default_rng(4)
+    n = 2400
+    c = 100 + np.cumsum(rng.normal(0, 1, n))
+    o = np.r_[c[0], c[:-1]]
+    bars = pd.DataFrame({"venue": "x", "symbol": "LONG",
+                         "ts": pd.date_range("2024-01-01", periods=n, freq="5min", tz="UTC").astype("datetime64[us, UTC]"),
+                         "open": o, "high": np.maximum(o, c) + 0.3, "low": np.minimum(o, c) - 0.3,
+                         "close": c, "volume": rng.uniform(1, 10, n)})
+    source = tempfile.mkdtemp(prefix="long-bars-")
+    for k, part in enumerate(np.array_split(bars, 4)):
+        part.to_parquet(os.path.join(source, f"part-{k:03d}.parquet"), index=False)
+    out = tempfile.mkdtemp(prefix="stream-long-")
+    sind.run_stream_indicators(spark, source, f"{out}/ind", f"{out}/checkpoint", files_per_batch=1)
+    got = spark.read.parquet(f"{out}/ind").drop("batch").toPandas().sort_values("ts").reset_index(drop=True)
+    exp = indicator_table(spark.createDataFrame(bars)).toPandas().sort_values("ts").reset_index(drop=True)
+    assert len(got) == n
+    assert (got["i"].to_numpy() == np.arange(n)).all()
+    for col in sind.STREAM_COLUMNS:
+        a, b = got[col].astype(float).to_numpy(), exp[col].astype(float).to_numpy()
+        assert np.array_equal(np.isnan(a), np.isnan(b)), col
+        assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-9, atol=1e-9), col
