@@ -253,6 +253,31 @@ FROM nb LEFT JOIN e ON nb.venue = e.venue AND nb.symbol = e.symbol AND nb.i = e.
 ADOSC_SQL = adosc_sql()
 
 
+def _joined(parts: dict[str, tuple[str, str]]) -> str:
+    ctes = ", ".join(f"{k} AS ({sql})" for k, (sql, _) in parts.items())
+    first = next(iter(parts))
+    cols = ", ".join(cols for _, cols in parts.values())
+    joins = " ".join(f"JOIN {k} USING (venue, symbol, ts)" for k in list(parts)[1:])
+    return f"WITH RECURSIVE {ctes} SELECT venue, symbol, ts, {cols} FROM {first} {joins}"
+
+
+def trend_indicators_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return _joined({
+        "s": (sma_5_20_sql(src), "ma5, ma20"), "r": (rsi14_sql(src), "rsi"), "a": (atr14_sql(src), "atr"),
+        "m": (mean_atr20_sql(src), "mean_atr"), "v": (volume_ma20_sql(src), "volume_ma20"),
+        "d": (macd_sql(src), "macd, macd_signal, macd_hist"), "b": (bollinger_bands_sql(src), "lower")})
+
+
+def volume_indicators_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    return _joined({
+        "o": (obv_sql(src), "obv"), "a": (ad_line_sql(src), "ad"), "c": (adosc_sql(src), "adosc"),
+        "m": (mfi14_sql(src), "mfi"), "b": (bop_sql(src), "bop")})
+
+
+TREND_INDICATORS_SQL = trend_indicators_sql()
+VOLUME_INDICATORS_SQL = volume_indicators_sql()
+
+
 def _select(spark, data_dir: str, cols: dict, recursive: bool, keep) -> DataFrame:
     ind = minute_indicators(spark, data_dir, recursive=recursive, keep=keep)
     return ind.select(*KEY, *[expr.alias(name) for name, expr in cols.items()])

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import indicator_table
+from barlake.plans.bars import NUMBERED_5M_SQL, RESAMPLE_5M_SQL
+from barlake.plans.indicators import bollinger_bands_sql, rsi14_sql
 from barlake.plans.common import five_minute_bars, five_minute_indicators
-from barlake.plans.signals import RULE_INPUTS, strategy34_frame
+from barlake.plans.signals import RULE_INPUTS, strategy34_sql, strategy34_frame
 from barlake.session import run_folder
 from barlake.sources import predictions as pr
 from barlake.sources import signal_log as slog
@@ -46,6 +48,40 @@ FROM s
 """
 
 
+# The chart table, the signals in its range and the settlement of predictions, in SQL.
+CHART_FRAME_SQL = f"""
+WITH RECURSIVE s AS ({strategy34_sql(NUMBERED_5M_SQL)}),
+b AS ({NUMBERED_5M_SQL}),
+l AS ({bollinger_bands_sql(NUMBERED_5M_SQL)}),
+r AS ({rsi14_sql(NUMBERED_5M_SQL)})
+SELECT b.venue, b.symbol, b.ts, open, high, low, close, volume, lower, rsi, signal, trigger,
+       CASE WHEN signal = 1 THEN close * 1.005::DOUBLE END AS marker_price, i = n - 1 AS is_forming
+FROM b JOIN s USING (venue, symbol, ts) JOIN l USING (venue, symbol, ts) JOIN r USING (venue, symbol, ts)
+WHERE i >= n - 50
+"""
+
+HISTORY_IN_RANGE_SQL = f"""
+WITH c AS ({CHART_FRAME_SQL}),
+g AS (SELECT venue, symbol, min(ts) AS lo, max(ts) AS hi FROM c GROUP BY venue, symbol),
+l AS ({SIGNAL_LOG_NORMALIZE_SQL})
+SELECT l.venue, l.symbol, l.ts, l.type, l.price, l.trigger, l.writes
+FROM l JOIN g ON l.venue = g.venue AND l.symbol = g.symbol AND l.ts BETWEEN g.lo AND g.hi
+"""
+
+PREDICTION_OUTCOME_JOIN_SQL = f"""
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pred_id) AS rn FROM predictions) WHERE rn = 1),
+b AS ({RESAMPLE_5M_SQL}),
+j AS (
+  SELECT p.pred_id, p.venue, p.symbol, p.ts, p.prediction, p.close_now,
+         (SELECT min(b.ts) FROM b WHERE b.venue = p.venue AND b.symbol = p.symbol AND b.ts > p.ts) AS next_ts
+  FROM p)
+SELECT j.pred_id, j.venue, j.symbol, j.ts, j.prediction, j.close_now, j.next_ts, b.close AS next_close,
+       CASE WHEN j.close_now <> 0 THEN (b.close - j.close_now) / j.close_now END AS outcome_return
+FROM j LEFT JOIN b ON b.venue = j.venue AND b.symbol = j.symbol AND b.ts = j.next_ts
+"""
+
+
 def normalized_log(spark, data_dir: str) -> DataFrame:
     return slog.normalize(slog.read_signal_log(spark, data_dir))
 

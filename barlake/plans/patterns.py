@@ -137,6 +137,55 @@ FROM ({candle_base_sql(src)})
 
 CDL_THREE_LINE_STRIKE_SQL = cdl_three_line_strike_sql()
 
+def candle_patterns_sql(src: str = NUMBERED_BARS_SQL) -> str:
+    """The fifteen registered pattern columns, one row per bar, in SQL."""
+    return f"""
+SELECT h.venue, h.symbol, h.ts, i, n, hammer, inverted_hammer, bullish_engulfing, piercing, morning_star,
+       dragonfly_doji, long_line, hanging_man, shooting_star, bearish_engulfing, dark_cloud,
+       evening_doji_star, evening_star, gravestone_doji, three_line_strike
+FROM ({cdl_hammer_family_sql(src)}) h
+JOIN ({cdl_engulfing_sql(src)}) e USING (venue, symbol, ts)
+JOIN ({cdl_piercing_dark_cloud_sql(src)}) p USING (venue, symbol, ts)
+JOIN ({cdl_star_patterns_sql(src)}) s USING (venue, symbol, ts)
+JOIN ({cdl_doji_patterns_sql(src)}) d USING (venue, symbol, ts)
+JOIN ({cdl_long_line_sql(src)}) l USING (venue, symbol, ts)
+JOIN ({cdl_three_line_strike_sql(src)}) t USING (venue, symbol, ts)
+JOIN (SELECT venue, symbol, ts, i, n FROM ({src})) b USING (venue, symbol, ts)
+"""
+
+
+CANDLE_PATTERNS_SQL = ("SELECT venue, symbol, ts, "
+                       + ", ".join(f"{col} AS {name}" for name, col, _ in candles.REGISTERED_PATTERNS)
+                       + f" FROM ({candle_patterns_sql()})")
+
+
+def _direction_arms() -> str:
+    arms = []
+    for name, col, side in candles.REGISTERED_PATTERNS:
+        if name == "GravestoneDoji":
+            sig = f"CASE WHEN {col} = 100 THEN -1 ELSE 0 END"
+        elif name in candles.EXACT_VALUE_PATTERNS:
+            sig = f"CASE WHEN {col} = 100 THEN 1 WHEN {col} = -100 THEN -1 ELSE 0 END"
+        else:
+            sig = f"CASE WHEN {col} > 0 THEN 1 WHEN {col} < 0 THEN -1 ELSE 0 END"
+        arms.append(f"SELECT venue, symbol, ts, i, n, '{name}' AS pattern, {col} AS value, {sig} AS signal, "
+                    f"'{side}' AS side FROM c")
+    return " UNION ALL ".join(arms)
+
+
+def _directions_sql(where: str, with_side: bool) -> str:
+    side = ", side" if with_side else ""
+    return f"""
+WITH c AS ({candle_patterns_sql()})
+SELECT venue, symbol, ts, pattern, value::INTEGER AS value, signal::INTEGER AS signal,
+       CASE signal WHEN 1 THEN 'UP' WHEN -1 THEN 'DOWN' ELSE 'NONE' END AS direction{side}
+FROM ({_direction_arms()}) WHERE {where}
+"""
+
+
+PATTERN_DIRECTIONS_SQL = _directions_sql("true", False)
+PATTERNS_LATEST_SQL = _directions_sql("i = n - 2", True)
+
 ALL_PATTERN_COLUMNS = [*candles.PATTERN_COLUMNS, "bullish_engulfing", "bearish_engulfing",
                        "negated_engulfing"]
 

@@ -90,7 +90,7 @@ def rule_combination_flags_sql(src: str = NUMBERED_BARS_SQL) -> str:
 RULE_COMBINATION_FLAGS_SQL = rule_combination_flags_sql()
 
 
-def _strategy34_sql(src: str) -> str:
+def strategy34_sql(src: str) -> str:
     f = relaxed_rules_sql()
     return f"""
 SELECT venue, symbol, ts, s3, s4, CASE WHEN s3 OR s4 THEN 1 ELSE 0 END AS signal,
@@ -99,7 +99,21 @@ FROM (SELECT *, {f["r3"]} AS s3, {f["r4"]} AS s4 FROM ({rule_base_sql(src)}))
 """
 
 
-STRATEGY34_SIGNALS_SQL = _strategy34_sql(NUMBERED_5M_SQL)
+STRATEGY34_SIGNALS_SQL = strategy34_sql(NUMBERED_5M_SQL)
+
+def signals_latest_sql(kind: str) -> str:
+    """Combined signals of each series' latest closed 5-minute bar (live form of rule 5)."""
+    f = strict_rules_sql("true") if kind == "strict" else relaxed_rules_sql("true")
+    return f"""
+SELECT venue, symbol, ts,
+       CASE WHEN {f["r1"]} OR {f["r3"]} OR {f["r4"]} THEN 1 ELSE 0 END AS bullish_combined,
+       CASE WHEN {f["r2"]} OR {f["r5"]} THEN -1 ELSE 0 END AS bearish_combined, close
+FROM ({rule_base_sql(NUMBERED_5M_SQL)}) WHERE i = n - 2
+"""
+
+
+SIGNALS_STRICT_LATEST_SQL = signals_latest_sql("strict")
+SIGNALS_RELAXED_LATEST_SQL = signals_latest_sql("relaxed")
 
 STRATEGY25_SIGNALS_SQL = f"""
 SELECT venue, symbol, ts, s2, s5, CASE WHEN s2 OR s5 THEN 1 ELSE 0 END AS signal,

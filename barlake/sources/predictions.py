@@ -62,9 +62,9 @@ def settle_on_next_bar(preds: DataFrame, bars: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("prediction"),
                     F.col("close").alias("close_now"), F.lit(0).alias("_kind"))
     both = p.unionByName(b).withColumn("_blk", F.floor(F.unix_micros("ts") / day_us).cast("long"))
-    # a bar "follows" a prediction when its ts is strictly greater: order bars
-    # after predictions at equal ts
-    w = (Window.partitionBy("venue", "symbol", "_blk").orderBy("ts", F.desc("_kind"))
+    # a bar "follows" a prediction only when its ts is strictly greater, so at
+    # equal ts bars (kind 0) sort before predictions (kind 1)
+    w = (Window.partitionBy("venue", "symbol", "_blk").orderBy("ts", F.asc("_kind"))
          .rowsBetween(1, Window.unboundedFollowing))
     nxt = F.min_by(F.struct(F.col("ts"), F.col("close_now")),
                    F.when(F.col("_kind") == 0, F.col("ts"))).over(w)
