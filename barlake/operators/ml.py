@@ -117,40 +117,38 @@ def seeded_shuffle(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return ranked.withColumnRenamed("rank", "position").drop("_h")
 
 
+def _count(rows: DataFrame, cond: F.Column) -> F.Column:
+    """A global count as a scalar subquery, computed once and inlined."""
+    return rows.where(cond).select(F.count(F.lit(1))).scalar()
+
+
 def undersample(rows: DataFrame, minority: int, majority: int, ratio: int = 1,
                 seed: int = SEED) -> DataFrame:
     """All minority rows and ``min(ratio*k, z)`` majority rows chosen by seeded hash rank."""
-    counts = rows.groupBy().agg(F.count_if(F.col("target") == minority).alias("_k"))
+    k = _count(rows, F.col("target") == minority)
     maj = rows.where(F.col("target") == majority).withColumn("_h", row_hash(seed))
-    ranked = global_rank(maj, "_h", tie=KEY)
-    chosen = (ranked.withColumn("_pool", F.lit(0))
-              .join(counts.withColumn("_pool", F.lit(0)), "_pool")
-              .where(F.col("rank") < F.col("_k") * ratio)
-              .drop("_pool", "_k", "rank", "_h"))
-    mins = rows.where(F.col("target") == minority)
-    return mins.unionByName(chosen)
+    chosen = (global_rank(maj, "_h", tie=KEY)
+              .where(F.col("rank") < k * ratio)
+              .drop("rank", "_h"))
+    return rows.where(F.col("target") == minority).unionByName(chosen)
 
 
 def undersample_approx(rows: DataFrame, minority: int, majority: int, ratio: float = 1.0,
                        seed: int = SEED) -> DataFrame:
     """Keep each majority row independently with probability ``min(1, ratio*k/z)``."""
-    counts = rows.groupBy().agg(F.count_if(F.col("target") == minority).alias("_k"),
-                                F.count_if(F.col("target") == majority).alias("_z"))
-    p = F.least(F.lit(1.0), F.try_divide(F.lit(ratio) * F.col("_k"), F.col("_z").cast("double")))
+    k = _count(rows, F.col("target") == minority)
+    z = _count(rows, F.col("target") == majority)
+    p = F.least(F.lit(1.0), F.try_divide(F.lit(ratio) * k, z.cast("double")))
     u = (F.pmod(row_hash(seed), F.lit(1 << 53)).cast("double") / float(1 << 53))
-    maj = (rows.where(F.col("target") == majority).withColumn("_pool", F.lit(0))
-           .join(counts.withColumn("_pool", F.lit(0)), "_pool")
-           .where(u < p).drop("_pool", "_k", "_z"))
+    maj = rows.where((F.col("target") == majority) & (u < p))
     return rows.where(F.col("target") == minority).unionByName(maj)
 
 
 def shuffled_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Seeded random order; the last ``ceil(share * n)`` rows of that order are 'test'."""
-    shuffled = seeded_shuffle(rows, seed)
-    n = rows.groupBy().agg(F.count(F.lit(1)).alias("_n")).withColumn("_pool", F.lit(0))
-    j = shuffled.withColumn("_pool", F.lit(0)).join(n, "_pool")
-    test = F.col("position") >= F.col("_n") - F.ceil(F.lit(test_share) * F.col("_n"))
-    return j.withColumn("split", F.when(test, "test").otherwise("train")).drop("_pool", "_n")
+    n = _count(rows, F.lit(True))
+    test = F.col("position") >= n - F.ceil(F.lit(test_share) * n)
+    return seeded_shuffle(rows, seed).withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def gbt_pipeline(features: Sequence[str], seed: int = SEED) -> Pipeline:
