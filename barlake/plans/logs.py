@@ -82,6 +82,20 @@ FROM j LEFT JOIN b ON b.venue = j.venue AND b.symbol = j.symbol AND b.ts = j.nex
 """
 
 
+SIGNAL_LOG_APPEND_SQL = f"""
+WITH RECURSIVE l AS ({SIGNAL_LOG_NORMALIZE_SQL}),
+s AS ({strategy34_sql(NUMBERED_5M_SQL)}),
+b AS ({RESAMPLE_5M_SQL}),
+r AS (SELECT venue, symbol, ts, 'bullish' AS type, max(close) AS price, trigger
+      FROM s JOIN b USING (venue, symbol, ts) WHERE signal = 1 GROUP BY venue, symbol, ts, trigger)
+SELECT venue, symbol, ts, type, price, trigger, writes, 'log' AS origin FROM l
+UNION ALL
+SELECT r.venue, r.symbol, r.ts, r.type, r.price, r.trigger, 1 AS writes, 'new' AS origin FROM r
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.venue = r.venue AND l.symbol = r.symbol AND l.ts = r.ts
+                  AND l.type = r.type AND l.trigger = r.trigger)
+"""
+
+
 def normalized_log(spark, data_dir: str) -> DataFrame:
     return slog.normalize(slog.read_signal_log(spark, data_dir))
 

@@ -14,11 +14,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators import ml
+from barlake.plans import indicators as I
+from barlake.plans.bars import NUMBERED_5M_SQL
 from barlake.plans.common import five_minute_bars
+from barlake.plans.signals import rule_base_sql
 from barlake.session import materialize, run_folder
 
 KEY = ["venue", "symbol", "ts"]
 
+_W = "PARTITION BY venue, symbol ORDER BY ts"
+_BASE24 = [name for name, _ in ml.BASE24]
+
+
+def feature_rows_sql(model: str, src: str = NUMBERED_5M_SQL) -> str:
+    """Feature rows (with ``i`` and ``n``) of model 2+4 or 2+5 in SQL, over 5-minute bars."""
+    label24 = ("CASE WHEN coalesce(macd < macd_signal AND shooting_star < 0, false) OR coalesce(atr > "
+               "1.1::DOUBLE * mean_atr AND volume > 1.2::DOUBLE * volume_ma20 AND rsi < 35, false) "
+               "THEN -1 ELSE 0 END")
+    label25 = ("CASE WHEN coalesce(macd > macd_signal AND engulfing > 0, false) THEN 1 ELSE 0 END")
+    base = f"""
+WITH RECURSIVE rb AS ({rule_base_sql(src)}),
+vi AS ({I.volume_indicators_sql(src)}),
+be AS ({I.bop_epsilon_sql(src)}),
+j AS (
+  SELECT rb.venue, rb.symbol, rb.ts, i, n, close, volume, rsi, macd, macd_signal, macd_hist, atr, mean_atr,
+         volume_ma20, shooting_star::DOUBLE AS cdl_shooting_star, obv, ad, adosc, mfi, be.bop AS bop, engulfing,
+         {label24 if model == "2+4" else label25} AS label
+  FROM rb JOIN vi USING (venue, symbol, ts) JOIN be USING (venue, symbol, ts))"""
+    if model == "2+4":
+        lags = ", ".join(f"lag({c}, {k}) OVER ({_W}) AS {c}_lag{k}" for k in (1, 2) for c in _BASE24)
+        cols = ", ".join(_BASE24 + [f"{c}_lag{k}" for k in (1, 2) for c in _BASE24])
+    else:
+        lags = (f"lag(rsi, 1) OVER ({_W}) AS rsi_lag1, lag(rsi, 2) OVER ({_W}) AS rsi_lag2, "
+                f"lag(macd_hist, 1) OVER ({_W}) AS macd_diff_lag1, lag(macd_hist, 2) OVER ({_W}) AS macd_diff_lag2")
+        cols = ("close, volume, rsi, macd, macd_signal, macd_hist AS macd_diff, rsi_lag1, rsi_lag2, "
+                "macd_diff_lag1, macd_diff_lag2, engulfing")
+    return f"""{base}
+SELECT venue, symbol, ts, i, n, {cols}, target FROM (
+  SELECT *, {lags}, lead(label) OVER ({_W})::INTEGER AS target FROM j)
+WHERE i >= 35 AND i <= n - 2
+"""
+
+
+FEATURES24_SQL = f"SELECT * EXCLUDE (i, n) FROM ({feature_rows_sql('2+4')})"
+FEATURES25_SQL = f"SELECT * EXCLUDE (i, n) FROM ({feature_rows_sql('2+5')})"
+ORDERED_SPLIT_SQL = f"""
+SELECT venue, symbol, ts, target,
+       CASE WHEN i - 35 >= (n - 36) - ceil(0.2::DOUBLE * (n - 36)) THEN 'test' ELSE 'train' END AS split
+FROM ({feature_rows_sql('2+4')})
+"""
+
 
 def _features24(spark, data_dir: str) -> DataFrame:
     return materialize(ml.features24(five_minute_bars(spark, data_dir)))
