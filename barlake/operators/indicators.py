@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,10 +158,6 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     g = g.withColumns(_term_columns())
     running = keep is None or any(c in RUNNING_COLUMNS for c in keep)
     if running:
-        # The per-block totals and the rest of the pipeline both read this frame;
-        # kept on executor disks it is computed once, and a cached frame keeps
-        # its (series, block) partitioning, so neither reader shuffles it again.
-        g = g.persist(StorageLevel.DISK_ONLY)
         prefix = block_prefix(g, {"obv": F.col("obv_term"), "ad": F.col("ad_term")}, keys)
         g = g.join(prefix, [*keys, "blk"], "left")
     else:

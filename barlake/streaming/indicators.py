@@ -41,34 +41,40 @@ def extend(stored: DataFrame | None, accepted: DataFrame, extra_columns=(), keep
     """Indicator rows of ``accepted`` bars, continuing the stored rows of their series.
 
     ``stored`` holds earlier rows with at least ``BAR``, ``i``, ``obv`` and ``ad``.
+    The batch indicators run over each touched series' last ``CONTEXT`` stored
+    bars plus the new bars; a small per-series anchor table from the stored
+    rows (position, OBV and A/D of the context's first bar, last stored time)
+    turns the context-relative values into series values. On the context's
+    first bar the recomputed OBV is its volume and the A/D its own term, so
+    the offsets are the stored values minus those.
     """
     if stored is None:
-        ind = indicator_table(accepted.select(*BAR), keep=keep)
-        return ind
+        return indicator_table(accepted.select(*BAR), keep=keep)
     touched = accepted.select("venue", "symbol").distinct()
     hist = stored.join(touched, ["venue", "symbol"])
     w = Window.partitionBy("venue", "symbol")
     hist = hist.withColumn("_n", F.max("i").over(w) + 1)
     context = hist.where(F.col("i") >= F.col("_n") - CONTEXT)
+    rng = F.col("high") - F.col("low")
+    mult = F.when(rng == 0, F.lit(0.0)).otherwise(((F.col("close") - F.col("low"))
+                                                   - (F.col("high") - F.col("close"))) / rng)
+    first = F.min_by(F.struct(F.col("i").alias("i0"), F.col("obv").alias("obv0"), F.col("ad").alias("ad0"),
+                              F.col("volume").alias("v0"), (mult * F.col("volume")).alias("t0")), "i")
     anchors = (context.groupBy("venue", "symbol")
-               .agg(F.min_by(F.struct("ts", "i", "obv", "ad"), "i").alias("a"))
-               .select("venue", "symbol", F.col("a.ts").alias("_ts0"), F.col("a.i").alias("_i0"),
-                       F.col("a.obv").alias("_obv0"), F.col("a.ad").alias("_ad0")))
+               .agg(first.alias("a"), F.max("ts").alias("_last"))
+               .select("venue", "symbol", "_last", F.col("a.i0").alias("_i0"),
+                       (F.col("a.obv0") - F.col("a.v0")).alias("_obv_off"),
+                       (F.col("a.ad0") - F.col("a.t0")).alias("_ad_off")))
     bars = context.select(*BAR).unionByName(accepted.select(*BAR))
     ind = indicator_table(bars, keep=keep)
-    first = ind.where(F.col("i") == 0).select("venue", "symbol", F.col("obv").alias("_sobv"),
-                                             F.col("ad").alias("_sad"))
-    out = (ind.join(accepted.select("venue", "symbol", "ts"), ["venue", "symbol", "ts"])
-           .join(anchors, ["venue", "symbol"], "left").join(first, ["venue", "symbol"], "left"))
-    i_off = F.coalesce(F.col("_i0"), F.lit(0))
-    young = F.col("_i0").isNull() | (F.col("_i0") == 0)
-    # a series whose context starts at its first bar is recomputed exactly
+    out = (ind.join(anchors, ["venue", "symbol"], "left")
+           .where(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))))
     out = out.withColumns({
-        "i": F.col("i") + i_off,
-        "obv": F.when(young, F.col("obv")).otherwise(F.col("obv") + F.col("_obv0") - F.col("_sobv")),
-        "ad": F.when(young, F.col("ad")).otherwise(F.col("ad") + F.col("_ad0") - F.col("_sad")),
+        "i": F.col("i") + F.coalesce(F.col("_i0"), F.lit(0)),
+        "obv": F.col("obv") + F.coalesce(F.col("_obv_off"), F.lit(0.0)),
+        "ad": F.col("ad") + F.coalesce(F.col("_ad_off"), F.lit(0.0)),
     })
-    return out.drop("_ts0", "_i0", "_obv0", "_ad0", "_sobv", "_sad")
+    return out.drop("_last", "_i0", "_obv_off", "_ad_off")
 
 
 def run_stream_indicators(spark, source: str, table: str, checkpoint: str, once: bool = True,

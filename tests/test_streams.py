@@ -113,3 +113,31 @@ def test_stream_indicators_continue_long_series(spark):
         a, b = got[col].astype(float).to_numpy(), exp[col].astype(float).to_numpy()
         assert np.array_equal(np.isnan(a), np.isnan(b)), col
         assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-9, atol=1e-9), col
+
+
+def _closed_polled(spark, data_dir):
+    from barlake.sources import klines as kl
+    merged = kl.latest_versions(kl.decode(kl.read_payloads(spark, data_dir)))
+    return merged.where("interval = '5m' AND NOT is_forming").select(*sind.BAR)
+
+
+def test_live_strategies_equal_batch_on_closed_bars(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from barlake.functions import rules
+    from barlake.streaming import live
+
+    table = pq.read_table(f"{sf001}/kline_payloads.parquet").sort_by("fetched_at")
+    source = tempfile.mkdtemp(prefix="landing-klines-")
+    for k in range(table.num_rows):
+        pq.write_table(table.slice(k, 1), os.path.join(source, f"part-{k:03d}.parquet"))
+    ind = indicator_table(_closed_polled(spark, sf001))
+    key = ["venue", "symbol", "ts"]
+    for strategy, cols in (("strategy34", rules.strategy34(rules.relaxed_rules())), ("strategy25", rules.strategy25())):
+        out = tempfile.mkdtemp(prefix=f"live-{strategy}-")
+        live.run_live(spark, source, out, strategy, files_per_batch=2)
+        live.run_live(spark, source, out, strategy, files_per_batch=2)
+        got = _sorted(spark.read.parquet(f"{out}/signal_log").drop("batch"), key)
+        exp = _sorted(ind.withColumns(cols).where(F.col("signal") == 1)
+                      .select(*key, F.lit("bullish").alias("type"), F.col("close").alias("price"), "trigger"), key)
+        pd.testing.assert_frame_equal(got[exp.columns], exp, check_dtype=False)
