@@ -154,8 +154,10 @@ def signal_table(bars: DataFrame) -> DataFrame:
     return bt.volume_signals(ind, mfi_thresholds(ind))
 
 
-def positions_of(bars: DataFrame) -> DataFrame:
-    return materialize(bt.positions(materialize(bt.long_signals(signal_table(bars)))))
+def positions_of(bars: DataFrame, reused: bool = False) -> DataFrame:
+    """Positions of the five backtests; written out first when ``reused`` by several branches."""
+    pos = bt.positions(materialize(bt.long_signals(signal_table(bars))))
+    return materialize(pos) if reused else pos
 
 
 def report_of(bars: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def long_flat_positions(spark, data_dir: str) -> DataFrame:
 
 
 def trade_ledger(spark, data_dir: str) -> DataFrame:
-    return bt.trade_ledger(positions_of(ohlcv(spark, data_dir)))
+    return bt.trade_ledger(positions_of(ohlcv(spark, data_dir), reused=True))
 
 
 def final_balances(spark, data_dir: str) -> DataFrame:
