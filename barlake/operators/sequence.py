@@ -99,10 +99,6 @@ def block_window(keys: Sequence[str] = SERIES) -> Window:
     return Window.partitionBy(*keys, "blk").orderBy("i")
 
 
-def rows(w: Window, start: int, end: int) -> Window:
-    return w.rowsBetween(start, end)
-
-
 def block_prefix(blocked: DataFrame, terms: dict[str, Column],
                  keys: Sequence[str] = SERIES) -> DataFrame:
     """Per (series, block): the sum of each term over all earlier blocks.
@@ -132,25 +128,12 @@ def series_running_sum(term: str, before: str, keys: Sequence[str] = SERIES) ->
     in both sums and cancels.
     """
     w = block_window(keys)
-    run = F.sum(term).over(rows(w, Window.unboundedPreceding, 0))
+    run = F.sum(term).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ctx = F.sum(F.when(F.col("i") < F.col("blk_start"), F.col(term)).otherwise(0.0)).over(
         w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return F.col(before) + run - ctx
 
 
-def trailing(col: Column | str, n: int, w: Window, fn=F.avg, skip_current: bool = False) -> Column:
-    """Aggregate over the ``n`` bars ending at (or, skipping, before) the current one."""
-    c = F.col(col) if isinstance(col, str) else col
-    if skip_current:
-        return fn(c).over(w.rowsBetween(-n, -1))
-    return fn(c).over(w.rowsBetween(-(n - 1), 0))
-
-
-def last_rows(numbered: DataFrame, count: int) -> DataFrame:
-    """The last ``count`` bars of each numbered series (no sort of the series)."""
-    return numbered.where(F.col("i") >= F.col("n") - F.lit(count))
-
-
 def global_rank(df: DataFrame, value: str, tie: Sequence[str] = (), buckets: int = 4096) -> DataFrame:
     """Add ``rank`` (0..n-1): the position of each row ordered by ``value`` (a
     uniformly spread 64-bit hash) and then ``tie``.

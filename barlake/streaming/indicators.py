@@ -37,7 +37,7 @@ def accepted_bars(new: DataFrame, stored: DataFrame | None) -> DataFrame:
             .where(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))).drop("_last"))
 
 
-def extend(stored: DataFrame | None, accepted: DataFrame, extra_columns=(), keep=None) -> DataFrame:
+def extend(stored: DataFrame | None, accepted: DataFrame, keep=None) -> DataFrame:
     """Indicator rows of ``accepted`` bars, continuing the stored rows of their series.
 
     ``stored`` holds earlier rows with at least ``BAR``, ``i``, ``obv`` and ``ad``.

@@ -63,7 +63,3 @@ def latest_hit_rate(spark, folder: str) -> DataFrame:
     rates = spark.read.parquet(f"{folder}/hit_rate")
     last = rates.agg(F.max("after_batch").alias("after_batch"))
     return rates.join(last, "after_batch").select("predictions", "hits", "hit_rate")
-
-
-def table_exists(spark, path: str) -> bool:
-    return exists(spark, path)
