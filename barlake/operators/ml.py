@@ -166,7 +166,7 @@ def fit(rows: DataFrame, features: Sequence[str], positive: int, seed: int = SEE
 
 
 def predict(model: PipelineModel, rows: DataFrame, positive: int, negative: int) -> DataFrame:
-    """Add ``prediction_class`` (the original class) and ``p_positive``."""
+    """Add ``prediction_class`` (the predicted class in the rows' own labels) and ``p_positive``."""
     out = model.transform(rows)
     return (out.withColumn("p_positive", vector_to_array("probability")[1])
             .withColumn("prediction_class",

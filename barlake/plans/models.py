@@ -2,9 +2,10 @@
 
 Model 2+4 learns the bearish 2+4 label of the next bar (classes -1 and 0) and is
 evaluated on the time-ordered last fifth of each series. Model 2+5 learns the
-bullish 2+5 signal of the next bar (classes 1 and 0); as in the original study
+bullish 2+5 signal of the next bar (classes 1 and 0); by this model's recipe
 it is balanced and shuffled before splitting, so its test rows are neither
-later in time nor naturally distributed.
+later in time nor naturally distributed (``ordered_split`` gives the
+time-ordered alternative).
 """
 
 from __future__ import annotations
