@@ -26,6 +26,7 @@ def test_example_balance(spark):
 
 
 def test_random_backtests_match_loop(spark):
+    # made-up closes and signals for the test
     rng = np.random.default_rng(7)
     closes = list(100 + np.cumsum(rng.normal(0, 1, 500)))
     signals = list(rng.choice([-1, 0, 0, 1], 500))

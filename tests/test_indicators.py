@@ -38,6 +38,7 @@ def test_minute_bars_match_loops(spark, sf001):
 
 
 def _walk(n, seed, symbol="LONG"):
+    # made-up random-walk bars for the test
     rng = np.random.default_rng(seed)
     c = 100 + np.cumsum(rng.normal(0, 1, n))
     o = np.r_[c[0], c[:-1]]

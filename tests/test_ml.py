@@ -7,6 +7,7 @@ from barlake.operators import ml
 
 
 def _walk(n, seed=11):
+    # made-up random-walk bars for the test
     rng = np.random.default_rng(seed)
     c = 100 + np.cumsum(rng.normal(0, 1, n))
     o = np.r_[c[0], c[:-1]]

@@ -16,6 +16,7 @@ def _frame(spark, bars):
 
 
 def test_engulfing_example(spark):
+    # made-up bars: any bar, then a black bar, then a white bar engulfing it
     got = _frame(spark, [(9.0, 9.5, 8.5, 9.2), (10.0, 10.2, 8.8, 9.0), (8.5, 10.8, 8.4, 10.5)])
     assert got["engulfing"].tolist() == [0, 0, 100]
     assert got["negated_engulfing"].tolist()[-1] == -100
