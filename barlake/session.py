@@ -53,11 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
-        # the context appends a random child folder; its parent is the root
+        # the context appends a random child folder to the directory it was given
         return jdir.get().rstrip("/").rsplit("/", 1)[0]
     local = tempfile.mkdtemp(prefix="barlake-")
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-    spark.conf.set("spark.checkpoint.dir", local)
+    spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.conf.set("spark.checkpoint.dir", local)
+    except Exception:
+        pass  # some sessions refuse core settings at run time; the context keeps the folder
     return local
 
 
