@@ -26,7 +26,7 @@ MAX_REPEATED_PERCENT = 50
 
 #: Measures with an adaptive upper limit, and the least limit of each: below it a
 #: document is never rejected, however uniform its group is.
-CEILINGS = {"symbols_per_word": 0.1, "capitals_per_char": 0.2, "dup_lines_per_line": 0.3, "chars_per_word": 7.0}
+CEILINGS = {"symbols_per_word": 0.1, "capitals_per_char": 0.2, "dup_lines_per_line": 0.5, "chars_per_word": 7.0}
 
 #: The limit is the upper quartile plus this many times the distance from the median.
 REACH = 4.0
