@@ -30,7 +30,7 @@ from barlake.llm.columns import per_text
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Words whose ids a worker remembers.
-MEMORY = 400_000
+MEMORY = 300_000
 
 IDS = pa.list_(pa.int32())
 
@@ -201,7 +201,7 @@ class Tokenizer:
 
     def encode(self, text: str | Column) -> Column:
         shared = self.shared
-        return per_text(text, lambda t: shared.value.encode(t), IDS)
+        return per_text(text, lambda t: shared.value.encode(t), IDS, once=True)
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes of a list of ids; none for null."""

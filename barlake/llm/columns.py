@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 
-def per_text(column: str | Column, fn: Callable, kind: pa.DataType) -> Column:
-    """Column of ``fn(value)`` for each value (None for null), with values of type ``kind``."""
+def per_text(column: str | Column, fn: Callable, kind: pa.DataType, once: bool = False) -> Column:
+    """Column of ``fn(value)`` for each value (None for null), with values of type ``kind``.
+
+    With ``once``, other Python functions that use the result read it instead of having
+    it worked out again as a part of them.
+    """
     def run(values: pa.Array) -> pa.Array:
         return pa.array((fn(v.as_py()) for v in values), kind)
 
-    return F.arrow_udf(run, from_arrow_type(kind))(column)
+    mapped = F.arrow_udf(run, from_arrow_type(kind))
+    return (mapped.asNondeterministic() if once else mapped)(column)
