@@ -201,7 +201,17 @@ class Tokenizer:
 
     def encode(self, text: str | Column) -> Column:
         shared = self.shared
-        return per_text(text, lambda t: shared.value.encode(t), IDS, once=True)
+        return per_text(text, lambda t: shared.value.encode(t), IDS)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """Ids of a text and the bytes that they decode to, as a struct."""
+        shared = self.shared
+
+        def there_and_back(value: str | None) -> dict:
+            ids = shared.value.encode(value)
+            return {"ids": ids, "decoded": shared.value.decode(ids)}
+
+        return per_text(text, there_and_back, pa.struct([("ids", IDS), ("decoded", pa.binary())]))
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes of a list of ids; none for null."""
@@ -220,8 +230,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     that they decode to."""
     tokenizer = Tokenizer(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = docs.select("doc_id", tokenizer.round_trip("text").alias("made")).select("doc_id", "made.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -106,7 +106,7 @@ def train_language(docs: DataFrame, per_language: int = FIT_PER_LANGUAGE) -> Lan
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     table = (sample_per_class(known, "lang", "doc_id", per_language)
-             .select("lang", per_text("text", lambda t: bag(t, SIZES), BAG).alias("bag")).where(F.size("bag.ids") > 0).toArrow())
+             .select("lang", per_text("text", lambda t: bag(t, SIZES), BAG, once=True).alias("bag")).where(F.size("bag.ids") > 0).toArrow())
     if not len(table):
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros(0))
     return fit(Bags.of(table["bag"]), table["lang"].to_numpy(zero_copy_only=False).astype(str))

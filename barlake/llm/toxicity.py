@@ -56,8 +56,8 @@ def fit(bags: Bags, toxic: np.ndarray, importance: np.ndarray, seed: int = 0) ->
     """Train embeddings and softmax. ``importance`` weighs each text in the loss."""
     random = np.random.default_rng(seed)
     share = np.bincount(bags.ids, bags.shares, BUCKETS) / len(bags)
-    weight = np.where(np.bincount(bags.ids, minlength=BUCKETS) >= MIN_TEXTS, COMMON / (COMMON + share), 0)
-    bags = Bags(bags.ids, bags.shares * weight[bags.ids].astype(np.float32), bags.starts)
+    weight = np.where(np.bincount(bags.ids, minlength=BUCKETS) >= MIN_TEXTS, COMMON / (COMMON + share), 0).astype(np.float32)
+    bags = Bags(bags.ids, bags.shares * weight[bags.ids], bags.starts)
     embeddings = Adagrad(random.normal(0, 0.1, (BUCKETS, DIMENSIONS)), RATE)
     softmax = Adagrad(random.normal(0, 0.1, (DIMENSIONS, 2)), RATE)
     bias = Adagrad(np.zeros(2), RATE)
@@ -89,7 +89,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = FIT_PER_
     counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     chosen = F.broadcast(sample_per_class(labels, "toxic", "doc_id", per_class))
     table = (docs.select("doc_id", "text").join(chosen, "doc_id")
-             .select("toxic", per_text("text", lambda t: bag(t, SIZES), BAG).alias("bag")).where(F.size("bag.ids") > 0).toArrow())
+             .select("toxic", per_text("text", lambda t: bag(t, SIZES), BAG, once=True).alias("bag")).where(F.size("bag.ids") > 0).toArrow())
     toxic = table["toxic"].to_numpy()
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -50.0)
