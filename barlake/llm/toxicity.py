@@ -23,6 +23,9 @@ DIMENSIONS = 4
 EPOCHS = 12
 BATCH = 32
 RATE = 0.05
+
+#: Small samples are gone through more often, until there were this many steps.
+MIN_STEPS = 800
 DECAY = 3e-4
 
 #: An n-gram that makes up the share p of all text counts COMMON / (COMMON + p).
@@ -61,8 +64,9 @@ def fit(bags: Bags, toxic: np.ndarray, importance: np.ndarray, seed: int = 0) ->
     embeddings = Adagrad(random.normal(0, 0.1, (BUCKETS, DIMENSIONS)), RATE)
     softmax = Adagrad(random.normal(0, 0.1, (DIMENSIONS, 2)), RATE)
     bias = Adagrad(np.zeros(2), RATE)
-    for _ in range(EPOCHS):
-        for rows in np.array_split(random.permutation(len(bags)), max(1, len(bags) // BATCH)):
+    batches = max(1, len(bags) // BATCH)
+    for _ in range(max(EPOCHS, -(-MIN_STEPS // batches))):
+        for rows in np.array_split(random.permutation(len(bags)), batches):
             batch = bags.take(rows)
             means = GAIN * batch.means(embeddings.value)
             logits = means @ softmax.value + bias.value
