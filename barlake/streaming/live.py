@@ -59,7 +59,9 @@ def run_live(spark, source: str, folder: str, strategy: str, model_path: str | N
             return
         merged = kl.latest_versions(spark.read.parquet(polled).drop("batch"))
         closed = merged.where(~F.col("is_forming")).select(*BAR)
-        stored = spark.read.parquet(evaluated).drop("batch") if exists(spark, evaluated) else None
+        # a replayed batch may have stored its bars but not yet their signals
+        stored = (spark.read.parquet(evaluated).where(F.col("batch") < batch_id).drop("batch")
+                  if exists(spark, evaluated) else None)
         new = accepted_bars(closed, stored)
         ind = extend(stored, new, keep=RULE_KEEP).persist()
         write_batch(ind.select(*BAR, "i", "obv", "ad"), evaluated, batch_id)

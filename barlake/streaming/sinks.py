@@ -1,13 +1,15 @@
 """Idempotent micro-batch sinks for ``foreachBatch`` jobs.
 
-Each micro-batch writes into its own ``batch=<id>`` folder. A batch that is
-replayed after a restart (its output written but its commit not yet recorded
-in the checkpoint) finds its folder complete and writes nothing, so a restart
-neither loses nor repeats rows. Nothing is ever deleted.
+Each micro-batch is written aside and then moved, in one step, to its own
+``batch=<id>`` folder, so a folder with that name is always complete. A batch that is
+replayed after a restart writes nothing if its folder is there; what a stopped attempt
+left aside is never read. A restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -27,9 +29,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     path = f"{table}/batch={batch_id}"
     if committed(df.sparkSession, path):
         return
-    df.write.mode("append").parquet(path)
-
-
-def exists(spark, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
+    aside = f"{table}-unfinished/{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    fs, target = _fs(df.sparkSession, path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(df.sparkSession, aside)[1], target):
+        raise OSError(f"could not move {aside} to {path}")
+
+
+def exists(spark, table: str) -> bool:
+    """Whether the table has a batch."""
+    fs, hpath = _fs(spark, f"{table}/batch=*")
+    return len(fs.globStatus(hpath)) > 0

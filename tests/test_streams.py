@@ -7,6 +7,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from barlake.operators.indicators import indicator_table
 from barlake.operators.resample import resample
@@ -141,3 +142,28 @@ def test_live_strategies_equal_batch_on_closed_bars(spark, sf001):
         exp = _sorted(ind.withColumns(cols).where(F.col("signal") == 1)
                       .select(*key, F.lit("bullish").alias("type"), F.col("close").alias("price"), "trigger"), key)
         pd.testing.assert_frame_equal(got[exp.columns], exp, check_dtype=False)
+
+
+def test_live_job_stopped_before_its_signals_writes_them_on_restart(spark, sf001, monkeypatch):
+    from barlake.streaming import live
+
+    source = tempfile.mkdtemp(prefix="landing-klines-")
+    pq.write_table(pq.read_table(f"{sf001}/kline_payloads.parquet"), os.path.join(source, "part-0.parquet"))
+    whole, stopped = tempfile.mkdtemp(prefix="live-whole-"), tempfile.mkdtemp(prefix="live-stopped-")
+    live.run_live(spark, source, whole, "strategy25")
+
+    def stop_before_signals(df, table, batch_id):
+        if table.endswith("signal_log"):
+            raise RuntimeError("stopped")
+        write_batch(df, table, batch_id)
+
+    write_batch = live.write_batch
+    monkeypatch.setattr(live, "write_batch", stop_before_signals)
+    with pytest.raises(Exception, match="stopped"):
+        live.run_live(spark, source, stopped, "strategy25")
+    monkeypatch.setattr(live, "write_batch", write_batch)
+    live.run_live(spark, source, stopped, "strategy25")
+    key = ["venue", "symbol", "ts"]
+    got, exp = (_sorted(spark.read.parquet(f"{out}/signal_log").drop("batch"), key) for out in (stopped, whole))
+    assert len(exp) > 0
+    pd.testing.assert_frame_equal(got, exp)
