@@ -4,11 +4,13 @@ Each is an exponential recurrence ``y_i = y_(i-1) + a * (x_i - y_(i-1))`` from a
 seed, which no window frame expresses. They run in one Arrow-batched pandas
 function per (series, block) group, a bounded loop per group over plain floats.
 
-A group that starts its series applies the exact seeds. A group that starts
-later applies the same seeding rule to its first context rows; the context is
-long enough (``sequence.DEFAULT_BACK`` bars) that the start value's weight has
-decayed below 1e-19 before the first owned bar, so owned bars get the series
-values to double precision. Warm-up values are masked by the global position.
+A group that starts its series applies the exact seeds. In a group that starts
+later, RSI continues from the average gain and loss on the group's first bar, which
+the caller supplies: RSI is their ratio, so after a long run of equal closes moves of
+any age count. The other indicators apply the seeding rule to the first context rows;
+the context is long enough (``sequence.DEFAULT_BACK`` bars) that the start value's
+weight has decayed below 1e-19 before the first owned bar. Warm-up values are masked
+by the global position.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ MACD_FIRST = MACD_LINE_FIRST + MACD_SIGNAL - 1          # 33
 ADOSC_FIRST = ADOSC_SLOW - 1                            # 9
 MEAN_ATR_FIRST = ATR_FIRST + MEAN_ATR_PERIOD - 1        # 33
 
+AVERAGE_MOVES = ("avg_gain", "avg_loss")
 SCAN_OUTPUTS = ("rsi", "atr", "mean_atr", "macd", "macd_signal", "macd_hist", "adosc")
 
 
@@ -65,19 +68,26 @@ def seeded_ema(x: np.ndarray, alpha: float | None, seed_at: int, seed: float,
     return out
 
 
-def wilder_rsi(close: np.ndarray) -> np.ndarray:
-    """RSI from position 0 of ``close``: seeds are the means of the first 14 moves."""
-    n = len(close)
-    if n <= RSI_PERIOD:
-        return np.full(n, np.nan)
-    d = np.diff(close, prepend=np.nan)
-    gain = np.where(d > 0, d, 0.0)
-    loss = np.where(d < 0, -d, 0.0)
-    g = seeded_ema(gain, None, RSI_PERIOD, gain[1:RSI_PERIOD + 1].mean(), divisor=RSI_PERIOD)
-    lo = seeded_ema(loss, None, RSI_PERIOD, loss[1:RSI_PERIOD + 1].mean(), divisor=RSI_PERIOD)
-    total = g + lo
+def average_move(moves: np.ndarray, first: int, start: float) -> np.ndarray:
+    """Wilder's average of ``moves``, whose first value belongs to position ``first``.
+
+    ``start`` is the average there; NaN at the start of a series, where the mean of the
+    first 14 moves is the seed.
+    """
+    if np.isnan(start):
+        seed_at, seed = RSI_PERIOD, moves[1:RSI_PERIOD + 1].mean() if len(moves) > RSI_PERIOD else np.nan
+    else:
+        # before position 14 the average is still the sum of what came so far
+        seed_at = max(0, RSI_PERIOD - first)
+        seed = start + moves[1:seed_at + 1].sum() / RSI_PERIOD
+    return seeded_ema(moves, None, seed_at, seed, divisor=RSI_PERIOD)
+
+
+def wilder_rsi(gain: np.ndarray, loss: np.ndarray) -> np.ndarray:
+    """RSI from the average gain and loss."""
+    total = gain + loss
     with np.errstate(invalid="ignore", divide="ignore"):
-        rsi = np.where(total == 0, 0.0, 100.0 * g / total)
+        rsi = np.where(total == 0, 0.0, 100.0 * gain / total)
     rsi[np.isnan(total)] = np.nan
     return rsi
 
@@ -125,9 +135,11 @@ def _mask(values: np.ndarray, pos: np.ndarray, first: int) -> np.ndarray:
 def scan_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     """Add the recursive indicators to one (series, block) group.
 
-    Needs columns ``i`` (global position), ``high``, ``low``, ``close`` and
-    ``ad_term`` (the A/D multiplier times volume). Adds ``SCAN_OUTPUTS`` and
-    their values one and two bars earlier (``*_lag1``, ``*_lag2``).
+    Needs columns ``i`` (global position), ``high``, ``low``, ``close``,
+    ``ad_term`` (the A/D multiplier times volume) and, on the first bar, ``gain_start``
+    and ``loss_start`` (the average moves there, null at the start of a series). Adds
+    ``AVERAGE_MOVES``, ``SCAN_OUTPUTS`` and the latter's values one and two bars earlier
+    (``*_lag1``, ``*_lag2``).
     """
     pdf = pdf.sort_values("i", kind="stable").reset_index(drop=True)
     pos = pdf["i"].to_numpy()
@@ -136,7 +148,11 @@ def scan_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     close = pdf["close"].to_numpy(dtype="float64")
     ad_local = np.cumsum(pdf["ad_term"].fillna(0.0).to_numpy(dtype="float64"))
 
-    rsi = _mask(wilder_rsi(close), pos, RSI_FIRST)
+    move = np.diff(close, prepend=np.nan)
+    gain = average_move(np.where(move > 0, move, 0.0), pos[0], float(pdf["gain_start"].iloc[0]))
+    loss = average_move(np.where(move < 0, -move, 0.0), pos[0], float(pdf["loss_start"].iloc[0]))
+    pdf["avg_gain"], pdf["avg_loss"] = gain, loss
+    rsi = _mask(wilder_rsi(gain, loss), pos, RSI_FIRST)
     atr = _mask(wilder_atr(high, low, close), pos, ATR_FIRST)
     mean_atr = pd.Series(atr).rolling(MEAN_ATR_PERIOD, min_periods=MEAN_ATR_PERIOD).mean().to_numpy()
     mean_atr = _mask(mean_atr, pos, MEAN_ATR_FIRST)

@@ -3,12 +3,14 @@ indicators, candle patterns and lagged values, computed for all series at once.
 
 Plan, for bars of any number of series:
 
-1. ``number_bars`` positions every bar in its series (bounded groups only).
+1. ``number_bars`` positions every bar in its series (bounded groups only) and
+   writes the bars once; all later steps read them from there.
 2. ``with_blocks`` cuts series into (series, block) groups with context bars.
 3. One window pass per group computes everything that is a finite window:
    lags, trailing means and deviations, money flow, candle shapes and their
    trailing averages, and the block-local parts of the running sums.
-4. OBV and A/D add the per-block prefix sums from a small block table.
+4. OBV and A/D add the per-block prefix sums from a small block table; RSI
+   continues from the average moves in another.
 5. One ``applyInPandas`` pass per group (same partitioning, so no new shuffle)
    evaluates the recursive indicators (see ``functions.scan``).
 6. Owned rows leave; context copies are dropped.
@@ -28,11 +30,11 @@ from pyspark.sql import types as T
 from barlake import SERIES
 from barlake.functions import candles, scan
 from barlake.operators.sequence import (DEFAULT_BACK, DEFAULT_BLOCK_ROWS, DAY_SECONDS,
-                                        block_prefix, block_window, number_bars,
+                                        block_prefix, block_window, decayed_prefix, number_bars,
                                         series_running_sum, with_blocks)
 
 OHLCV = ["open", "high", "low", "close", "volume"]
-HELPER_COLUMNS = ["blk", "own", "blk_start"]
+HELPER_COLUMNS = ["blk", "own", "blk_start", "gain_start", "loss_start"]
 
 
 def _c(name):
@@ -81,14 +83,17 @@ def _window_columns(w: Window) -> dict:
     return cols
 
 
+def _obv_term(before: str):
+    cl, c1, v = _c("close"), _c(before), _c("volume")
+    return (F.when(_c("i") == 0, v).when(c1.isNull(), F.lit(0.0))
+            .when(cl > c1, v).when(cl < c1, -v).otherwise(F.lit(0.0)))
+
+
 def _term_columns() -> dict:
-    cl, c1, v = _c("close"), _c("close_1"), _c("volume")
     tp, tp1 = _c("tp"), _c("tp_1")
-    flow = tp * v
+    flow = tp * _c("volume")
     return {
-        "obv_term": (F.when(_c("i") == 0, v)
-                     .when(c1.isNull(), F.lit(0.0))
-                     .when(cl > c1, v).when(cl < c1, -v).otherwise(F.lit(0.0))),
+        "obv_term": _obv_term("close_1"),
         "pos_flow": F.when((_c("i") >= 1) & (tp > tp1), flow).otherwise(F.lit(0.0)),
         "neg_flow": F.when((_c("i") >= 1) & (tp < tp1), flow).otherwise(F.lit(0.0)),
     }
@@ -137,7 +142,7 @@ RUNNING_COLUMNS = ("obv", "ad", "obv_lag1", "obv_lag2", "ad_lag1", "ad_lag2")
 def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
                        block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
                        span_seconds: int = DAY_SECONDS, recursive: bool = True,
-                       keep: Sequence[str] | None = None) -> DataFrame:
+                       keep: Sequence[str] | None = None, store: bool = True) -> DataFrame:
     """All indicators on the blocked layout, context rows included.
 
     ``recursive=False`` skips the recursive indicators (RSI, ATR, MACD,
@@ -145,12 +150,20 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     the window columns the caller needs, so unused windows are pruned and
     only those columns travel through the pandas pass. Callers that need
     further windows over the result use ``block_window`` on it before
-    ``own_rows``.
+    ``own_rows``. ``store=False`` writes no table, for small inputs.
+
+    Bars may continue a series: their columns ``first_i``, ``gain_start`` and
+    ``loss_start`` then hold the position and the average moves of the first bar given.
     """
     keys = list(keys)
-    base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV])
-    numbered = number_bars(base, keys, span_seconds=span_seconds)
-    g = with_blocks(numbered, block_rows, back, 1, keys)
+    starts = [c for c in ("first_i", "gain_start", "loss_start") if c in bars.columns]
+    base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV], *starts)
+    numbered = number_bars(base, keys, span_seconds=span_seconds, previous=["close"], store=store)
+    if starts:
+        numbered = numbered.withColumns({c: F.col(c) + F.coalesce("first_i", F.lit(0)) for c in ("i", "n")})
+    else:
+        numbered = numbered.withColumns({c: F.lit(None).cast("double") for c in ("gain_start", "loss_start")})
+    g = with_blocks(numbered.drop("previous_close", "first_i"), block_rows, back, 1, keys)
     w = block_window(keys)
 
     g = g.withColumns(_shape_columns())
@@ -158,11 +171,20 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     g = g.withColumns(_term_columns())
     running = keep is None or any(c in RUNNING_COLUMNS for c in keep)
     if running:
-        prefix = block_prefix(g, {"obv": F.col("obv_term"), "ad": F.col("ad_term")}, keys)
+        prefix = block_prefix(numbered, {"obv": _obv_term("previous_close"), "ad": _shape_columns()["ad_term"]}, block_rows, keys)
         g = g.join(prefix, [*keys, "blk"], "left")
     else:
         g = g.withColumns({"obv_before": F.lit(None).cast("double"),
                            "ad_before": F.lit(None).cast("double")})
+    if recursive:
+        move = F.col("close") - F.col("previous_close")
+        # the first bar of a continued series brings all that came before
+        moves = {name: F.when(side.isNotNull(), F.greatest(side, F.lit(0.0)))
+                 .otherwise(scan.RSI_PERIOD * F.coalesce(f"{name}_start", F.lit(0.0)))
+                 for name, side in (("gain", move), ("loss", -move))}
+        averages = decayed_prefix(numbered, moves, scan.RSI_PERIOD, block_rows, back, keys)
+        g = g.join(averages, [*keys, "blk"], "left")
+        g = g.withColumns({f"{name}_start": F.coalesce(name, f"{name}_start") for name in moves}).drop(*moves)
     g = g.withColumns(_second_pass(w))
     g = g.withColumns({name: fn() for name, fn in candles.PATTERN_COLUMNS.items()})
     g = g.withColumns(_third_pass(w))
@@ -175,7 +197,7 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
 
 def apply_scan(g: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Recursive indicators per (series, block) group; rows keep all columns."""
-    fields = list(g.schema.fields)
+    fields = [*g.schema.fields, *[T.StructField(name, T.DoubleType()) for name in scan.AVERAGE_MOVES]]
     for name in scan.SCAN_OUTPUTS:
         for suffix in ("", "_lag1", "_lag2"):
             fields.append(T.StructField(f"{name}{suffix}", T.DoubleType()))
@@ -191,6 +213,6 @@ def own_rows(blocked: DataFrame) -> DataFrame:
 def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES,
                     block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
                     span_seconds: int = DAY_SECONDS, recursive: bool = True,
-                    keep: Sequence[str] | None = None) -> DataFrame:
+                    keep: Sequence[str] | None = None, store: bool = True) -> DataFrame:
     """One row per bar with every indicator, pattern and lag column."""
-    return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds, recursive, keep))
+    return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds, recursive, keep, store))

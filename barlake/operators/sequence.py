@@ -16,17 +16,20 @@ Instead:
    ``block_rows + back + fwd`` rows.
 3. Running sums over a whole series are block-local running sums plus the sum
    of all earlier blocks (``block_prefix``), which again only needs the small
-   per-block table.
+   per-block table. Exponential averages continue from the average at the
+   block's first bar (``decayed_prefix``).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import SERIES
+from barlake.session import materialize
 
 DAY_SECONDS = 86_400
 DEFAULT_BLOCK_ROWS = 4_096
@@ -48,29 +51,41 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def number_bars(bars: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts",
-                span_seconds: int = DAY_SECONDS, order: Sequence[str] = ()) -> DataFrame:
+                span_seconds: int = DAY_SECONDS, order: Sequence[str] = (),
+                previous: Sequence[str] = (), store: bool = False) -> DataFrame:
     """Add ``i`` (0-based position in the series by ``ts``) and ``n`` (series length).
 
     ``span_seconds`` is the time block used for counting. With bars unique on
     (series, ts) and aligned to their width, a block holds at most
     ``span_seconds / width`` bars, so the sort inside each group is bounded.
-    ``order`` adds tie-breaking columns after ``ts``.
+    ``order`` adds tie-breaking columns after ``ts``. For each column named in
+    ``previous``, ``previous_<name>`` is its value on the bar before. With ``store``
+    the bars are written once, so the plan behind them runs only once.
     """
     keys = list(keys)
     tb = F.floor(F.unix_micros(F.col(ts)) / F.lit(span_seconds * 1_000_000)).cast("long")
-    b = spread(bars.withColumn("_tb", tb), *keys, "_tb")
-    counts = b.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
+    w_in = Window.partitionBy(*keys, "_tb").orderBy(F.col(ts), *[F.col(c) for c in order])
+    b = spread(bars.withColumn("_tb", tb), *keys, "_tb").withColumns({
+        "_place": F.row_number().over(w_in),
+        **{f"previous_{c}": F.lag(c).over(w_in) for c in previous}})
+    if store:
+        b = materialize(b)
+    counts = b.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"),
+                                         *[F.max_by(c, "_place").alias(f"_last_{c}") for c in previous])
     w_series = Window.partitionBy(*keys)
     w_run = w_series.orderBy("_tb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.select(
         *keys, "_tb",
         (F.sum("_cnt").over(w_run) - F.col("_cnt")).alias("_off"),
         F.sum("_cnt").over(w_series).alias("n"),
+        *[F.lag(f"_last_{c}").over(w_series.orderBy("_tb")).alias(f"_last_{c}") for c in previous],
     )
     joined = b.join(counts, [*keys, "_tb"])
-    w_in = Window.partitionBy(*keys, "_tb").orderBy(F.col(ts), *[F.col(c) for c in order])
-    return (joined.withColumn("i", F.col("_off") + F.row_number().over(w_in) - 1)
-            .drop("_tb", "_off"))
+    first = F.col("_place") == 1
+    return (joined.withColumns({
+        "i": F.col("_off") + F.col("_place") - 1,
+        **{f"previous_{c}": F.when(first, F.col(f"_last_{c}")).otherwise(F.col(f"previous_{c}")) for c in previous}})
+        .drop("_tb", "_off", "_place", *[f"_last_{c}" for c in previous]))
 
 
 def with_blocks(numbered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -99,16 +114,14 @@ def block_window(keys: Sequence[str] = SERIES) -> Window:
     return Window.partitionBy(*keys, "blk").orderBy("i")
 
 
-def block_prefix(blocked: DataFrame, terms: dict[str, Column],
+def block_prefix(numbered: DataFrame, terms: dict[str, Column], block_rows: int = DEFAULT_BLOCK_ROWS,
                  keys: Sequence[str] = SERIES) -> DataFrame:
     """Per (series, block): the sum of each term over all earlier blocks.
 
-    Only owned rows count, so each bar's term is counted once. The result has
-    one row per block: a small table that is joined back by (series, block).
+    The result has one row per block: a small table that is joined by (series, block).
     """
     keys = list(keys)
-    sums = (blocked.where(F.col("own"))
-            .groupBy(*keys, "blk")
+    sums = (numbered.groupBy(*keys, F.floor(F.col("i") / F.lit(block_rows)).alias("blk"))
             .agg(*[F.sum(F.coalesce(col, F.lit(0.0))).alias(f"_{name}_sum")
                    for name, col in terms.items()]))
     w = (Window.partitionBy(*keys).orderBy("blk")
@@ -118,6 +131,39 @@ def block_prefix(blocked: DataFrame, terms: dict[str, Column],
         for name in terms])
 
 
+def decayed_prefix(numbered: DataFrame, terms: dict[str, Column], period: int,
+                   block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
+                   keys: Sequence[str] = SERIES) -> DataFrame:
+    """Per (series, block): Wilder's average of each term on the block's first context bar.
+
+    The average is the plain mean of the terms at positions 1 to ``period`` and then moves
+    by ``1 / period`` of its distance to each new term, so a term's weight falls by the same
+    factor with every later bar. Bars are summed with their weight on the first context bar
+    of the next block that starts there, and these sums, one per block, are added up in
+    turn. All added values have one sign, so even the ratio of two averages that have
+    decayed to almost nothing is exact. Blocks that start with their series have no row.
+    """
+    keys, keep = list(keys), 1 - 1 / period
+
+    def start(block: Column) -> Column:
+        return F.greatest(block * block_rows - back, F.lit(period))
+
+    block = F.floor((F.col("i") + (back - 1)) / F.lit(block_rows)) + 1
+    weight = F.pow(F.lit(keep), start(block) - F.greatest("i", F.lit(period))) / period
+    sums = (numbered.groupBy(*keys, block.alias("blk"))
+            .agg(*[F.sum(term * weight).alias(name) for name, term in terms.items()]))
+    # older blocks weigh less than the smallest positive double
+    reach = -(-math.ceil(-745 / math.log(keep)) // block_rows)
+    w = Window.partitionBy(*keys).orderBy("blk").rowsBetween(-reach, 0)
+    earlier = sums.select(*keys, "blk", F.collect_list(F.struct("blk", *terms)).over(w).alias("_sums"))
+
+    def total(name: str) -> Column:
+        return F.aggregate("_sums", F.lit(0.0), lambda t, s: t + s[name] * F.pow(F.lit(keep), start(F.col("blk")) - start(s["blk"])))
+
+    return (earlier.where(F.col("blk") * block_rows > back)
+            .select(*keys, "blk", *[total(name).alias(name) for name in terms]))
+
+
 def series_running_sum(term: str, before: str, keys: Sequence[str] = SERIES) -> Column:
     """Running sum of ``term`` over the whole series, for every row of a block.
 

@@ -64,16 +64,18 @@ def closed_bars_stream(stream: DataFrame, width_minutes: int = 5, delay_minutes:
 
     Rows are validated and symbols normalised; repeated versions of a minute
     are reduced first (latest ``ingested_at``, then volume, then close), and
-    buckets are emitted once the watermark passes them.
+    buckets are emitted once the watermark passes them. Minutes stay open as long as
+    their bucket, so late minutes and corrections count until it closes.
     """
     valid = mb.valid_rows(stream).withWatermark("ts", f"{delay_minutes} minutes")
     order = F.struct("ingested_at", "volume", "close")
-    minute = (valid.groupBy("venue", "symbol", "ts")
+    minute = (valid.groupBy("venue", "symbol", F.window("ts", f"{width_minutes} minutes"),
+                            F.unix_seconds("ts").alias("at"))
               .agg(F.max_by(F.struct("open", "high", "low", "close", "volume"), order).alias("v"))
-              .select("venue", "symbol", "ts", "v.*"))
-    buckets = (minute.groupBy("venue", "symbol", F.window("ts", f"{width_minutes} minutes"))
-               .agg(F.min_by("open", "ts").alias("open"), F.max("high").alias("high"),
-                    F.min("low").alias("low"), F.max_by("close", "ts").alias("close"),
+              .select("venue", "symbol", "window", "at", "v.*"))
+    buckets = (minute.groupBy("venue", "symbol", "window")
+               .agg(F.min_by("open", "at").alias("open"), F.max("high").alias("high"),
+                    F.min("low").alias("low"), F.max_by("close", "at").alias("close"),
                     F.sum("volume").alias("volume")))
     return buckets.select("venue", "symbol", F.col("window.start").alias("ts"),
                           "open", "high", "low", "close", "volume")

@@ -3,23 +3,26 @@
 Per series, a bar is accepted only if it is later than every bar accepted
 before. Each micro-batch computes the accepted bars' indicators with the batch
 code over a bounded context: the last ``CONTEXT`` stored bars of each touched
-series plus the new bars. Running values (position, OBV, A/D) continue from
-the stored rows through offsets, and the recursive indicators start on the
-context far enough back that the start no longer matters (the same argument
-as for blocks in the batch job). A series shorter than the context is simply
+series plus the new bars. The position and RSI's average moves continue from
+the context's first row, OBV and A/D through offsets; the other recursive
+indicators start on the context far enough back that the start no longer
+matters (the same argument as for blocks in the batch job). A series shorter than the context is simply
 recomputed from its first bar. Results are appended once per micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.scan import RSI_PERIOD
 from barlake.operators.indicators import indicator_table
 from barlake.operators.sequence import DEFAULT_BACK
 from barlake.streaming.sinks import exists, write_batch
 
 CONTEXT = DEFAULT_BACK + 64
+#: What a later batch needs of the stored rows, besides the bars.
+STATE = ["i", "obv", "ad", "avg_gain", "avg_loss"]
 BAR = ["venue", "symbol", "ts", "open", "high", "low", "close", "volume"]
 STREAM_COLUMNS = ["rsi", "atr", "mean_atr", "volume_ma20", "macd", "macd_signal", "macd_hist", "lower",
                   "obv", "ad", "adosc", "mfi", "bop"]
@@ -40,41 +43,45 @@ def accepted_bars(new: DataFrame, stored: DataFrame | None) -> DataFrame:
 def extend(stored: DataFrame | None, accepted: DataFrame, keep=None) -> DataFrame:
     """Indicator rows of ``accepted`` bars, continuing the stored rows of their series.
 
-    ``stored`` holds earlier rows with at least ``BAR``, ``i``, ``obv`` and ``ad``.
-    The batch indicators run over each touched series' last ``CONTEXT`` stored
-    bars plus the new bars; a small per-series anchor table from the stored
-    rows (position, OBV and A/D of the context's first bar, last stored time)
-    turns the context-relative values into series values. On the context's
-    first bar the recomputed OBV is its volume and the A/D its own term, so
-    the offsets are the stored values minus those.
+    ``stored`` holds earlier rows with at least ``BAR`` and ``STATE``. The batch
+    indicators run over each touched series' last ``CONTEXT`` stored bars plus the
+    new bars; a small per-series anchor table from the stored rows (the state on the
+    context's first bar, last stored time) makes them continue the series. On the
+    context's first bar the recomputed A/D is its own term and, unless the series
+    starts there, OBV is 0, so the offsets are the stored values minus those.
     """
     if stored is None:
-        return indicator_table(accepted.select(*BAR), keep=keep)
+        return indicator_table(accepted.select(*BAR), keep=keep, store=False)
     touched = accepted.select("venue", "symbol").distinct()
-    hist = stored.join(touched, ["venue", "symbol"])
-    w = Window.partitionBy("venue", "symbol")
-    hist = hist.withColumn("_n", F.max("i").over(w) + 1)
-    context = hist.where(F.col("i") >= F.col("_n") - CONTEXT)
+    start = F.max("i") + 1 - CONTEXT
+    # the average moves are complete from the 14th move on
+    starts = (stored.join(touched, ["venue", "symbol"]).groupBy("venue", "symbol")
+              .agg(F.when(start >= RSI_PERIOD, start).otherwise(0).alias("_start")))
+    context = stored.join(starts, ["venue", "symbol"]).where(F.col("i") >= F.col("_start"))
     rng = F.col("high") - F.col("low")
     mult = F.when(rng == 0, F.lit(0.0)).otherwise(((F.col("close") - F.col("low"))
                                                    - (F.col("high") - F.col("close"))) / rng)
     first = F.min_by(F.struct(F.col("i").alias("i0"), F.col("obv").alias("obv0"), F.col("ad").alias("ad0"),
-                              F.col("volume").alias("v0"), (mult * F.col("volume")).alias("t0")), "i")
+                              F.when(F.col("i") == 0, F.col("volume")).otherwise(0.0).alias("v0"),
+                              (mult * F.col("volume")).alias("t0"), "avg_gain", "avg_loss"), "i")
+    started = F.col("a.i0") > 0
     anchors = (context.groupBy("venue", "symbol")
                .agg(first.alias("a"), F.max("ts").alias("_last"))
-               .select("venue", "symbol", "_last", F.col("a.i0").alias("_i0"),
+               .select("venue", "symbol", "_last", F.col("a.i0").alias("first_i"),
+                       F.when(started, F.col("a.avg_gain")).alias("gain_start"),
+                       F.when(started, F.col("a.avg_loss")).alias("loss_start"),
                        (F.col("a.obv0") - F.col("a.v0")).alias("_obv_off"),
                        (F.col("a.ad0") - F.col("a.t0")).alias("_ad_off")))
-    bars = context.select(*BAR).unionByName(accepted.select(*BAR))
-    ind = indicator_table(bars, keep=keep)
-    out = (ind.join(anchors, ["venue", "symbol"], "left")
+    bars = (context.select(*BAR).unionByName(accepted.select(*BAR))
+            .join(anchors.select("venue", "symbol", "first_i", "gain_start", "loss_start"), ["venue", "symbol"], "left"))
+    ind = indicator_table(bars, keep=keep, store=False)
+    out = (ind.join(anchors.select("venue", "symbol", "_last", "_obv_off", "_ad_off"), ["venue", "symbol"], "left")
            .where(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))))
     out = out.withColumns({
-        "i": F.col("i") + F.coalesce(F.col("_i0"), F.lit(0)),
         "obv": F.col("obv") + F.coalesce(F.col("_obv_off"), F.lit(0.0)),
         "ad": F.col("ad") + F.coalesce(F.col("_ad_off"), F.lit(0.0)),
     })
-    return out.drop("_last", "_i0", "_obv_off", "_ad_off")
+    return out.drop("_last", "_obv_off", "_ad_off")
 
 
 def run_stream_indicators(spark, source: str, table: str, checkpoint: str, once: bool = True,
@@ -97,7 +104,7 @@ def run_stream_indicators(spark, source: str, table: str, checkpoint: str, once:
             stored = stored.drop("batch")
         new = accepted_bars(batch, stored)
         rows = extend(stored, new, keep=["lower", "volume_ma20", "obv", "ad", "mfi", "bop"])
-        cols = [*BAR, "i", *STREAM_COLUMNS]
+        cols = dict.fromkeys([*BAR, *STATE, *STREAM_COLUMNS])
         write_batch(rows.select(*cols), table, batch_id)
 
     q = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)

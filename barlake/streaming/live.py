@@ -20,7 +20,7 @@ from barlake.operators import ml
 from barlake.schemas import KLINE_PAYLOADS
 from barlake.sources import klines as kl
 from barlake.streaming.bars import trigger_options
-from barlake.streaming.indicators import BAR, accepted_bars, extend
+from barlake.streaming.indicators import BAR, STATE, accepted_bars, extend
 from barlake.streaming.sinks import exists, write_batch
 
 RETRY_SECONDS = 60
@@ -64,7 +64,7 @@ def run_live(spark, source: str, folder: str, strategy: str, model_path: str | N
                   if exists(spark, evaluated) else None)
         new = accepted_bars(closed, stored)
         ind = extend(stored, new, keep=RULE_KEEP).persist()
-        write_batch(ind.select(*BAR, "i", "obv", "ad"), evaluated, batch_id)
+        write_batch(ind.select(*BAR, *STATE), evaluated, batch_id)
         if strategy == "model25":
             rows = ind.select(*BAR, F.col("macd_hist").alias("macd_diff"), "rsi", "macd", "macd_signal",
                               "rsi_lag1", "rsi_lag2", F.col("macd_hist_lag1").alias("macd_diff_lag1"),

@@ -56,6 +56,18 @@ def test_long_series_split_into_blocks(spark, block_rows):
     _compare(got, _expected(pdf))
 
 
+def test_rsi_remembers_moves_before_a_long_run_of_equal_closes(spark):
+    # made up: a walk, then equal closes across the edges of blocks, then one more move
+    pdf = _walk(3500, 3)
+    pdf.loc[900:3300, "close"] = pdf["close"][900]
+    exp = _expected(pdf)
+    assert exp["rsi"].iloc[3000] > 1
+    for block_rows, back in ((1024, 640), (2048, 640), (650, 640), (300, 40)):
+        got = indicator_table(spark.createDataFrame(pdf), block_rows=block_rows, back=back).toPandas()
+        m = exp.merge(got, on="ts", suffixes=("_e", "_g"))
+        assert np.allclose(m["rsi_e"].astype(float), m["rsi_g"].astype(float), rtol=1e-9, equal_nan=True), block_rows
+
+
 def _bars(spark, closes, volumes=None, highs=None, lows=None):
     n = len(closes)
     volumes = volumes or [1.0] * n

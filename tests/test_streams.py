@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +60,26 @@ def test_closed_bars_equal_batch_buckets(spark, sf001):
         assert np.allclose(m[f"{c}_s"], m[f"{c}_b"], rtol=1e-12), c
 
 
+def test_late_minutes_count_until_their_bucket_closes(spark):
+    # made-up minutes of one series in landing order: time, price, volume; each list is one batch
+    batches = [[("00:01", 10.0, 1.0), ("00:02", 11.0, 1.0)],
+               [("00:13", 12.0, 1.0)],  # the watermark passes 00:02, but not the end of its bucket
+               [("00:00", 9.0, 2.0), ("00:02", 11.5, 10.0)],
+               [("00:40", 12.0, 1.0)], [("00:41", 12.0, 1.0)]]
+    source, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
+    for k, batch in enumerate(batches):
+        rows = pa.Table.from_pylist([
+            {"venue": "x", "symbol": "AB", "ts": pd.Timestamp(f"2024-05-01 {at}", tz="UTC"), "open": price, "high": price,
+             "low": price, "close": price, "volume": volume, "ingested_at": pd.Timestamp(f"2024-05-02 00:0{k}", tz="UTC")}
+            for at, price, volume in batch])
+        path = os.path.join(source, f"part-{k}.parquet")
+        pq.write_table(rows, path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    sbars.run_closed_bars(spark, source, f"{out}/bars", f"{out}/checkpoint", files_per_batch=1)
+    first = spark.read.parquet(f"{out}/bars").orderBy("ts").first()
+    assert (first.open, first.high, first.low, first.close, first.volume) == (9.0, 11.5, 9.0, 11.5, 13.0)
+
+
 def test_stream_indicators_equal_batch(spark, sf001):
     bars = resample(mb.clean_bars(mb.read_minute_bars(spark, sf001)), 5).toPandas()
     bars = bars.sort_values("ts").reset_index(drop=True)
@@ -96,6 +117,7 @@ def test_stream_indicators_continue_long_series(spark):
     rng = np.random.default_rng(4)
     n = 2400
     c = 100 + np.cumsum(rng.normal(0, 1, n))
+    c[500:2300] = c[500]  # equal closes for longer than the context
     o = np.r_[c[0], c[:-1]]
     bars = pd.DataFrame({"venue": "x", "symbol": "LONG",
                          "ts": pd.date_range("2024-01-01", periods=n, freq="5min", tz="UTC").astype("datetime64[us, UTC]"),
