@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,8 @@ def _gated(value, first: int):
     return F.when(_c("i") >= first, value)
 
 
-def _shape_columns() -> dict:
+def shape_columns() -> dict:
+    """Columns that need only the bar itself."""
     o, h, lo, cl, v = (_c(x) for x in OHLCV)
     rng = h - lo
     mult = F.when(rng == 0, F.lit(0.0)).otherwise(((cl - lo) - (h - cl)) / rng)
@@ -142,7 +143,8 @@ RUNNING_COLUMNS = ("obv", "ad", "obv_lag1", "obv_lag2", "ad_lag1", "ad_lag2")
 def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
                        block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
                        span_seconds: int = DAY_SECONDS, recursive: bool = True,
-                       keep: Sequence[str] | None = None, store: bool = True) -> DataFrame:
+                       keep: Sequence[str] | None = None, store: bool = True,
+                       patterns: dict[str, Column] | None = None) -> DataFrame:
     """All indicators on the blocked layout, context rows included.
 
     ``recursive=False`` skips the recursive indicators (RSI, ATR, MACD,
@@ -150,7 +152,9 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     the window columns the caller needs, so unused windows are pruned and
     only those columns travel through the pandas pass. Callers that need
     further windows over the result use ``block_window`` on it before
-    ``own_rows``. ``store=False`` writes no table, for small inputs.
+    ``own_rows``. ``store=False`` writes no table, for small inputs. ``patterns`` adds
+    the caller's own candle patterns by name; they may read the bar's columns, those of
+    the three bars before it (``close_1``) and the averages that ``candles`` uses.
 
     Bars may continue a series: their columns ``first_i``, ``gain_start`` and
     ``loss_start`` then hold the position and the average moves of the first bar given.
@@ -166,12 +170,12 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     g = with_blocks(numbered.drop("previous_close", "first_i"), block_rows, back, 1, keys)
     w = block_window(keys)
 
-    g = g.withColumns(_shape_columns())
+    g = g.withColumns(shape_columns())
     g = g.withColumns(_window_columns(w))
     g = g.withColumns(_term_columns())
     running = keep is None or any(c in RUNNING_COLUMNS for c in keep)
     if running:
-        prefix = block_prefix(numbered, {"obv": _obv_term("previous_close"), "ad": _shape_columns()["ad_term"]}, block_rows, keys)
+        prefix = block_prefix(numbered, {"obv": _obv_term("previous_close"), "ad": shape_columns()["ad_term"]}, block_rows, keys)
         g = g.join(prefix, [*keys, "blk"], "left")
     else:
         g = g.withColumns({"obv_before": F.lit(None).cast("double"),
@@ -187,10 +191,12 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
         g = g.withColumns({f"{name}_start": F.coalesce(name, f"{name}_start") for name in moves}).drop(*moves)
     g = g.withColumns(_second_pass(w))
     g = g.withColumns({name: fn() for name, fn in candles.PATTERN_COLUMNS.items()})
+    if patterns:
+        g = g.withColumns(patterns)
     g = g.withColumns(_third_pass(w))
     g = g.withColumns(candles.engulfing_forms())
     if keep is not None:
-        wanted = [c for c in dict.fromkeys([*OHLCV, *keep, *KERNEL_INPUTS]) if c not in (*keys, "ts", "i", "n")]
+        wanted = [c for c in dict.fromkeys([*OHLCV, *keep, *(patterns or ()), *KERNEL_INPUTS]) if c not in (*keys, "ts", "i", "n")]
         g = g.select(*keys, "ts", "i", "n", *HELPER_COLUMNS, *wanted)
     return apply_scan(g, keys) if recursive else g
 
@@ -213,6 +219,7 @@ def own_rows(blocked: DataFrame) -> DataFrame:
 def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES,
                     block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
                     span_seconds: int = DAY_SECONDS, recursive: bool = True,
-                    keep: Sequence[str] | None = None, store: bool = True) -> DataFrame:
+                    keep: Sequence[str] | None = None, store: bool = True,
+                    patterns: dict[str, Column] | None = None) -> DataFrame:
     """One row per bar with every indicator, pattern and lag column."""
-    return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds, recursive, keep, store))
+    return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds, recursive, keep, store, patterns))

@@ -160,8 +160,13 @@ def gbt_pipeline(features: Sequence[str], seed: int = SEED) -> Pipeline:
 
 
 def fit(rows: DataFrame, features: Sequence[str], positive: int, seed: int = SEED) -> PipelineModel:
-    """Fit on rows with ``target``; the class ``positive`` is label 1."""
+    """Fit on rows with ``target``; the class ``positive`` is label 1.
+
+    Without any rows the model gives every bar the other class.
+    """
     train = rows.withColumn("label", F.when(F.col("target") == positive, 1.0).otherwise(0.0))
+    if train.isEmpty():
+        train = rows.sparkSession.range(1).select(*[F.lit(0.0).alias(name) for name in (*features, "label")])
     return gbt_pipeline(features, seed).fit(train)
 
 
@@ -173,19 +178,20 @@ def predict(model: PipelineModel, rows: DataFrame, positive: int, negative: int)
                         F.when(F.col("prediction") == 1.0, positive).otherwise(negative).cast("int")))
 
 
-def classification_report(pred: DataFrame, actual: str = "target", predicted: str = "prediction") -> DataFrame:
+def classification_report(pred: DataFrame, actual: str = "target", predicted: str = "prediction",
+                          classes: Sequence[int] | None = None) -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy, macro and weighted means.
 
-    Classes are the values present in either column. All figures come from
-    the confusion counts, a small aggregate.
+    Classes are the given ones, else the values present in either column. All
+    figures come from the confusion counts, a small aggregate.
     """
-    cm = confusion_matrix(pred, actual, predicted)
-    classes = cm.select(F.col("actual").alias("cls")).distinct()
+    cm = confusion_matrix(pred, actual, predicted, classes)
+    named = cm.select(F.col("actual").alias("cls")).distinct()
     stats = (cm.withColumn("tp", F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0))
              .groupBy("actual").agg(F.sum("rows").alias("support"), F.sum("tp").alias("tp"))
              .withColumnRenamed("actual", "cls"))
     pred_counts = cm.groupBy("predicted").agg(F.sum("rows").alias("pred_n")).withColumnRenamed("predicted", "cls")
-    per = classes.join(stats, "cls", "left").join(pred_counts, "cls", "left").fillna(0, ["support", "tp", "pred_n"])
+    per = named.join(stats, "cls", "left").join(pred_counts, "cls", "left").fillna(0, ["support", "tp", "pred_n"])
     precision = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("pred_n").cast("double")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support").cast("double")), F.lit(0.0))
     per = per.withColumns({"precision": precision, "recall": recall})
@@ -215,14 +221,17 @@ def classification_report(pred: DataFrame, actual: str = "target", predicted: st
     return rows_class.unionByName(acc).unionByName(macro).unionByName(weighted)
 
 
-def confusion_matrix(pred: DataFrame, actual: str = "target", predicted: str = "prediction") -> DataFrame:
-    """Counts by (actual, predicted) over the full grid of classes present."""
+def confusion_matrix(pred: DataFrame, actual: str = "target", predicted: str = "prediction",
+                     classes: Sequence[int] | None = None) -> DataFrame:
+    """Counts by (actual, predicted) over the full grid of the classes given, else of those present."""
     counts = pred.groupBy(F.col(actual).cast("int").alias("actual"),
                           F.col(predicted).cast("int").alias("predicted")).agg(F.count(F.lit(1)).alias("rows"))
-    classes = (pred.select(F.col(actual).cast("int").alias("c"))
-               .unionByName(pred.select(F.col(predicted).cast("int").alias("c"))).distinct())
+    found = (pred.select(F.col(actual).cast("int").alias("c"))
+             .unionByName(pred.select(F.col(predicted).cast("int").alias("c"))).distinct())
+    if classes is not None:
+        found = pred.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, classes))).alias("c"))
     # the class set holds a handful of labels; the grid is built from it in one row
-    grid = (classes.agg(F.array_sort(F.collect_set("c")).alias("cs"))
+    grid = (found.agg(F.array_sort(F.collect_set("c")).alias("cs"))
             .select(F.explode("cs").alias("actual"), "cs")
             .select("actual", F.explode("cs").alias("predicted")))
     return (grid.join(counts, ["actual", "predicted"], "left")

@@ -12,6 +12,7 @@ from barlake.functions.rules import Rule
 from barlake.operators.evaluation import combination_accuracy, rule_accuracy
 from barlake.plans.common import minute_indicators
 from barlake.plans.signals import RULE_INPUTS, relaxed_rules_sql, rule_base_sql, strict_rules_sql
+from barlake.session import run_folder
 
 
 def _accuracy_sql(arms: list[tuple[str, str, str]], first_bar: int) -> str:
@@ -53,14 +54,21 @@ COMBO_ACCURACY_RELAXED_SQL = _accuracy_sql(
     _combo_arms(dict(relaxed_rules_sql(), r1=relaxed_rules_sql()["r1_combo"]), ""), 2)
 
 
+def _written(summary: DataFrame, job: str) -> DataFrame:
+    """Write the accuracy summary table of a run and continue from it."""
+    path = f"{run_folder(summary.sparkSession, job)}/accuracy_summary"
+    summary.write.mode("errorifexists").parquet(path)
+    return summary.sparkSession.read.schema(summary.schema).parquet(path)
+
+
 def accuracy_strict(spark, data_dir: str) -> DataFrame:
     ind = minute_indicators(spark, data_dir, keep=[*RULE_INPUTS, "next_return"])
-    return rule_accuracy(ind, rules.rule_registry("strict", "negated"), first_bar=1)
+    return _written(rule_accuracy(ind, rules.rule_registry("strict", "negated"), first_bar=1), "accuracy_strict")
 
 
 def accuracy_relaxed(spark, data_dir: str) -> DataFrame:
     ind = minute_indicators(spark, data_dir, keep=[*RULE_INPUTS, "next_return"])
-    return rule_accuracy(ind, rules.rule_registry("relaxed", "negated"), first_bar=2)
+    return _written(rule_accuracy(ind, rules.rule_registry("relaxed", "negated"), first_bar=2), "accuracy_relaxed")
 
 
 def _combo(spark, data_dir: str, rule_set: str) -> DataFrame:

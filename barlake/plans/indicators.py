@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.indicators import shape_columns
 from barlake.plans.bars import NUMBERED_BARS_SQL
-from barlake.plans.common import minute_indicators
+from barlake.plans.common import minute_indicators, ohlcv
 
 KEY = ["venue", "symbol", "ts"]
 
@@ -340,11 +341,11 @@ def mfi14(spark, data_dir: str) -> DataFrame:
 
 
 def bop(spark, data_dir: str) -> DataFrame:
-    return _select(spark, data_dir, _cols(["bop"]), False, ["bop"])
+    return ohlcv(spark, data_dir).select("venue", "symbol", "ts", shape_columns()["bop"].alias("bop"))
 
 
 def bop_epsilon(spark, data_dir: str) -> DataFrame:
-    return _select(spark, data_dir, {"bop": F.col("bop_eps")}, False, ["bop_eps"])
+    return ohlcv(spark, data_dir).select("venue", "symbol", "ts", shape_columns()["bop_eps"].alias("bop"))
 
 
 def lag_features(spark, data_dir: str) -> DataFrame:

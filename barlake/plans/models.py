@@ -136,24 +136,24 @@ def train25(spark, data_dir: str, folder: str):
     return path, scored
 
 
-def _report(scored: DataFrame, folder: str) -> DataFrame:
+def _report(scored: DataFrame, folder: str, classes: tuple[int, int]) -> DataFrame:
     pred = scored.select("target", F.col("prediction_class").alias("prediction"))
-    report = ml.classification_report(pred)
+    report = ml.classification_report(pred, classes=classes)
     report.write.mode("errorifexists").parquet(f"{folder}/report")
-    ml.confusion_matrix(pred).write.mode("errorifexists").parquet(f"{folder}/confusion_matrix")
+    ml.confusion_matrix(pred, classes=classes).write.mode("errorifexists").parquet(f"{folder}/confusion_matrix")
     return report.sparkSession.read.parquet(f"{folder}/report")
 
 
 def train_model24(spark, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "train_model24")
     _, scored = train24(spark, data_dir, folder)
-    return _report(scored, folder)
+    return _report(scored, folder, (-1, 0))
 
 
 def train_model25(spark, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "train_model25")
     _, scored = train25(spark, data_dir, folder)
-    return _report(scored, folder)
+    return _report(scored, folder, (0, 1))
 
 
 def predict_class(spark, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Jobs that persist tables (curated bars, logs, models, stream checkpoints) write
 below one work root. On a cluster that root is the shared folder named by
 ``spark.checkpoint.dir``; it is read from the session. Only when the setting is
-absent (a laptop or a test run) is a private folder created and registered as
-the checkpoint directory.
+absent in a session on one machine (a laptop or a test run) is a private folder
+created and registered as the checkpoint directory.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Uses ``spark.checkpoint.dir`` (or a directory already registered with the
-    context). When neither is set, a private folder is made and registered, which
-    is only suitable for single-machine runs.
+    context). When neither is set, a session on one machine gets a private folder;
+    on a cluster that is an error, since executors would write to their own disks.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -55,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if jdir.isDefined():
         # the context appends a random child folder to the directory it was given
         return jdir.get().rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="barlake-")
     spark.sparkContext.setCheckpointDir(local)
     try:

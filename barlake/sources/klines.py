@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import KLINE_PAYLOADS, read_table
 
-KLINE_FIELDS = ["open_time", "open", "high", "low", "close", "volume", "close_time_ms",
-                "quote_volume", "trades", "taker_buy_base", "taker_buy_quote", "ignore"]
 DECODED_COLUMNS = ["fetch_id", "venue", "symbol", "interval", "fetched_at", "ts", "open", "high", "low",
                    "close", "volume", "close_time", "quote_volume", "trades", "taker_buy_base",
                    "taker_buy_quote", "is_forming"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.schemas import MINUTE_BARS, read_table
+from barlake.schemas import MINUTE_BARS, OHLCV_CSV, read_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
@@ -25,6 +25,13 @@ def read_minute_bars(spark, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "minute_bars", MINUTE_BARS)
 
 
+def read_csv_history(spark, path: str, venue: str, symbol: str) -> DataFrame:
+    """Exported bars of one series: CSV with a header and ``timestamp, open, high, low, close, volume``."""
+    history = spark.read.schema(OHLCV_CSV).option("header", True).csv(path)
+    return history.select(F.lit(venue).alias("venue"), F.lit(symbol).alias("symbol"),
+                          F.col("timestamp").alias("ts"), *VALUE_COLUMNS)
+
+
 def normalize_symbol(df: DataFrame) -> DataFrame:
     """Symbols are upper-cased and stripped of surrounding white space."""
     return df.withColumn("symbol", F.upper(F.trim(F.col("symbol"))))

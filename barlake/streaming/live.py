@@ -11,6 +11,9 @@ a restart adds nothing twice.
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,18 @@ RULE_KEEP = ["close_1", "lower", "lower_1", "volume", "volume_ma20", "hammer", "
              "engulfing", "obv", "ad"]
 
 
+def keep_live(start, pause: float = RETRY_SECONDS) -> None:
+    """Run the streaming query that ``start()`` returns until it is stopped.
+
+    When it fails, it is started again from its checkpoint after ``pause`` seconds.
+    """
+    while True:
+        try:
+            return start().awaitTermination()
+        except StreamingQueryException:
+            time.sleep(pause)
+
+
 def payload_stream(spark, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(KLINE_PAYLOADS)
     if files_per_batch:

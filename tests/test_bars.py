@@ -2,9 +2,12 @@
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
+from barlake.operators.indicators import indicator_table
 from barlake.operators.resample import resample
 from barlake.plans import bars
+from barlake.sources import minute_bars as mb
 
 
 def duck(data_dir, sql):
@@ -35,7 +38,6 @@ def test_quarantine_law(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/minute_bars.parquet").count()
     bad = bars.quarantine_bad_bars(spark, sf001)
     assert bad.count() == len(duck(sf001, bars.QUARANTINE_SQL))
-    from barlake.sources import minute_bars as mb
     good = mb.valid_rows(mb.read_minute_bars(spark, sf001)).count()
     assert bad.count() + good == raw
 
@@ -74,3 +76,13 @@ def test_local_time_ignores_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert first.local_text == again.local_text
     assert first.local_text.endswith("+08:00")
+
+
+def test_csv_history_feeds_indicators_and_own_patterns(spark, tmp_path):
+    # made-up history of three bars
+    (tmp_path / "history.csv").write_text("timestamp,open,high,low,close,volume\n2024-05-01 00:00:00,1,3,1,2,5\n"
+                                          "2024-05-01 00:01:00,2,4,2,3,6\n2024-05-01 00:02:00,3,3,1,1,7\n")
+    bars = mb.read_csv_history(spark, str(tmp_path / "history.csv"), "x", "AB")
+    falls = {"falling": F.when(F.col("close") < F.col("close_1"), 100).otherwise(0)}
+    rows = indicator_table(bars, keep=["obv"], patterns=falls).orderBy("ts").collect()
+    assert [(r.obv, r.falling) for r in rows] == [(5.0, 0), (11.0, 0), (4.0, 100)]

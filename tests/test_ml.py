@@ -58,3 +58,18 @@ def test_report_and_confusion(spark):
     assert rep["accuracy"].precision is None
     assert abs(rep["macro avg"].precision - 0.75) < 1e-12
     assert abs(rep["weighted avg"].precision - 0.875) < 1e-12
+
+
+def test_report_names_absent_classes(spark):
+    df = spark.createDataFrame([(0, 0), (0, 0)], "target int, prediction int")
+    rep = {r.label: r for r in ml.classification_report(df, classes=(-1, 0)).collect()}
+    assert (rep["-1"].f1, rep["-1"].support, rep["macro avg"].f1) == (0.0, 0, 0.5)
+
+
+def test_fit_without_rows_predicts_the_other_class(spark, tmp_path):
+    rows = ml.features25(spark.createDataFrame(_walk(100)))
+    model = ml.fit(rows.where("false"), ml.FEATURES25, positive=1)
+    model.write().save(str(tmp_path / "model"))
+    scored = ml.predict(ml.PipelineModel.load(str(tmp_path / "model")), rows, positive=1, negative=0).collect()
+    assert len(scored) == 64
+    assert all(r.prediction_class == 0 and r.p_positive < 0.5 for r in scored)

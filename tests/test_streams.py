@@ -189,3 +189,20 @@ def test_live_job_stopped_before_its_signals_writes_them_on_restart(spark, sf001
     got, exp = (_sorted(spark.read.parquet(f"{out}/signal_log").drop("batch"), key) for out in (stopped, whole))
     assert len(exp) > 0
     pd.testing.assert_frame_equal(got, exp)
+
+
+def test_live_job_starts_again_after_a_failure():
+    from pyspark.errors import StreamingQueryException
+
+    from barlake.streaming.live import keep_live
+
+    class Query:
+        failures = 2
+
+        def awaitTermination(self):
+            if Query.failures:
+                Query.failures -= 1
+                raise StreamingQueryException("poll failed")
+
+    keep_live(Query, pause=0)
+    assert Query.failures == 0
