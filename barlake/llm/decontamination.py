@@ -61,8 +61,8 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's last sentence or line is its answer; one of a single sentence is both."""
-    parts = re.split(r"(?<=[.!?])\s+|\n+", text.strip())
+    """An item's last sentence or line with a word is its answer; one of a single sentence is both."""
+    parts = [part for part in re.split(r"(?<=[.!?])\s+|\n+", text) if WORDS.search(part)]
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
 
 

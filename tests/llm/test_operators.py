@@ -75,6 +75,14 @@ def test_benchmark_items_are_found_whole(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
 
 
+@pytest.mark.parametrize("end", ["\n---", " ?", "\n***\n!"])
+def test_benchmark_items_may_end_without_words(end):
+    item = "which of these rivers is the longest one. the second of them" + end
+    index = decontamination.Index([(1, item), (2, "one two three four five six" + end)])
+    found = index.search([f"before {item} after", "before one two three four five six after", "which of these rivers"])
+    assert [[hit["item_id"] for hit in hits] for hits in found] == [[1], [2], []]
+
+
 def test_language_and_toxicity_learn_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "opqrstuv"}
