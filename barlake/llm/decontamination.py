@@ -10,7 +10,10 @@ Items are stored in blocks, and each term has its highest weight per block. As i
 block-max WAND, a passage is scored only against blocks whose summed maxima reach the
 threshold, which loses nothing; passages are taken many at a time, so the sums are
 array operations. Items above the threshold are then compared word by word, the
-question and the answer each on its own.
+question and the answer each on its own. Items shorter than a shingle count only where
+all their words follow each other.
+
+In scripts written without spaces, such as Chinese or Thai, every character is a word.
 """
 
 from __future__ import annotations
@@ -28,6 +31,12 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 WORDS = re.compile(r"\w+")
 
+#: Thai, Lao, Burmese, Khmer, Tai scripts, kana, Chinese characters and Javanese.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORDS_OR_CHARACTERS = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
+
 #: BM25 parameters.
 K1, B = 1.2, 0.75
 
@@ -38,9 +47,6 @@ MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
 SHINGLE = 5
 
-#: Items of fewer words than a shingle cannot be told from ordinary text and are left out.
-MIN_WORDS = SHINGLE
-
 BLOCK = 8
 
 #: Documents whose passages are scored together.
@@ -51,7 +57,8 @@ INDEX_ITEMS = 50_000
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").lower())
+    text = (text or "").lower()
+    return (WORDS_OR_CHARACTERS if HAS_UNSPACED.search(text) else WORDS).findall(text)
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -61,7 +68,10 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's last sentence or line with a word is its answer; one of a single sentence is both."""
+    """An item's last sentence or line with a word is its answer; one of a single sentence,
+    or shorter than a shingle, is both."""
+    if len(words_of(text)) < SHINGLE:
+        return text, text
     parts = [part for part in re.split(r"(?<=[.!?])\s+|\n+", text) if WORDS.search(part)]
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
 
@@ -86,7 +96,7 @@ class Index:
     """Inverted index of items given as (id, text)."""
 
     def __init__(self, items: list[tuple]):
-        items = [(i, text, words) for i, text in items if len(words := words_of(text)) >= MIN_WORDS]
+        items = [(i, text, words) for i, text in items if (words := words_of(text))]
         self.ids = [i for i, _, _ in items]
         self.parts = [tuple(shingles(words_of(part)) for part in question_and_answer(text)) for _, text, _ in items]
         self.stride = max((len(words) for _, _, words in items), default=1)
@@ -141,11 +151,13 @@ class Index:
         """Verified items of each text, each with its best passage."""
         docs = [words_of(text) for text in texts]
         found: list[dict[int, dict]] = [{} for _ in docs]
+        at = None
         for doc, start, item, score in self.candidates(docs) if self.ids else ():
-            passage = shingles(docs[doc][max(0, start):start + 2 * self.stride])
+            if at != (at := (doc, start)):  # items of one passage follow each other
+                words = docs[doc][max(0, start):start + 2 * self.stride]
+                passage = shingles(words)
             question, answer = (len(part & passage) / len(part) if len(next(iter(part))) == SHINGLE
-                                else float(self.holds(docs[doc][max(0, start):start + 2 * self.stride], part))
-                                for part in self.parts[item])
+                                else float(self.holds(words, part)) for part in self.parts[item])
             if min(question, answer) >= MIN_OVERLAP and score > found[doc].get(item, {"score": 0})["score"]:
                 found[doc][item] = {"item_id": self.ids[item], "score": score, "question": question, "answer": answer}
         return [list(items.values()) for items in found]

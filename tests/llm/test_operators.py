@@ -75,7 +75,7 @@ def test_benchmark_items_are_found_whole(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
 
 
-@pytest.mark.parametrize("end", ["\n---", " ?", "\n***\n!"])
+@pytest.mark.parametrize("end", ["\n---", ". ?", "\n***\n!"])
 def test_benchmark_items_may_end_without_words(end):
     item = "which of these rivers is the longest one. the second of them" + end
     index = decontamination.Index([(1, item), (2, "one two three four five six" + end)])
@@ -83,6 +83,15 @@ def test_benchmark_items_may_end_without_words(end):
     assert [[hit["item_id"] for hit in hits] for hits in found] == [[1], [2], []]
 
 
+def test_short_and_unspaced_benchmark_items_are_found():
+    items = ["Who wrote it? Ada", "seven", "長い川はどれですか。二番目の川です。", "แม่น้ำสายใดยาวที่สุด", "?!", "水"]
+    texts = [f"so: {item}, then more" for item in items[:4]] + ["who, as Ada says, wrote it", "一番目の川は長いです。", "seventy", "?!"]
+    found = decontamination.Index(list(enumerate(items))).search(texts)
+    assert [[hit["item_id"] for hit in hits] for hits in found] == [[0], [1], [2], [3], [], [], [], []]
+    # the same clause inside longer ones
+    assert decontamination.Index([(0, items[2])]).search([f"昔々{items[2][:-1]}と言った"])[0]
+
+
 def test_language_and_toxicity_learn_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "opqrstuv"}
