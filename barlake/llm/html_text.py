@@ -7,14 +7,15 @@ its pages, so a page with little text or much clutter is read like its siblings.
 Pages without an element at that path use their own best container.
 
 Left out are scripts, styles and forms, navigation, headers, footers and sidebars, and
-elements whose class or id names adverts, notices or reader comments. Null and empty
-pages have an empty text.
+elements whose class or id names adverts, notices or reader comments. A name alone does
+not drop what holds the article: ``has-sidebar`` may stand on the element around it. Null
+and empty pages have an empty text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -58,6 +59,9 @@ CLUTTER = {
     "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "replies", "respond",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
+#: Clutter that can be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
+
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -69,10 +73,17 @@ class Page:
         self.paths: list[str] = []
         #: (containers around it, outermost first; text; characters of it inside links)
         self.blocks: list[tuple[tuple[int, ...], str, int]] = []
-        self.stack: list[tuple[str, int | None, bool]] = []
-        self.text: list[str] = []
-        self.linked = 0
+        #: (tag, container, whether its text is left out, elements named like clutter around it and itself)
+        self.stack: list[tuple[str, int | None, bool, tuple[int, ...]]] = []
+        #: For each element named like clutter, whether it takes a main heading to show that it holds the article.
+        self.doubtful: list[bool] = []
+        #: Tags that show where the article is, counted in each of these elements.
+        self.signs: list[Counter[str]] = []
+        #: (text, whether it is linked, elements named like clutter around it)
+        self.text: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.unsifted: list[tuple[tuple[int, ...], list[tuple[str, bool, tuple[int, ...]]]]] = []
         self.read(html or "")
+        self.sift()
 
     def read(self, html: str) -> None:
         at = 0
@@ -102,16 +113,24 @@ class Page:
         if tag in CLOSED_BY and self.stack and self.stack[-1][0] in CLOSED_BY[tag]:
             self.stack.pop()
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
+        dropped, named = self.stack[-1][2:] if self.stack else (False, ())
+        words = {word.lower() for value in names.values() for word in WORD.findall(value)}
+        clutter = not words.isdisjoint(CLUTTER)
+        if named and (tag in ("main", "h1") or tag == "article" and not clutter and all(t != "article" for t, *_ in self.stack)):
+            for element in named:
+                self.signs[element][tag] += 1
         # the page itself may be classed by what it has, such as a sidebar
-        clutter = tag not in ("html", "body", "main", "article") and any(
-            word.lower() in CLUTTER for value in names.values() for word in WORD.findall(value))
+        if clutter and tag not in ("html", "body", "main", "article"):
+            named += (len(self.signs),)
+            self.signs.append(Counter())
+            self.doubtful.append(words <= CLUTTER or not words.isdisjoint(REPLIES))
         container = None
         if tag not in INLINE and tag not in LEAVES:
-            first = re.sub(r"\d+", "", (names.get("class", "").split() or [""])[0])
-            above = next((self.paths[c] for _, c, _ in reversed(self.stack) if c is not None), "")
+            first = re.sub(r"[\d/]+", "", (names.get("class", "").split() or [""])[0])
+            above = next((self.paths[c] for _, c, *_ in reversed(self.stack) if c is not None), "")
             self.paths.append(f"{above}/{tag}.{first}" if first else f"{above}/{tag}")
             container = len(self.paths) - 1
-        self.stack.append((tag, container, clutter or tag in DROPPED or bool(self.stack) and self.stack[-1][2]))
+        self.stack.append((tag, container, dropped or tag in DROPPED, named))
 
     def close(self, tags: set[str]) -> None:
         """Close the innermost such element and all inside it; a stray end tag closes nothing."""
@@ -122,23 +141,42 @@ class Page:
 
     def add(self, text: str) -> None:
         if text and not (self.stack and self.stack[-1][2]):
-            self.text.append(text)
-            if any(tag == "a" for tag, _, _ in self.stack):
-                self.linked += len(text)
+            self.text.append((text, any(tag == "a" for tag, *_ in self.stack), self.stack[-1][3] if self.stack else ()))
 
     def end_block(self) -> None:
         if self.text:
-            if block := " ".join(unescape("".join(self.text)).split()):
-                around = tuple(c for _, c, _ in self.stack if c is not None)
-                self.blocks.append((around, block, min(self.linked, len(block))))
-            self.text, self.linked = [], 0
+            self.unsifted.append((tuple(c for _, c, *_ in self.stack if c is not None), self.text))
+            self.text = []
+
+    def sift(self) -> None:
+        """Make blocks of the text, without that of clutter.
+
+        An element named like clutter is none if it holds a ``main`` element, a single
+        ``article``, or most of the page's text outside links and sure clutter.
+        """
+        unclear = {e for e, signs in enumerate(self.signs) if not (signs["main"] or signs["article"] == 1)}
+        clutter = {e for e in unclear if self.doubtful[e] and not self.signs[e]["h1"]}
+        if unclear != clutter:
+            held: Counter[int] = Counter()
+            total = 0
+            for _, pieces in self.unsifted:
+                for text, linked, named in pieces:
+                    if not linked and clutter.isdisjoint(named):
+                        total += (size := len(text.strip()))
+                        for element in named:
+                            held[element] += size
+            clutter |= {e for e in unclear if 2 * held[e] <= total}
+        for around, pieces in self.unsifted:
+            left = [(text, linked) for text, linked, named in pieces if clutter.isdisjoint(named)]
+            if block := " ".join(unescape("".join(text for text, _ in left)).split()):
+                self.blocks.append((around, block, min(sum(len(text) for text, linked in left if linked), len(block))))
+        self.unsifted = []
 
     def best(self) -> str | None:
         """Path of the container that scores highest.
 
         A block counts in full for the container that holds it, by half for the next
-        one out, and so on, so an article wins over the page around it and over each
-        of its own sections.
+        one out, and so on, so an article wins over the page around it.
         """
         scores: dict[str, float] = defaultdict(float)
         for around, block, linked in self.blocks:

@@ -138,6 +138,19 @@ def test_page_text_leaves_out_clutter():
     assert html_text.Page(None).inside(None) == html_text.Page("<div").inside(None) == ""
 
 
+@pytest.mark.parametrize("article", [
+    "<div class='content has-sidebar'><h1>Title</h1><p>{0}<p>{0}</div>",
+    "<div id=job-search-guide><h1>Title</h1><p>{0}<p>{0}</div>",
+    "<div class=with-header><article><h1>Title</h1><p>{0}<p>{0}</article></div>",
+    "<div id=search><main><h1>Title</h1><p>{0}<p>{0}</main></div>"])
+def test_page_text_is_the_whole_article(article):
+    body = "some words of the body, " * 9
+    links = "<div class=more><a href=/1>another page</a> <a href=/2>one more page</a></div>"
+    comments = f"<div id=comments><article class=comment><p>{'a reply ' * 99}</article></div>"
+    page = html_text.Page(f"<html><body><div class=ad>buy</div>{article.format(body)}{links}{comments}<div class=end>Imprint</div></body></html>")
+    assert page.inside(page.best()) == " ".join(f"Title {body} {body}".split())
+
+
 def test_ngrams_stay_inside_words():
     both = set(ngrams.ngram_ids("Ab, cd!", (3,)).tolist())
     assert both == set(ngrams.ngram_ids("ab", (3,)).tolist()) | set(ngrams.ngram_ids("CD", (3,)).tolist())
