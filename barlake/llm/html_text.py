@@ -1,8 +1,9 @@
 """Main text of web pages, by a vote on where the pages of a host keep it.
 
 On each page every container (an element that holds blocks of text) is scored by the text that it holds, links
-counting against it. The best container's path, made of tags and first classes without
-digits, is that page's vote. The path with the most votes of a host is used for all of
+counting against it. If the containers around the best one add little but text, such as a title
+above a wrapped body, the outermost of them takes its place. Its path, made of tags and
+first classes without digits, is that page's vote. The path with the most votes of a host is used for all of
 its pages, so a page with little text or much clutter is read like its siblings.
 Pages without an element at that path use their own best container.
 
@@ -173,7 +174,7 @@ class Page:
         self.unsifted = []
 
     def best(self) -> str | None:
-        """Path of the container that scores highest.
+        """Path of the container that scores highest, widened to the whole article.
 
         A block counts in full for the container that holds it, by half for the next
         one out, and so on, so an article wins over the page around it.
@@ -182,7 +183,29 @@ class Page:
         for around, block, linked in self.blocks:
             for step, container in enumerate(reversed(around)):
                 scores[self.paths[container]] += (len(block) - 2 * linked) / 2 ** step
-        return max(scores, key=lambda p: (scores[p], p), default=None)
+        return self.widen(max(scores, key=lambda p: (scores[p], p))) if scores else None
+
+    def widen(self, path: str) -> str:
+        """Path of the outermost container that adds text, and not mostly links, to that at a path.
+
+        The page as a whole also holds what is not the article, so it counts only if all
+        that it adds stands directly in it.
+        """
+        blocks, direct, worth = Counter(), Counter(), Counter()
+        for around, block, linked in self.blocks:
+            direct.update(self.paths[c] for c in around[-1:])
+            for container in around:
+                blocks[self.paths[container]] += 1
+                worth[self.paths[container]] += len(block) - 2 * linked
+        widest = path
+        while above := path.rpartition("/")[0]:
+            if added := blocks[above] - blocks[path]:
+                whole_page = above.rpartition("/")[2].partition(".")[0] in ("html", "body")
+                if worth[above] <= worth[path] or whole_page and added > direct[above]:
+                    break
+                widest = above
+            path = above
+        return widest
 
     def inside(self, path: str | None) -> str:
         """Text of all containers at a path, or of the best one if there is none."""

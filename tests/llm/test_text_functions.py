@@ -139,8 +139,11 @@ def test_page_text_leaves_out_clutter():
 
 
 @pytest.mark.parametrize("article", [
+    "<article><h1>Title</h1><div class=text><p>{0}<p>{0}</div></article>",
+    "<article><h1>Title</h1><section><p>{0}</section><section><p>{0}</section></article>",
+    "<div class=post><div class=top><h1>Title</h1></div><div class=text><p>{0}<p>{0}</div></div>",
     "<div class='content has-sidebar'><h1>Title</h1><p>{0}<p>{0}</div>",
-    "<div id=job-search-guide><h1>Title</h1><p>{0}<p>{0}</div>",
+    "<div id=job-search-guide><h1>Title</h1><div class=text><p>{0}<p>{0}</div></div>",
     "<div class=with-header><article><h1>Title</h1><p>{0}<p>{0}</article></div>",
     "<div id=search><main><h1>Title</h1><p>{0}<p>{0}</main></div>"])
 def test_page_text_is_the_whole_article(article):
