@@ -24,11 +24,14 @@ from barlake.session import materialize
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Measures with an adaptive upper limit, and the least limit of each: below it a
-#: document is never rejected, however uniform its group is.
-CEILINGS = {"symbols_per_word": 0.1, "capitals_per_char": 0.2, "dup_lines_per_line": 0.5, "chars_per_word": 7.0}
+#: Measures with an upper limit, and how far it lies above the group's high quantile at
+#: least. Many groups are so uniform that their spread alone would reject good documents.
+MARGINS = {"symbols_per_word": 0.05, "capitals_per_char": 0.08, "dup_lines_per_line": 0.35, "chars_per_word": 1.25}
 
-#: The limit is the upper quartile plus this many times the distance from the median.
+#: The high quantile; up to a fifth of a group can be junk without raising its limits to that of junk.
+HIGH = 0.8
+
+#: The limit lies at least this many times the distance from the median above the high quantile.
 REACH = 4.0
 
 #: Groups with fewer documents use the limits of all documents of their language.
@@ -83,26 +86,26 @@ def limits(measured: DataFrame) -> DataFrame:
     into that of the language, which serves its small groups.
     """
     def sketched(by: list[str], build) -> DataFrame:
-        return measured.groupBy(*by).agg(F.count("*").alias("n"), *[build(m).alias(m) for m in CEILINGS])
+        return measured.groupBy(*by).agg(F.count("*").alias("n"), *[build(m).alias(m) for m in MARGINS])
 
     groups = sketched(["lang", "source"], F.kll_sketch_agg_double)
     langs = groups.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in CEILINGS])
+        *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MARGINS])
 
     def limit(m: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"lang_{m}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(CEILINGS[m]), upper + REACH * (upper - middle)).alias(f"max_{m}")
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, HIGH))
+        return (high + F.greatest(F.lit(MARGINS[m]), REACH * (high - middle))).alias(f"max_{m}")
 
     return (groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
-            .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, CEILINGS)))
+            .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, MARGINS)))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measures and verdict of each document (columns ``doc_id, text, lang, source``).
 
     ``base_failed`` marks documents that break a fixed rule, ``kept`` those that pass
-    the fixed rules and the limits of their group. The measures are written once to
+    the fixed rules and the limits of their group; a single repeated line is within any limit. The measures are written once to
     the shared work folder; sketches and verdicts both read them, and texts never shuffle.
     """
     counted = docs.select("doc_id", "lang", "source", per_text("text", measures, COUNTS).alias("m")).select("doc_id", "lang", "source", "m.*")
@@ -115,11 +118,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     usual = limits(measured.where(~failed))
     within = F.lit(True)
-    for m in CEILINGS:
-        within &= F.coalesce(F.col(m) <= F.col(f"max_{m}"), F.lit(True))
+    for m in MARGINS:
+        within &= F.coalesce(F.col(m) <= F.col(f"max_{m}"), F.lit(True)) | (F.lit(m == "dup_lines_per_line") & (F.col("n_dup_lines") <= 1))
     return (measured.join(usual, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & within).alias("kept"), "lang", "source", *CEILINGS))
+                    failed.alias("base_failed"), (~failed & within).alias("kept"), "lang", "source", *MARGINS))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,18 @@ def test_quality_limits_follow_the_group(spark):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_depends_on_what_is_usual_in_the_group(spark):
+    rng = random.Random(3)
+
+    def text(*sizes):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.choice(sizes))) for _ in range(80))
+
+    texts = [text(4, 5) for _ in range(60)] + [text(7, 8) for _ in range(60)]
+    sample = text(6, 7)
+    got = {r.doc_id: r.kept for r in quality.judge_quality(table(spark, [*texts, sample, sample], ["aa"] * 60 + ["bb"] * 60 + ["aa", "bb"])).collect()}
+    assert got == dict.fromkeys(range(120), True) | {120: False, 121: True}
+
+
 def test_listed_hosts_are_exact(spark):
     hosts = [f"h{i}.example.com" for i in range(3000)]
     pages = spark.createDataFrame([(i, f"https://{h.upper()}/x?y") for i, h in enumerate(hosts)] + [(-1, None), (-2, "no url")],
