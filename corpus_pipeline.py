@@ -2,12 +2,13 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go on, with
 the columns of the table ``documents``; the last returns token ids. Stages are written
-as Parquet and read again, so a lost executor repeats one stage at most. Rows that
-share an id stay or go together.
+as Parquet and read again, so a lost executor repeats one stage at most. Every row is
+judged on its own, also if it shares its id with others or has none.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +20,51 @@ from barlake.llm.simhash import near_duplicates
 from barlake.session import materialize
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a column ``row`` that is unique: the number of the row's file and its place there.
+
+    Both are the same whenever the files are read. Documents from elsewhere are written first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = materialize(docs)
+    files = sorted(r.file for r in docs.select(F.col("_metadata.file_path").alias("file")).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return (placed.join(F.broadcast(numbers), "file")
+            .select(*docs.columns, (F.shiftleft("number", 40) + F.col("place")).alias("row")))
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Keyed documents whose id is their key, so that operators tell apart rows that share an id or have none."""
+    return docs.withColumn("doc_id", F.col("row")).drop("row")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keyed documents whose key is not among the ids of the dropped ones."""
+    return docs.join(dropped.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").drop("row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, judge_quality(docs).where("not kept"))
+    docs = keyed(docs)
+    return without(docs, judge_quality(by_row(docs)).where("not kept"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    docs = keyed(docs)
+    groups = near_duplicates(by_row(docs)).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select("first.row"), "row", "left_semi").drop("row")
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    docs = keyed(docs)
+    return without(docs, find_benchmark_items(by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from barlake.llm import decontamination, language, quality, simhash, toxicity, url_filter
 from barlake.llm.components import components
 from barlake.llm.html_text import extract_text
@@ -104,6 +105,18 @@ def test_short_and_unspaced_benchmark_items_are_found():
     assert decontamination.Index([(0, items[2])]).search([f"昔々{items[2][:-1]}と言った"])[0]
 
 
+def test_pipeline_filters_rows_not_ids(spark, tmp_path):
+    rng = random.Random(6)
+    item, good, other = (words(rng, "abcdefgh", 90) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, "junk"), (None, good), (3, good), (3, good), (5, other), (5, "junk"), (None, f"x {item}"), (7, f"y {item}")]
+    docs = spark.createDataFrame([(i, t, "aa", None) for i, t in rows], "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.good_quality, corpus_pipeline.distinct_texts, corpus_pipeline.unseen_benchmarks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == ["doc_id", "text", "lang", "source"]
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(3, good), (5, other)]
+
+
 def test_language_and_toxicity_learn_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "opqrstuv"}
