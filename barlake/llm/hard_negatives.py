@@ -41,6 +41,9 @@ SCALE = 256
 SHARD = 4096
 BLOCK = 256
 
+#: Smaller groups of rows are not worth a node: their scores are worked out at once.
+LEAF = 64
+
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
 
 
@@ -61,10 +64,12 @@ class Tree(NamedTuple):
 def plant(ids: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> Tree:
     """The cover tree of rows of whole numbers."""
     squares = (rows ** 2).sum(1)
-    points = np.column_stack([rows, np.sqrt(squares.max() - squares)])
+    norm = squares.max()
+    points = np.column_stack([rows, np.sqrt(norm - squares)])
 
     def away(members: np.ndarray) -> np.ndarray:
-        return np.sqrt(((points[members] - points[members[0]]) ** 2).sum(1))
+        square = 2 * (norm - points[members] @ points[members[0]])
+        return np.sqrt(np.where(square > max(0.5, 1e-9 * norm), square, 0))  # what is left of equal rows is rounding
 
     everything = np.arange(len(ids))
     nodes, order, leaves, children = [(everything, away(everything))], [], [], []
@@ -74,7 +79,7 @@ def plant(ids: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> Tree:
         while len(members):
             far = away(members)
             near, of = members[far <= radius], far[far <= radius]
-            if of.max():
+            if len(near) > LEAF and of.max():
                 nodes.append((near, of))
             else:
                 order.extend(near)
@@ -83,7 +88,7 @@ def plant(ids: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> Tree:
         children.append((first, len(nodes)))
     centres = points[[members[0] for members, _ in nodes], :-1]
     reach = np.array([far.max() for _, far in nodes])
-    return Tree(ids[order], labels[order], rows[order], np.abs(rows).max(), squares.max(), centres, reach, np.array(leaves), np.array(children))
+    return Tree(ids[order], labels[order], rows[order], np.abs(rows).max(), norm, centres, reach, np.array(leaves), np.array(children))
 
 
 def products(rows: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
@@ -95,10 +100,12 @@ def products(rows: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
     return np.array([min(max(score, LEAST), MOST) for score in exact], np.int64)
 
 
-def best(tree: Tree, anchor: int, label: int, query: np.ndarray, same: bool, low: int, high: int, count: int) -> list[tuple[int, int]]:
+def best(tree: Tree, anchor: int, label: int, query: np.ndarray, same: bool, low: int, high: int, count: int,
+         known: dict[int, np.ndarray]) -> list[tuple[int, int]]:
     """The ``count`` highest scores from ``low`` to ``high``, as ``(score, id)``; ties go to the smaller id.
 
     Only rows with the anchor's label take part, or only others, and never the anchor.
+    ``known`` keeps the scores below each node for the anchor's next search.
     """
     found, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
     square = (query ** 2).sum() + tree.norm
@@ -110,10 +117,15 @@ def best(tree: Tree, anchor: int, label: int, query: np.ndarray, same: bool, low
         if -bound < least:
             break
         rows = slice(*tree.leaves[node])
-        scores = products(tree.rows[rows], query, tree.largest)
+        if node not in known:
+            known[node] = products(tree.rows[rows], query, tree.largest)
+        scores = known[node]
         fit = ((tree.labels[rows] == label) == same) & (tree.ids[rows] != anchor) & (scores >= least) & (scores <= high)
         if fit.any():
             found, ids = np.append(found, scores[fit]), np.append(ids, tree.ids[rows][fit])
+            if len(found) > count:
+                enough = found >= np.partition(found, -count)[-count]
+                found, ids = found[enough], ids[enough]
             first = np.lexsort((ids, ~found))[:count]
             found, ids = found[first], ids[first]
         below = slice(*tree.children[node])
@@ -144,7 +156,7 @@ def planted(shard: Column) -> Column:
 
 
 def searched(tree: Column, block: Column, count: int, low: int, high: int) -> Column:
-    """For each anchor of a block the best rows of a tree: rows of its label, or those beside a positive, if it names one."""
+    """For each anchor of a block the best rows of a tree: those of its label, or the negatives of each of its positives."""
     kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")]))
 
     def search(trees: pa.Array, blocks: pa.Array) -> pa.Array:
@@ -152,10 +164,12 @@ def searched(tree: Column, block: Column, count: int, low: int, high: int) -> Co
         for shard, anchors in zip(trees, blocks):
             shard, hits = pickle.loads(shard.as_py()), []
             for a in anchors.as_py():
-                query, goal = aligned([a["vector"]], shard.rows.shape[1])[0], a["positive_score"]
-                span = (LEAST, MOST) if goal is None else (-(-low * goal // 100), high * goal // 100)
-                hits += [{"anchor_id": a["vec_id"], "positive_id": a["positive_id"], "positive_score": goal, "vec_id": i, "score": s}
-                         for s, i in best(shard, a["vec_id"], a["label"], query, goal is None, *span, count)]
+                query, known = aligned([a["vector"]], shard.rows.shape[1])[0], {}
+                for positive in a["positives"] or [{"positive_id": None, "positive_score": None}]:
+                    goal = positive["positive_score"]
+                    span = (LEAST, MOST) if goal is None else (-(-low * goal // 100), high * goal // 100)
+                    hits += [{"anchor_id": a["vec_id"], **positive, "vec_id": i, "score": score}
+                             for score, i in best(shard, a["vec_id"], a["label"], query, goal is None, *span, count, known)]
             results.append(hits)
         return pa.array(results, kind)
 
@@ -165,7 +179,7 @@ def searched(tree: Column, block: Column, count: int, low: int, high: int) -> Co
 def top(trees: DataFrame, anchors: DataFrame, count: int, low: int, high: int) -> DataFrame:
     """The best rows of all trees ``(part, tree)`` for each anchor and positive, with their ``rank``."""
     parts = F.sequence(F.lit(0), F.lit(int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1))
-    block = F.pmod(F.xxhash64("vec_id", "positive_id"), F.lit(max(1, anchors.count() // BLOCK)))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, anchors.count() // BLOCK)))
     blocks = (anchors.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
               .select("anchors", F.explode(parts).alias("part")))
     hits = trees.join(blocks, "part").select(F.explode(searched(F.col("tree"), F.col("anchors"), count, low, high)).alias("hit"))
@@ -197,10 +211,11 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     part = F.pmod("shard", F.lit(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))).cast("int")
     trees = materialize(rows.groupBy(shard.alias("shard")).agg(F.collect_list(F.struct("vec_id", "label", "vector")).alias("rows"))
                         .select(part.alias("part"), planted(F.col("rows")).alias("tree")))
-    none = F.lit(None).cast("long")
-    anchors = rows.where("anchor").select("vec_id", "label", "vector", none.alias("positive_id"), none.alias("positive_score"))
-    matches = top(trees, anchors, positives, low, high).select(
-        F.col("anchor_id").alias("vec_id"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
-    goals = materialize(anchors.drop("positive_id", "positive_score").join(matches, "vec_id"))
+    anchors = rows.where("anchor").select("vec_id", "label", "vector")
+    positive = F.struct(F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
+    none = F.lit(None).cast("array<struct<positive_id:long,positive_score:long>>")
+    matches = (top(trees, anchors.withColumn("positives", none), positives, low, high)
+               .groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(positive).alias("positives")))
+    goals = materialize(anchors.join(matches, "vec_id"))
     return top(trees, goals, negatives, low, high).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

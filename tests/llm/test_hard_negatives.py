@@ -40,6 +40,7 @@ def vectors(clustered, n=700, width=6):
 def test_negatives_equal_a_sort_of_all_rows(spark, monkeypatch, clustered):
     monkeypatch.setattr(hn, "SHARD", 200)
     monkeypatch.setattr(hn, "BLOCK", 30)
+    monkeypatch.setattr(hn, "LEAF", 5)
     rows = [(i, v, i % 4, "x", "y", "z") for i, v in enumerate(vectors(clustered))]
     nan, inf = float("nan"), float("inf")
     rows += [(1000 + 10 * i, v, label, "x", "y", "z") for i, (v, label) in enumerate(
@@ -55,7 +56,7 @@ def test_search_skips_nodes(monkeypatch):
     tree = hn.plant(np.arange(4000), np.arange(4000) % 4, rows)
     seen, products = [], hn.products
     monkeypatch.setattr(hn, "products", lambda rows, *rest: seen.append(len(rows)) or products(rows, *rest))
-    got = hn.best(tree, 1, 1, rows[1], True, hn.LEAST, hn.MOST, 5)
+    got = hn.best(tree, 1, 1, rows[1], True, hn.LEAST, hn.MOST, 5, {})
     assert sum(seen) < 2000
     scores = rows @ rows[1]
     assert got == sorted(((int(scores[i]), i) for i in range(4000) if i % 4 == 1 and i != 1), key=lambda x: (-x[0], x[1]))[:5]
