@@ -162,7 +162,7 @@ REGISTERED_PATTERNS = [
     ("EveningDojiStar", "evening_doji_star", "bearish"),
     ("EveningStar", "evening_star", "bearish"),
     ("GravestoneDoji", "gravestone_doji", "bearish"),
-    ("ThreeLineStrike", "three_line_strike", "bullish"),
+    ("ThreeLineStrike", "three_line_strike", "both"),
 ]
 
 # Patterns whose signal needs exactly +-100 (the rest only need the sign).

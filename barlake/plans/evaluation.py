@@ -89,7 +89,7 @@ def combo_accuracy_relaxed(spark, data_dir: str) -> DataFrame:
 
 
 def pattern_rules() -> list[Rule]:
-    """Every registered candle pattern as a rule on its own signal side."""
+    """Every candle pattern that stands for one side as a rule on that side."""
     c = F.col
     return [
         Rule("Hammer", "bullish", c("hammer") > 0),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from barlake.session import run_folder
 from barlake.sources import klines as kl
 
-_NUMERIC = " AND ".join([f"TRY_CAST(k[{j}] AS DOUBLE) IS NOT NULL" for j in range(1, 12)]
+_NUMERIC = " AND ".join([f"coalesce(isfinite(TRY_CAST(k[{j}] AS DOUBLE)), false)" for j in range(1, 12)]
                         + [f"TRY_CAST(k[{j}] AS BIGINT) IS NOT NULL" for j in (1, 7, 9)])
 
 # Decoded klines of good responses, in SQL (epoch milliseconds added to the epoch

@@ -97,16 +97,6 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
-# OHLCV bars as plain CSV files with a header (the format of exported history)
-OHLCV_CSV = T.StructType([
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.DoubleType()),
-])
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a landed table inside a data folder."""

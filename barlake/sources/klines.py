@@ -3,7 +3,7 @@
 A successful response is a JSON array of 12-element klines: open time (epoch
 ms), open, high, low, close, volume, close time (epoch ms), quote volume,
 trades, taker-buy base and quote volume, and an ignored field. Responses that
-do not parse, or hold a kline with a missing or non-numeric field, are
+do not parse, or hold a kline with a missing or non-numeric (``NaN``, infinite) field, are
 quarantined whole. Consecutive polls overlap almost entirely; the polled bar
 table keeps, per bar, the version from the latest fetch, which is an
 associative and commutative choice, so payloads can be merged in any order,
@@ -35,7 +35,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
     def good_kline(k):
         checks = F.size(k) == 12
         for idx in numeric:
-            checks = checks & k[idx].try_cast("double").isNotNull()
+            checks = checks & (F.abs(k[idx].try_cast("double")) < float("inf"))
         for idx in (0, 6, 8):
             checks = checks & k[idx].try_cast("long").isNotNull()
         return checks

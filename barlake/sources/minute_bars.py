@@ -12,29 +12,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from barlake.schemas import MINUTE_BARS, OHLCV_CSV, read_table
+from barlake.schemas import MINUTE_BARS, read_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 RAW_COLUMNS = [f.name for f in MINUTE_BARS.fields]
 
+#: Most files that a write adds to a day of the curated table.
+DAY_FILES = 8
+
+#: All characters that count as white space, line ends and no-break spaces included.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def read_minute_bars(spark, data_dir: str) -> DataFrame:
     """Landed minute bars, read with the declared schema."""
     return read_table(spark, data_dir, "minute_bars", MINUTE_BARS)
 
 
-def read_csv_history(spark, path: str, venue: str, symbol: str) -> DataFrame:
-    """Exported bars of one series: CSV with a header and ``timestamp, open, high, low, close, volume``."""
-    history = spark.read.schema(OHLCV_CSV).option("header", True).csv(path)
-    return history.select(F.lit(venue).alias("venue"), F.lit(symbol).alias("symbol"),
-                          F.col("timestamp").alias("ts"), *VALUE_COLUMNS)
-
-
 def normalize_symbol(df: DataFrame) -> DataFrame:
     """Symbols are upper-cased and stripped of surrounding white space."""
-    return df.withColumn("symbol", F.upper(F.trim(F.col("symbol"))))
+    return df.withColumn("symbol", F.upper(F.trim(F.col("symbol"), F.lit(WHITE_SPACE))))
 
 
 def _missing(name: str) -> Column:
@@ -97,11 +97,11 @@ def write_curated(clean: DataFrame, path: str) -> str:
     """Write the curated table partitioned by day of ``ts``.
 
     The content depends only on the input rows, so a rerun over the same input
-    writes the same table. Rows are clustered by day before the write so each
-    task writes few files per day.
+    writes the same table. Rows are clustered by day and share of the series before
+    the write, so each day has few files and no task writes a whole day.
     """
     (clean.withColumn("day", F.to_date(F.col("ts")))
-     .repartition("day")
+     .repartition("day", F.pmod(F.xxhash64("venue", "symbol"), F.lit(DAY_FILES)))
      .sortWithinPartitions("venue", "symbol", "ts")
      .write.mode("errorifexists").partitionBy("day").parquet(path))
     return path
@@ -114,5 +114,5 @@ def write_quarantine(bad: DataFrame, path: str) -> str:
 
 def read_curated(spark, path: str) -> DataFrame:
     """Read the curated table back; partition pruning applies to ``day``."""
-    schema = MINUTE_BARS.add("day", "date")
+    schema = StructType([*MINUTE_BARS.fields, StructField("day", DateType())])
     return spark.read.schema(schema).parquet(path).select(*RAW_COLUMNS)

@@ -2,12 +2,16 @@
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import indicator_table
 from barlake.operators.resample import resample
 from barlake.plans import bars
+from barlake.schemas import KLINE_PAYLOADS
+from barlake.sources import klines
 from barlake.sources import minute_bars as mb
+from barlake.sources.csv_history import read_csv_history
 
 
 def duck(data_dir, sql):
@@ -82,7 +86,21 @@ def test_csv_history_feeds_indicators_and_own_patterns(spark, tmp_path):
     # made-up history of three bars
     (tmp_path / "history.csv").write_text("timestamp,open,high,low,close,volume\n2024-05-01 00:00:00,1,3,1,2,5\n"
                                           "2024-05-01 00:01:00,2,4,2,3,6\n2024-05-01 00:02:00,3,3,1,1,7\n")
-    bars = mb.read_csv_history(spark, str(tmp_path / "history.csv"), "x", "AB")
+    bars = read_csv_history(spark, str(tmp_path / "history.csv"), "x", "AB")
     falls = {"falling": F.when(F.col("close") < F.col("close_1"), 100).otherwise(0)}
     rows = indicator_table(bars, keep=["obv"], patterns=falls).orderBy("ts").collect()
     assert [(r.obv, r.falling) for r in rows] == [(5.0, 0), (11.0, 0), (4.0, 100)]
+
+
+def test_symbols_lose_all_surrounding_white_space(spark):
+    # made-up symbols
+    got = mb.normalize_symbol(spark.createDataFrame([("\tab\n",), ("\u00a0a b\r\n ",), (" ",), (None,)], "symbol string"))
+    assert [r.symbol for r in got.collect()] == ["AB", "A B", "", None]
+
+
+@pytest.mark.parametrize("price, good", [("1.5", True), ("NaN", False), ("Infinity", False), ("", False), ("x", False)])
+def test_responses_need_finite_numbers(spark, price, good):
+    # a made-up response of one bar
+    payload = f'[[0,"1","2","1","{price}","5",59999,"1",3,"1","1","0"]]'
+    landed = spark.createDataFrame([(1, "x", "A", "5m", 1, None, 200, payload)], KLINE_PAYLOADS)
+    assert (klines.decode(landed).count(), klines.quarantine(landed).count()) == (good, not good)
