@@ -4,17 +4,19 @@ Each is an exponential recurrence ``y_i = y_(i-1) + a * (x_i - y_(i-1))`` from a
 seed, which no window frame expresses. They run in one Arrow-batched pandas
 function per (series, block) group, a bounded loop per group over plain floats.
 
-A group that starts its series applies the exact seeds. In a group that starts
-later, RSI continues from the average gain and loss on the group's first bar, which
-the caller supplies: RSI is their ratio, so after a long run of equal closes moves of
-any age count. The other indicators apply the seeding rule to the first context rows;
-the context is long enough (``sequence.DEFAULT_BACK`` bars) that the start value's
-weight has decayed below 1e-19 before the first owned bar. Warm-up values are masked
+A group that starts its series applies the exact seeds. One that starts later continues
+from the averages on its first bar (``AVERAGES``), which the caller supplies. An average
+is linear in all that came before, so it is a sum in which each bar's weight shrinks by
+the same factor with every later bar; ``CARRIES`` has these weights. Averages of closes
+and of the A/D line are carried as their distance to the current value. That keeps their
+sign, however small they become in a long run of equal bars. Warm-up values are masked
 by the global position.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -32,9 +34,12 @@ MACD_FIRST = MACD_LINE_FIRST + MACD_SIGNAL - 1          # 33
 ADOSC_FIRST = ADOSC_SLOW - 1                            # 9
 MEAN_ATR_FIRST = ATR_FIRST + MEAN_ATR_PERIOD - 1        # 33
 
-AVERAGE_MOVES = ("avg_gain", "avg_loss")
 SCAN_OUTPUTS = ("rsi", "atr", "mean_atr", "macd", "macd_signal", "macd_hist", "adosc")
 
+#: What a series is continued from: mean gain, loss and true range; distances of the fast
+#: and slow averages to the close; MACD's signal; distances of the averages to the A/D line.
+AVERAGES = ("avg_gain", "avg_loss", "avg_range", "fast", "slow", "signal_average", "ad_fast", "ad_slow")
+
 
 def seeded_ema(x: np.ndarray, alpha: float | None, seed_at: int, seed: float,
                divisor: float | None = None) -> np.ndarray:
@@ -68,21 +73,6 @@ def seeded_ema(x: np.ndarray, alpha: float | None, seed_at: int, seed: float,
     return out
 
 
-def average_move(moves: np.ndarray, first: int, start: float) -> np.ndarray:
-    """Wilder's average of ``moves``, whose first value belongs to position ``first``.
-
-    ``start`` is the average there; NaN at the start of a series, where the mean of the
-    first 14 moves is the seed.
-    """
-    if np.isnan(start):
-        seed_at, seed = RSI_PERIOD, moves[1:RSI_PERIOD + 1].mean() if len(moves) > RSI_PERIOD else np.nan
-    else:
-        # before position 14 the average is still the sum of what came so far
-        seed_at = max(0, RSI_PERIOD - first)
-        seed = start + moves[1:seed_at + 1].sum() / RSI_PERIOD
-    return seeded_ema(moves, None, seed_at, seed, divisor=RSI_PERIOD)
-
-
 def wilder_rsi(gain: np.ndarray, loss: np.ndarray) -> np.ndarray:
     """RSI from the average gain and loss."""
     total = gain + loss
@@ -92,38 +82,86 @@ def wilder_rsi(gain: np.ndarray, loss: np.ndarray) -> np.ndarray:
     return rsi
 
 
-def wilder_atr(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarray:
-    n = len(close)
-    if n <= ATR_PERIOD:
-        return np.full(n, np.nan)
-    prev = np.concatenate([[np.nan], close[:-1]])
-    tr = np.maximum.reduce([high - low, np.abs(high - prev), np.abs(low - prev)])
-    return seeded_ema(tr, None, ATR_PERIOD, tr[1:ATR_PERIOD + 1].mean(), divisor=ATR_PERIOD)
-
-
-def macd_lines(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n = len(close)
-    nan = np.full(n, np.nan)
-    if n <= MACD_LINE_FIRST:
-        return nan, nan.copy()
-    s = MACD_LINE_FIRST
-    slow = seeded_ema(close, 2.0 / (MACD_SLOW + 1), s, close[0:s + 1].mean())
-    fast = seeded_ema(close, 2.0 / (MACD_FAST + 1), s,
-                      close[s - MACD_FAST + 1:s + 1].mean())
+def true_range(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarray:
+    before = np.concatenate([[np.nan], close[:-1]])
+    return np.maximum.reduce([high - low, np.abs(high - before), np.abs(low - before)])
+
+
+def wilder_average(x: np.ndarray, start: float) -> np.ndarray:
+    """Wilder's average; the first value of ``x`` has no part in it.
+
+    ``start`` is the average at the first bar; NaN at the start of a series, where the
+    mean of the first 14 values is the seed.
+    """
+    if not np.isnan(start):
+        return seeded_ema(x, None, 0, start, divisor=ATR_PERIOD)
+    return seeded_ema(x, None, ATR_PERIOD, x[1:ATR_PERIOD + 1].mean() if len(x) > ATR_PERIOD else np.nan, divisor=ATR_PERIOD)
+
+
+def macd_averages(close: np.ndarray, starts: tuple[float, float, float] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fast and slow average of the closes, and the signal average of their difference.
+
+    ``starts`` are their values at the first bar, if the series began before it.
+    """
+    at, fast_at, signal_at = (0, 0, 0) if starts else (MACD_LINE_FIRST, MACD_LINE_FIRST, MACD_FIRST)
+    if len(close) <= at:
+        return (np.full(len(close), np.nan),) * 3
+    fast, slow, signal = starts or (close[at - MACD_FAST + 1:at + 1].mean(), close[:at + 1].mean(), np.nan)
+    fast = seeded_ema(close, 2 / (MACD_FAST + 1), fast_at, fast)
+    slow = seeded_ema(close, 2 / (MACD_SLOW + 1), at, slow)
     line = fast - slow
-    if n <= MACD_FIRST:
-        return line, nan.copy()
-    signal = seeded_ema(line, 2.0 / (MACD_SIGNAL + 1), MACD_FIRST,
-                        line[s:MACD_FIRST + 1].mean())
-    return line, signal
+    if not starts and len(close) > signal_at:
+        signal = line[at:signal_at + 1].mean()
+    return fast, slow, seeded_ema(line, 2 / (MACD_SIGNAL + 1), signal_at, signal)
+
+
+class Carry(NamedTuple):
+    """An average as a sum over the bars so far.
+
+    At position ``len(seeds) - 1`` it is the sum of the terms up to there times ``seeds``.
+    With every later bar it shrinks to ``keep`` of itself and gains ``weight`` times the
+    bar's term.
+    """
+
+    term: str
+    seeds: tuple[float, ...]
+    weight: float
+    keep: float
+
+
+def _distance(term: str, period: int, first: int, last: int) -> Carry:
+    """An average's distance to its input, from the input's changes; it starts as the mean of positions first to last."""
+    keep = 1 - 2 / (period + 1)
+    return Carry(term, tuple(-max(0, i - first) / (last - first + 1) for i in range(last + 1)), -keep, keep)
+
+
+def _signal_carry() -> tuple[Carry, float, float]:
+    """The part of MACD's signal that shrinks at the signal's own pace.
+
+    The signal is this part minus a multiple of the fast distance plus one of the slow
+    distance; the multiples follow.
+    """
+    keep, fast, slow = (1 - 2 / (n + 1) for n in (MACD_SIGNAL, MACD_FAST, MACD_SLOW))
+    of_fast, of_slow = ((1 - keep) * k / (keep - k) for k in (fast, slow))
+    seeds = []
+    for i in range(MACD_FIRST + 1):
+        # what a change of one at position i leaves at the position of the first signal
+        averages = macd_averages(np.where(np.arange(MACD_FIRST + 1) >= i, 1.0, 0.0))
+        at_fast, at_slow, signal = (float(a[-1]) for a in averages)
+        seeds.append(signal + of_fast * (at_fast - 1) - of_slow * (at_slow - 1))
+    return Carry("change", tuple(seeds), -(of_fast - of_slow) * keep, keep), of_fast, of_slow
+
 
+_WILDER = ((0.0,) + (1 / ATR_PERIOD,) * ATR_PERIOD, 1 / ATR_PERIOD, 1 - 1 / ATR_PERIOD)
+_SIGNAL, OF_FAST, OF_SLOW = _signal_carry()
+CARRIES = dict(zip(AVERAGES, (
+    Carry("gain", *_WILDER), Carry("loss", *_WILDER), Carry("range", *_WILDER),
+    _distance("change", MACD_FAST, MACD_LINE_FIRST - MACD_FAST + 1, MACD_LINE_FIRST),
+    _distance("change", MACD_SLOW, 0, MACD_LINE_FIRST), _SIGNAL,
+    _distance("ad_term", ADOSC_FAST, 0, 0), _distance("ad_term", ADOSC_SLOW, 0, 0))))
 
-def chaikin_osc(ad: np.ndarray) -> np.ndarray:
-    if len(ad) == 0:
-        return np.array([], dtype="float64")
-    fast = seeded_ema(ad, 2.0 / (ADOSC_FAST + 1), 0, ad[0])
-    slow = seeded_ema(ad, 2.0 / (ADOSC_SLOW + 1), 0, ad[0])
-    return fast - slow
+#: From this position on, all averages exist.
+WARM_UP = MACD_FIRST
 
 
 def _mask(values: np.ndarray, pos: np.ndarray, first: int) -> np.ndarray:
@@ -135,37 +173,36 @@ def _mask(values: np.ndarray, pos: np.ndarray, first: int) -> np.ndarray:
 def scan_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     """Add the recursive indicators to one (series, block) group.
 
-    Needs columns ``i`` (global position), ``high``, ``low``, ``close``,
-    ``ad_term`` (the A/D multiplier times volume) and, on the first bar, ``gain_start``
-    and ``loss_start`` (the average moves there, null at the start of a series). Adds
-    ``AVERAGE_MOVES``, ``SCAN_OUTPUTS`` and the latter's values one and two bars earlier
-    (``*_lag1``, ``*_lag2``).
+    Needs columns ``i`` (global position), ``high``, ``low``, ``close``, ``ad_term`` (the
+    A/D multiplier times volume) and, on the first bar, ``start_*`` for each of
+    ``AVERAGES``: its value there, null at the start of a series. Adds ``AVERAGES``,
+    ``SCAN_OUTPUTS`` and the latter's values one and two bars earlier (``*_lag1``, ``*_lag2``).
     """
     pdf = pdf.sort_values("i", kind="stable").reset_index(drop=True)
     pos = pdf["i"].to_numpy()
-    high = pdf["high"].to_numpy(dtype="float64")
-    low = pdf["low"].to_numpy(dtype="float64")
-    close = pdf["close"].to_numpy(dtype="float64")
-    ad_local = np.cumsum(pdf["ad_term"].fillna(0.0).to_numpy(dtype="float64"))
+    high, low, close, ad_term = (pdf[c].to_numpy(dtype="float64") for c in ("high", "low", "close", "ad_term"))
+    start = {name: float(pdf[f"start_{name}"].iloc[0]) for name in AVERAGES}
+    continued = not np.isnan(start["fast"])
 
     move = np.diff(close, prepend=np.nan)
-    gain = average_move(np.where(move > 0, move, 0.0), pos[0], float(pdf["gain_start"].iloc[0]))
-    loss = average_move(np.where(move < 0, -move, 0.0), pos[0], float(pdf["loss_start"].iloc[0]))
-    pdf["avg_gain"], pdf["avg_loss"] = gain, loss
-    rsi = _mask(wilder_rsi(gain, loss), pos, RSI_FIRST)
-    atr = _mask(wilder_atr(high, low, close), pos, ATR_FIRST)
+    gain = wilder_average(np.where(move > 0, move, 0.0), start["avg_gain"])
+    loss = wilder_average(np.where(move < 0, -move, 0.0), start["avg_loss"])
+    atr = wilder_average(true_range(high, low, close), start["avg_range"])
+    level = close - close[0] if continued else close
+    fast, slow, signal = macd_averages(level, (start["fast"], start["slow"], start["signal_average"]) if continued else None)
+    ad = np.cumsum(np.where(np.isnan(ad_term), 0.0, ad_term))
+    if continued:
+        ad -= ad[0]
+    ad_fast, ad_slow = (seeded_ema(ad, 2 / (n + 1), 0, start[name] if continued else ad[0])
+                        for n, name in ((ADOSC_FAST, "ad_fast"), (ADOSC_SLOW, "ad_slow")))
+    averages = (gain, loss, atr, fast - level, slow - level, signal, ad_fast - ad, ad_slow - ad)
     mean_atr = pd.Series(atr).rolling(MEAN_ATR_PERIOD, min_periods=MEAN_ATR_PERIOD).mean().to_numpy()
-    mean_atr = _mask(mean_atr, pos, MEAN_ATR_FIRST)
-    line, signal = macd_lines(close)
-    macd = _mask(line, pos, MACD_FIRST)
-    macd_signal = _mask(signal, pos, MACD_FIRST)
-    adosc = _mask(chaikin_osc(ad_local), pos, ADOSC_FIRST)
-
-    values = {"rsi": rsi, "atr": atr, "mean_atr": mean_atr, "macd": macd,
-              "macd_signal": macd_signal, "macd_hist": macd - macd_signal, "adosc": adosc}
+    macd, macd_signal = _mask(fast - slow, pos, MACD_FIRST), _mask(signal, pos, MACD_FIRST)
+    values = {"rsi": _mask(wilder_rsi(gain, loss), pos, RSI_FIRST), "atr": _mask(atr, pos, ATR_FIRST),
+              "mean_atr": _mask(mean_atr, pos, MEAN_ATR_FIRST), "macd": macd, "macd_signal": macd_signal,
+              "macd_hist": macd - macd_signal, "adosc": _mask(ad_fast - ad_slow, pos, ADOSC_FIRST)}
+    added = dict(zip(AVERAGES, averages))
     for name, arr in values.items():
-        pdf[name] = arr
         series = pd.Series(arr)
-        pdf[f"{name}_lag1"] = series.shift(1).to_numpy()
-        pdf[f"{name}_lag2"] = series.shift(2).to_numpy()
-    return pdf
+        added |= {name: arr, f"{name}_lag1": series.shift(1).to_numpy(), f"{name}_lag2": series.shift(2).to_numpy()}
+    return pd.concat([pdf, pd.DataFrame(added)], axis=1)

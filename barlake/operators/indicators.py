@@ -9,8 +9,8 @@ Plan, for bars of any number of series:
 3. One window pass per group computes everything that is a finite window:
    lags, trailing means and deviations, money flow, candle shapes and their
    trailing averages, and the block-local parts of the running sums.
-4. OBV and A/D add the per-block prefix sums from a small block table; RSI
-   continues from the average moves in another.
+4. OBV and A/D add the per-block prefix sums from a small block table; the
+   recursive indicators continue from the averages in another.
 5. One ``applyInPandas`` pass per group (same partitioning, so no new shuffle)
    evaluates the recursive indicators (see ``functions.scan``).
 6. Owned rows leave; context copies are dropped.
@@ -34,7 +34,8 @@ from barlake.operators.sequence import (DEFAULT_BACK, DEFAULT_BLOCK_ROWS, DAY_SE
                                         series_running_sum, with_blocks)
 
 OHLCV = ["open", "high", "low", "close", "volume"]
-HELPER_COLUMNS = ["blk", "own", "blk_start", "gain_start", "loss_start"]
+STARTS = [f"start_{name}" for name in scan.AVERAGES]
+HELPER_COLUMNS = ["blk", "own", "blk_start", *STARTS]
 
 
 def _c(name):
@@ -136,6 +137,22 @@ def _third_pass(w: Window) -> dict:
     return out
 
 
+def _with_averages(g: DataFrame, numbered: DataFrame, block_rows: int, back: int, keys: Sequence[str]) -> DataFrame:
+    """Blocks with the averages on their first bar, unless their series starts there."""
+    before, zero = _c("previous_close"), F.lit(0.0)
+    change = F.coalesce(_c("close") - before, zero)
+    spread = F.greatest(_c("high") - _c("low"), F.abs(_c("high") - before), F.abs(_c("low") - before))
+    terms = {"change": change, "gain": F.greatest(change, zero), "loss": F.greatest(-change, zero),
+             "range": F.when(before.isNotNull(), spread).otherwise(zero), "ad_term": F.coalesce(shape_columns()["ad_term"], zero)}
+    # only the first bar of a continued series brings averages
+    given = {name: F.when(before.isNull(), _c(f"start_{name}")) for name in scan.AVERAGES}
+    given["signal_average"] += scan.OF_FAST * given["fast"] - scan.OF_SLOW * given["slow"]
+    carried = decayed_prefix(numbered, scan.CARRIES, terms, given, block_rows, back, scan.WARM_UP, keys)
+    carried = carried.withColumn("signal_average", _c("signal_average") - scan.OF_FAST * _c("fast") + scan.OF_SLOW * _c("slow"))
+    g = g.join(carried, [*keys, "blk"], "left")
+    return g.withColumns({f"start_{name}": F.coalesce(name, f"start_{name}") for name in scan.AVERAGES}).drop(*scan.AVERAGES)
+
+
 KERNEL_INPUTS = ("high", "low", "close", "ad_term")
 RUNNING_COLUMNS = ("obv", "ad", "obv_lag1", "obv_lag2", "ad_lag1", "ad_lag2")
 
@@ -156,18 +173,18 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     the caller's own candle patterns by name; they may read the bar's columns, those of
     the three bars before it (``close_1``) and the averages that ``candles`` uses.
 
-    Bars may continue a series: their columns ``first_i``, ``gain_start`` and
-    ``loss_start`` then hold the position and the average moves of the first bar given.
+    Bars may continue a series: their columns ``first_i`` and ``start_*`` then hold the
+    position of the first bar given and its averages (``scan.AVERAGES``).
     """
     keys = list(keys)
-    starts = [c for c in ("first_i", "gain_start", "loss_start") if c in bars.columns]
+    starts = [c for c in ("first_i", *STARTS) if c in bars.columns]
     base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV], *starts)
     numbered = number_bars(base, keys, span_seconds=span_seconds, previous=["close"], store=store)
     if starts:
         numbered = numbered.withColumns({c: F.col(c) + F.coalesce("first_i", F.lit(0)) for c in ("i", "n")})
     else:
-        numbered = numbered.withColumns({c: F.lit(None).cast("double") for c in ("gain_start", "loss_start")})
-    g = with_blocks(numbered.drop("previous_close", "first_i"), block_rows, back, 1, keys)
+        numbered = numbered.withColumns({c: F.lit(None).cast("double") for c in STARTS})
+    g = with_blocks(numbered.drop("previous_close", "first_i"), block_rows, back, 1, keys, scan.WARM_UP)
     w = block_window(keys)
 
     g = g.withColumns(shape_columns())
@@ -181,14 +198,7 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
         g = g.withColumns({"obv_before": F.lit(None).cast("double"),
                            "ad_before": F.lit(None).cast("double")})
     if recursive:
-        move = F.col("close") - F.col("previous_close")
-        # the first bar of a continued series brings all that came before
-        moves = {name: F.when(side.isNotNull(), F.greatest(side, F.lit(0.0)))
-                 .otherwise(scan.RSI_PERIOD * F.coalesce(f"{name}_start", F.lit(0.0)))
-                 for name, side in (("gain", move), ("loss", -move))}
-        averages = decayed_prefix(numbered, moves, scan.RSI_PERIOD, block_rows, back, keys)
-        g = g.join(averages, [*keys, "blk"], "left")
-        g = g.withColumns({f"{name}_start": F.coalesce(name, f"{name}_start") for name in moves}).drop(*moves)
+        g = _with_averages(g, numbered, block_rows, back, keys)
     g = g.withColumns(_second_pass(w))
     g = g.withColumns({name: fn() for name, fn in candles.PATTERN_COLUMNS.items()})
     if patterns:
@@ -203,7 +213,7 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
 
 def apply_scan(g: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Recursive indicators per (series, block) group; rows keep all columns."""
-    fields = [*g.schema.fields, *[T.StructField(name, T.DoubleType()) for name in scan.AVERAGE_MOVES]]
+    fields = [*g.schema.fields, *[T.StructField(name, T.DoubleType()) for name in scan.AVERAGES]]
     for name in scan.SCAN_OUTPUTS:
         for suffix in ("", "_lag1", "_lag2"):
             fields.append(T.StructField(f"{name}{suffix}", T.DoubleType()))

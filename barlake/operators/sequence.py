@@ -29,11 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import SERIES
+from barlake.functions.scan import Carry
 from barlake.session import materialize
 
 DAY_SECONDS = 86_400
 DEFAULT_BLOCK_ROWS = 4_096
-DEFAULT_BACK = 640
+DEFAULT_BACK = 64
 DEFAULT_FWD = 1
 
 
@@ -90,18 +91,19 @@ def number_bars(bars: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts",
 
 def with_blocks(numbered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
                 back: int = DEFAULT_BACK, fwd: int = DEFAULT_FWD,
-                keys: Sequence[str] = SERIES) -> DataFrame:
+                keys: Sequence[str] = SERIES, warm_up: int = 0) -> DataFrame:
     """Copy each bar into its own block and, as context, into neighbouring blocks.
 
     Block ``b`` owns positions ``[b*K, (b+1)*K)`` and also receives positions
     ``[b*K - back, b*K)`` and ``[(b+1)*K, (b+1)*K + fwd)``. ``own`` marks the
-    copy in the bar's own block; only those rows leave a block computation.
+    copy in the bar's own block; only those rows leave a block computation. Blocks
+    whose context would start before position ``warm_up`` get their series from its start.
     """
     k = F.lit(block_rows)
     i = F.col("i")
     last_block = F.floor((F.col("n") - 1) / k)
     lo = F.greatest(F.lit(0), F.floor((i - F.lit(fwd)) / k))
-    hi = F.least(last_block, F.floor((i + F.lit(back)) / k))
+    hi = F.least(last_block, F.floor((F.greatest(i, F.lit(warm_up - 1)) + F.lit(back)) / k))
     blocked = (numbered
                .withColumn("blk", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
                .withColumn("own", F.col("blk") == F.floor(i / k))
@@ -131,37 +133,39 @@ def block_prefix(numbered: DataFrame, terms: dict[str, Column], block_rows: int
         for name in terms])
 
 
-def decayed_prefix(numbered: DataFrame, terms: dict[str, Column], period: int,
-                   block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
+def decayed_prefix(numbered: DataFrame, carries: dict[str, Carry], terms: dict[str, Column], given: dict[str, Column],
+                   block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK, warm_up: int = 0,
                    keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per (series, block): Wilder's average of each term on the block's first context bar.
-
-    The average is the plain mean of the terms at positions 1 to ``period`` and then moves
-    by ``1 / period`` of its distance to each new term, so a term's weight falls by the same
-    factor with every later bar. Bars are summed with their weight on the first context bar
-    of the next block that starts there, and these sums, one per block, are added up in
-    turn. All added values have one sign, so even the ratio of two averages that have
-    decayed to almost nothing is exact. Blocks that start with their series have no row.
+    """Per (series, block): the value of each carry on the block's first context bar.
+
+    A term's weight falls by the same factor with every later bar. Bars are summed with
+    their weight on the first context bar of the next block that starts there, and these
+    sums, one per block, are added up in turn. Where ``given`` is not null, it is the
+    value on that bar, and earlier bars are not there. Blocks that start before position
+    ``warm_up`` have no row: they hold their series from its first bar.
     """
-    keys, keep = list(keys), 1 - 1 / period
+    keys = list(keys)
 
     def start(block: Column) -> Column:
-        return F.greatest(block * block_rows - back, F.lit(period))
-
-    block = F.floor((F.col("i") + (back - 1)) / F.lit(block_rows)) + 1
-    weight = F.pow(F.lit(keep), start(block) - F.greatest("i", F.lit(period))) / period
-    sums = (numbered.groupBy(*keys, block.alias("blk"))
-            .agg(*[F.sum(term * weight).alias(name) for name, term in terms.items()]))
+        return block * block_rows - back
+
+    block = F.floor((F.greatest("i", F.lit(warm_up)) + (back - 1)) / F.lit(block_rows)) + 1
+    sums = []
+    for name, carry in carries.items():
+        last = len(carry.seeds) - 1
+        weight = F.coalesce(F.get(F.array(*map(F.lit, carry.seeds)), F.col("i").cast("int")), F.lit(carry.weight))
+        faded = F.pow(F.lit(carry.keep), start(block) - F.greatest("i", F.lit(last)))
+        sums.append(F.sum(F.coalesce(given[name], terms[carry.term] * weight) * faded).alias(name))
+    sums = numbered.groupBy(*keys, block.alias("blk")).agg(*sums)
     # older blocks weigh less than the smallest positive double
-    reach = -(-math.ceil(-745 / math.log(keep)) // block_rows)
+    reach = -(-math.ceil(-745 / math.log(max(c.keep for c in carries.values()))) // block_rows)
     w = Window.partitionBy(*keys).orderBy("blk").rowsBetween(-reach, 0)
-    earlier = sums.select(*keys, "blk", F.collect_list(F.struct("blk", *terms)).over(w).alias("_sums"))
+    earlier = sums.select(*keys, "blk", F.collect_list(F.struct("blk", *carries)).over(w).alias("_sums"))
 
-    def total(name: str) -> Column:
+    def total(name: str, keep: float) -> Column:
         return F.aggregate("_sums", F.lit(0.0), lambda t, s: t + s[name] * F.pow(F.lit(keep), start(F.col("blk")) - start(s["blk"])))
 
-    return (earlier.where(F.col("blk") * block_rows > back)
-            .select(*keys, "blk", *[total(name).alias(name) for name in terms]))
+    return earlier.select(*keys, "blk", *[total(name, carry.keep).alias(name) for name, carry in carries.items()])
 
 
 def series_running_sum(term: str, before: str, keys: Sequence[str] = SERIES) -> Column:

@@ -33,7 +33,7 @@ def _expected(pdf: pd.DataFrame) -> pd.DataFrame:
 def test_minute_bars_match_loops(spark, sf001):
     bars = ohlcv(spark, sf001).cache()
     exp = _expected(bars.toPandas())
-    got = indicator_table(bars, block_rows=96, back=640).toPandas()
+    got = indicator_table(bars, block_rows=96).toPandas()
     _compare(got, exp)
 
 
@@ -62,12 +62,29 @@ def test_rsi_remembers_moves_before_a_long_run_of_equal_closes(spark):
     pdf.loc[900:3300, "close"] = pdf["close"][900]
     exp = _expected(pdf)
     assert exp["rsi"].iloc[3000] > 1
-    for block_rows, back in ((1024, 640), (2048, 640), (650, 640), (300, 40)):
+    for block_rows, back in ((1024, 64), (2048, 64), (650, 640), (300, 40)):
         got = indicator_table(spark.createDataFrame(pdf), block_rows=block_rows, back=back).toPandas()
         m = exp.merge(got, on="ts", suffixes=("_e", "_g"))
         assert np.allclose(m["rsi_e"].astype(float), m["rsi_g"].astype(float), rtol=1e-9, equal_nan=True), block_rows
 
 
+def test_averages_continue_through_a_long_quiet_run(spark):
+    # made up: a walk, then flat bars without volume across the edges of blocks
+    pdf = _walk(3000, 4)
+    quiet = slice(700, 2990)
+    for col in ("open", "high", "low", "close"):
+        pdf.loc[quiet, col] = pdf["close"][700]
+    pdf.loc[quiet, "volume"] = 0.0
+    exp = _expected(pdf)
+    for block_rows in (512, 1500):
+        got = indicator_table(spark.createDataFrame(pdf), block_rows=block_rows).toPandas()
+        _compare(got, exp)
+        run = got.sort_values("ts").iloc[720:2990]
+        # the slower average is the last to arrive, so its side decides
+        assert run["adosc"].map(np.sign).nunique() == run["macd"].map(np.sign).nunique() == 1
+        assert np.sign(run["adosc"].iloc[0]) == np.sign(exp["adosc"].iloc[740]) != 0
+
+
 def _bars(spark, closes, volumes=None, highs=None, lows=None):
     n = len(closes)
     volumes = volumes or [1.0] * n
