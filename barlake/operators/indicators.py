@@ -173,12 +173,15 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     the caller's own candle patterns by name; they may read the bar's columns, those of
     the three bars before it (``close_1``) and the averages that ``candles`` uses.
 
+    ``keep`` may also name further columns of ``bars``.
+
     Bars may continue a series: their columns ``first_i`` and ``start_*`` then hold the
     position of the first bar given and its averages (``scan.AVERAGES``).
     """
     keys = list(keys)
     starts = [c for c in ("first_i", *STARTS) if c in bars.columns]
-    base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV], *starts)
+    own = [c for c in keep or () if c in bars.columns and c not in (*keys, "ts", *OHLCV)]
+    base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV], *starts, *own)
     numbered = number_bars(base, keys, span_seconds=span_seconds, previous=["close"], store=store)
     if starts:
         numbered = numbered.withColumns({c: F.col(c) + F.coalesce("first_i", F.lit(0)) for c in ("i", "n")})

@@ -53,8 +53,8 @@ def quarantine(payloads: DataFrame) -> DataFrame:
                                             reason.alias("reason"))
 
 
-def decode(payloads: DataFrame) -> DataFrame:
-    """One typed bar row per kline of each good payload (a repeated kline counts once)."""
+def typed_klines(payloads: DataFrame) -> DataFrame:
+    """Typed bar rows of the klines of each good payload, repeats included."""
     p = _parsed(payloads).where("_valid")
     k = F.col("_k")
     rows = p.select("fetch_id", "venue", "symbol", "interval", "fetched_at", F.explode("_arr").alias("_k"))
@@ -67,7 +67,12 @@ def decode(payloads: DataFrame) -> DataFrame:
         F.timestamp_millis(k[6].cast("long")).alias("close_time"),
         k[7].cast("double").alias("quote_volume"), k[8].cast("long").alias("trades"),
         k[9].cast("double").alias("taker_buy_base"), k[10].cast("double").alias("taker_buy_quote"))
-    rows = rows.withColumn("is_forming", F.col("close_time") > F.col("fetched_at"))
+    return rows.withColumn("is_forming", F.col("close_time") > F.col("fetched_at"))
+
+
+def decode(payloads: DataFrame) -> DataFrame:
+    """One typed bar row per kline of each good payload (a repeated kline counts once)."""
+    rows = typed_klines(payloads)
     rest = [c for c in DECODED_COLUMNS if c not in ("fetch_id", "ts")]
     one = rows.groupBy("fetch_id", "ts").agg(F.max(F.struct(*rest)).alias("_v"))
     return one.select("fetch_id", "ts", *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*DECODED_COLUMNS)

@@ -1,114 +1,110 @@
 """Indicators kept current on a stream of closed bars.
 
-Per series, a bar is accepted only if it is later than every bar accepted
-before. Each micro-batch computes the accepted bars' indicators with the batch
-code over a bounded context: the last ``CONTEXT`` stored bars of each touched
-series plus the new bars. The position and RSI's average moves continue from
-the context's first row, OBV and A/D through offsets; the other recursive
-indicators start on the context far enough back that the start no longer
-matters (the same argument as for blocks in the batch job). A series shorter than the context is simply
-recomputed from its first bar. Results are appended once per micro-batch.
+Per series, a bar is accepted only if it is later than every bar accepted before. The
+stream keeps a small state for each series: its last ``CONTEXT`` bars, and the position,
+averages and running sums with which they begin. A micro-batch gets the new bars together
+with these, so the code of the batch jobs continues the series exactly, and no stored
+history is read, however long it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from barlake.functions.scan import RSI_PERIOD
-from barlake.operators.indicators import indicator_table
+from barlake.functions import scan
+from barlake.operators.indicators import OHLCV, STARTS, indicator_table
 from barlake.operators.sequence import DEFAULT_BACK
-from barlake.streaming.sinks import exists, write_batch
+from barlake.streaming.sinks import write_batch
 
-CONTEXT = DEFAULT_BACK + 64
-#: What a later batch needs of the stored rows, besides the bars.
-STATE = ["i", "obv", "ad", "avg_gain", "avg_loss"]
+CONTEXT = DEFAULT_BACK
 BAR = ["venue", "symbol", "ts", "open", "high", "low", "close", "volume"]
 STREAM_COLUMNS = ["rsi", "atr", "mean_atr", "volume_ma20", "macd", "macd_signal", "macd_hist", "lower",
                   "obv", "ad", "adosc", "mfi", "bop"]
 
+#: ``at`` holds times in microseconds, so that no time zone is involved.
+VALUES = ["at", *OHLCV]
+STATE = "first_i long, obv_start double, ad_start double, averages array<double>, bars array<array<double>>"
+CONTINUED = (f"venue string, symbol string, at long, {', '.join(f'{c} double' for c in [*OHLCV, *STARTS])}, "
+             "first_i long, obv_start double, ad_start double, fresh boolean")
+
+
+def _sums(bars: pd.DataFrame, first_i: int, obv_start: float, ad_start: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bar's A/D term, OBV and A/D line, from their values before the first bar."""
+    high, low, close, volume = (bars[c].to_numpy() for c in ("high", "low", "close", "volume"))
+    width = np.where(high == low, 1.0, high - low)
+    term = np.where(high == low, 0.0, ((close - low) - (high - close)) / width) * volume
+    moved = np.sign(np.diff(close, prepend=close[0])) * volume
+    if first_i == 0:
+        moved[0] = volume[0]
+    return term, obv_start + np.cumsum(moved), ad_start + np.cumsum(term)
+
+
+def _continue(order: Sequence[str]) -> Callable:
+    """The step that accepts new bars of a series; of several versions of a bar the last by ``order`` counts."""
+    def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first_i, obv_start, ad_start, averages, stored = state.get if state.exists else (0, 0.0, 0.0, [np.nan] * len(STARTS), [])
+        stored = pd.DataFrame([list(row) for row in stored], columns=VALUES, dtype=float)
+        new = pd.concat(frames).sort_values(["at", *order, *OHLCV]).drop_duplicates("at", keep="last")
+        new = new[new["at"] > (stored["at"].iloc[-1] if len(stored) else -np.inf)]
+        if new.empty:
+            return
+        bars = pd.concat([stored, new[VALUES].astype(float)], ignore_index=True) if len(stored) else new[VALUES].astype(float).reset_index(drop=True)
+        begin = {"first_i": first_i, "obv_start": obv_start, "ad_start": ad_start, **dict(zip(STARTS, averages))}
+        yield bars.assign(venue=key[0], symbol=key[1], at=bars["at"].astype("int64"), fresh=bars.index >= len(stored), **begin)
 
-def accepted_bars(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """New bars later than every stored bar of their series, one per (series, ts)."""
-    one = new.groupBy("venue", "symbol", "ts").agg(
-        F.max(F.struct("open", "high", "low", "close", "volume")).alias("v")).select(
-        "venue", "symbol", "ts", "v.*")
-    if stored is None:
-        return one
-    last = stored.groupBy("venue", "symbol").agg(F.max("ts").alias("_last"))
-    return (one.join(last, ["venue", "symbol"], "left")
-            .where(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))).drop("_last"))
+        term, obv, ad = _sums(bars, first_i, obv_start, ad_start)
+        at = scan.scan_frame(bars.assign(i=first_i + np.arange(len(bars)), ad_term=term, **dict(zip(STARTS, averages))))
+        cut = len(bars) - CONTEXT
+        if first_i + cut >= scan.WARM_UP and cut > 0:
+            first_i, obv_start, ad_start = first_i + cut, float(obv[cut]), float(ad[cut] - term[cut])
+            averages, bars = at.loc[cut, list(scan.AVERAGES)].astype(float).tolist(), bars.iloc[cut:]
+        state.update((first_i, obv_start, ad_start, [float(a) for a in averages], bars.astype(float).to_numpy().tolist()))
 
+    return step
 
-def extend(stored: DataFrame | None, accepted: DataFrame, keep=None) -> DataFrame:
-    """Indicator rows of ``accepted`` bars, continuing the stored rows of their series.
 
-    ``stored`` holds earlier rows with at least ``BAR`` and ``STATE``. The batch
-    indicators run over each touched series' last ``CONTEXT`` stored bars plus the
-    new bars; a small per-series anchor table from the stored rows (the state on the
-    context's first bar, last stored time) makes them continue the series. On the
-    context's first bar the recomputed A/D is its own term and, unless the series
-    starts there, OBV is 0, so the offsets are the stored values minus those.
+def continued_bars(closed: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Stream of the accepted bars of a stream of closed bars, each batch with the end of its series before it.
+
+    ``fresh`` tells the accepted bars from those. ``order`` names further columns of
+    ``closed`` that decide which version of a bar counts if one batch has several.
     """
-    if stored is None:
-        return indicator_table(accepted.select(*BAR), keep=keep, store=False)
-    touched = accepted.select("venue", "symbol").distinct()
-    start = F.max("i") + 1 - CONTEXT
-    # the average moves are complete from the 14th move on
-    starts = (stored.join(touched, ["venue", "symbol"]).groupBy("venue", "symbol")
-              .agg(F.when(start >= RSI_PERIOD, start).otherwise(0).alias("_start")))
-    context = stored.join(starts, ["venue", "symbol"]).where(F.col("i") >= F.col("_start"))
-    rng = F.col("high") - F.col("low")
-    mult = F.when(rng == 0, F.lit(0.0)).otherwise(((F.col("close") - F.col("low"))
-                                                   - (F.col("high") - F.col("close"))) / rng)
-    first = F.min_by(F.struct(F.col("i").alias("i0"), F.col("obv").alias("obv0"), F.col("ad").alias("ad0"),
-                              F.when(F.col("i") == 0, F.col("volume")).otherwise(0.0).alias("v0"),
-                              (mult * F.col("volume")).alias("t0"), "avg_gain", "avg_loss"), "i")
-    started = F.col("a.i0") > 0
-    anchors = (context.groupBy("venue", "symbol")
-               .agg(first.alias("a"), F.max("ts").alias("_last"))
-               .select("venue", "symbol", "_last", F.col("a.i0").alias("first_i"),
-                       F.when(started, F.col("a.avg_gain")).alias("gain_start"),
-                       F.when(started, F.col("a.avg_loss")).alias("loss_start"),
-                       (F.col("a.obv0") - F.col("a.v0")).alias("_obv_off"),
-                       (F.col("a.ad0") - F.col("a.t0")).alias("_ad_off")))
-    bars = (context.select(*BAR).unionByName(accepted.select(*BAR))
-            .join(anchors.select("venue", "symbol", "first_i", "gain_start", "loss_start"), ["venue", "symbol"], "left"))
-    ind = indicator_table(bars, keep=keep, store=False)
-    out = (ind.join(anchors.select("venue", "symbol", "_last", "_obv_off", "_ad_off"), ["venue", "symbol"], "left")
-           .where(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))))
-    out = out.withColumns({
-        "obv": F.col("obv") + F.coalesce(F.col("_obv_off"), F.lit(0.0)),
-        "ad": F.col("ad") + F.coalesce(F.col("_ad_off"), F.lit(0.0)),
-    })
-    return out.drop("_last", "_obv_off", "_ad_off")
+    bars = closed.select("venue", "symbol", F.unix_micros("ts").alias("at"), *[F.col(c).cast("double") for c in OHLCV], *order)
+    rows = bars.groupBy("venue", "symbol").applyInPandasWithState(_continue(order), CONTINUED, STATE, "append", "NoTimeout")
+    return rows.withColumn("ts", F.timestamp_micros("at"))
+
+
+def accepted_indicators(batch: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Indicator rows of the accepted bars in a batch of ``continued_bars``; store the batch first, it is read several times."""
+    own = ["fresh", "obv_start", "ad_start"]
+    rows = indicator_table(batch, keep=[*keep, *own], store=False).where("fresh")
+    sums = {c: F.col(c) + F.col(f"{c}_start") for c in ("obv", "ad") if c in keep}
+    return rows.withColumns(sums).drop(*own)
 
 
 def run_stream_indicators(spark, source: str, table: str, checkpoint: str, once: bool = True,
                           files_per_batch: int | None = None):
     """Keep the indicator table of a closed-bar stream (parquet files) current."""
     from barlake.streaming.bars import trigger_options
-    from pyspark.sql import types as T
 
-    schema = T.StructType([T.StructField("venue", T.StringType()), T.StructField("symbol", T.StringType()),
-                           T.StructField("ts", T.TimestampType())]
-                          + [T.StructField(c, T.DoubleType()) for c in BAR[3:]])
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(f"venue string, symbol string, ts timestamp, {', '.join(f'{c} double' for c in OHLCV)}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(table) if exists(spark, table) else None
-        if stored is not None:
-            stored = stored.drop("batch")
-        new = accepted_bars(batch, stored)
-        rows = extend(stored, new, keep=["lower", "volume_ma20", "obv", "ad", "mfi", "bop"])
-        cols = dict.fromkeys([*BAR, *STATE, *STREAM_COLUMNS])
-        write_batch(rows.select(*cols), table, batch_id)
-
-    q = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(**trigger_options(once)).start())
+        batch = batch.persist()
+        rows = accepted_indicators(batch, ["lower", "volume_ma20", "obv", "ad", "mfi", "bop"])
+        write_batch(rows.select(*BAR, "i", *STREAM_COLUMNS), table, batch_id)
+        batch.unpersist()
+
+    q = (continued_bars(reader.parquet(source)).writeStream.foreachBatch(step)
+         .option("checkpointLocation", checkpoint).trigger(**trigger_options(once)).start())
     if once:
         q.awaitTermination()
     return q

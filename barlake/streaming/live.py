@@ -1,12 +1,10 @@
 """Live jobs over landed poller responses.
 
-Each micro-batch of ``kline_payloads`` files is decoded and merged into the
-polled bar table (merge-on-read, as ``sources.klines.latest_versions``). Bars
-that are closed in the merged table and later than every bar already evaluated
-in their series are evaluated once: their indicators continue the stored rows
-(``streaming.indicators.extend``), strategy signals go to the signal log and
-model scores to the score table. Every output is written once per batch id, so
-a restart adds nothing twice.
+The closed 5-minute bars of each micro-batch of ``kline_payloads`` files continue their
+series (``streaming.indicators.continued_bars``): a bar that many polls return is
+evaluated once, and no stored bars are read. Strategy signals go to the signal log and
+model scores to the score table. Every output is written once per batch id, so a restart
+adds nothing twice.
 """
 
 from __future__ import annotations
@@ -23,12 +21,11 @@ from barlake.operators import ml
 from barlake.schemas import KLINE_PAYLOADS
 from barlake.sources import klines as kl
 from barlake.streaming.bars import trigger_options
-from barlake.streaming.indicators import BAR, STATE, accepted_bars, extend
-from barlake.streaming.sinks import exists, write_batch
+from barlake.streaming.indicators import BAR, accepted_indicators, continued_bars
+from barlake.streaming.sinks import write_batch
 
 RETRY_SECONDS = 60
-RULE_KEEP = ["close_1", "lower", "lower_1", "volume", "volume_ma20", "hammer", "shooting_star",
-             "engulfing", "obv", "ad"]
+RULE_KEEP = ["close_1", "lower", "lower_1", "volume", "volume_ma20", "hammer", "shooting_star", "engulfing"]
 
 
 def keep_live(start, pause: float = RETRY_SECONDS) -> None:
@@ -62,24 +59,12 @@ def signal_rows(ind: DataFrame, strategy: str) -> DataFrame:
 def run_live(spark, source: str, folder: str, strategy: str, model_path: str | None = None,
              once: bool = True, files_per_batch: int | None = None):
     """Run a live job; ``strategy`` is 'strategy34', 'strategy25' or 'model25'."""
-    polled = f"{folder}/polled_bars"
-    evaluated = f"{folder}/evaluated_bars"
     output = f"{folder}/signal_log" if strategy != "model25" else f"{folder}/scores"
     model = PipelineModel.load(model_path) if model_path else None
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = kl.decode(batch).where(F.col("interval") == "5m")
-        write_batch(decoded, polled, batch_id)
-        if not exists(spark, polled):
-            return
-        merged = kl.latest_versions(spark.read.parquet(polled).drop("batch"))
-        closed = merged.where(~F.col("is_forming")).select(*BAR)
-        # a replayed batch may have stored its bars but not yet their signals
-        stored = (spark.read.parquet(evaluated).where(F.col("batch") < batch_id).drop("batch")
-                  if exists(spark, evaluated) else None)
-        new = accepted_bars(closed, stored)
-        ind = extend(stored, new, keep=RULE_KEEP).persist()
-        write_batch(ind.select(*BAR, *STATE), evaluated, batch_id)
+        batch = batch.persist()
+        ind = accepted_indicators(batch, RULE_KEEP)
         if strategy == "model25":
             rows = ind.select(*BAR, F.col("macd_hist").alias("macd_diff"), "rsi", "macd", "macd_signal",
                               "rsi_lag1", "rsi_lag2", F.col("macd_hist_lag1").alias("macd_diff_lag1"),
@@ -92,9 +77,11 @@ def run_live(spark, source: str, folder: str, strategy: str, model_path: str | N
                         output, batch_id)
         else:
             write_batch(signal_rows(ind, strategy), output, batch_id)
-        ind.unpersist()
+        batch.unpersist()
 
-    q = (payload_stream(spark, source, files_per_batch).writeStream.foreachBatch(step)
+    klines = kl.typed_klines(payload_stream(spark, source, files_per_batch))
+    closed = klines.where((F.col("interval") == "5m") & ~F.col("is_forming"))
+    q = (continued_bars(closed, ["fetched_at", "fetch_id"]).writeStream.foreachBatch(step)
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(**trigger_options(once)).start())
     if once:

@@ -124,10 +124,11 @@ def test_stream_indicators_continue_long_series(spark):
                          "open": o, "high": np.maximum(o, c) + 0.3, "low": np.minimum(o, c) - 0.3,
                          "close": c, "volume": rng.uniform(1, 10, n)})
     source = tempfile.mkdtemp(prefix="long-bars-")
-    for k, part in enumerate(np.array_split(bars, 4)):
-        part.to_parquet(os.path.join(source, f"part-{k:03d}.parquet"), index=False)
     out = tempfile.mkdtemp(prefix="stream-long-")
-    sind.run_stream_indicators(spark, source, f"{out}/ind", f"{out}/checkpoint", files_per_batch=1)
+    for k, rows in enumerate(np.split(np.arange(n), [600, 601, 1800])):
+        bars.iloc[rows].to_parquet(os.path.join(source, f"part-{k:03d}.parquet"), index=False)
+        if k != 1:  # the job is stopped and started again between its batches
+            sind.run_stream_indicators(spark, source, f"{out}/ind", f"{out}/checkpoint", files_per_batch=1)
     got = spark.read.parquet(f"{out}/ind").drop("batch").toPandas().sort_values("ts").reset_index(drop=True)
     exp = indicator_table(spark.createDataFrame(bars)).toPandas().sort_values("ts").reset_index(drop=True)
     assert len(got) == n
