@@ -11,15 +11,15 @@ averages, which exclude the current bar:
 * ``S``    half the mean of upper plus lower shadow over the 10 bars before
 
 Each pattern is 0 before its first bar and wherever its condition fails.
-Additional patterns can be registered as ``name -> Column`` and are evaluated in
-the same projection.
+Callers add their own patterns as functions of the prices, which may look back any
+number of bars (``PatternRule``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -169,6 +169,33 @@ REGISTERED_PATTERNS = [
 EXACT_VALUE_PATTERNS = ("BullishEngulfing", "BearishEngulfing", "ThreeLineStrike")
 
 
+class Price:
+    """A price of a series for a caller's pattern: ``price[0]`` on the bar itself, ``price[-k]`` k bars before.
+
+    Before the first bar it is null. ``depth`` is the farthest bar asked for so far.
+    """
+
+    def __init__(self, name: str, window: WindowSpec):
+        self.name, self.window, self.depth = name, window, 0
+
+    def __getitem__(self, offset: int) -> Column:
+        if offset > 0:
+            raise ValueError("a pattern cannot look at later bars")
+        self.depth = max(self.depth, -offset)
+        return F.lag(self.name, -offset).over(self.window) if offset else F.col(self.name)
+
+
+#: Turns a series' open, high, low and close into a whole number for each bar.
+PatternRule = Callable[[Price, Price, Price, Price], Column]
+
+
+def pattern_columns(rules: Mapping[str, PatternRule], window: WindowSpec) -> tuple[dict[str, Column], int]:
+    """The column of each rule (0 where it gives null), and how many bars back they look."""
+    prices = [Price(name, window) for name in ("open", "high", "low", "close")]
+    columns = {name: F.coalesce(rule(*prices), F.lit(0)).cast("int") for name, rule in rules.items()}
+    return columns, max(price.depth for price in prices)
+
+
 def engulfing_forms() -> dict[str, Column]:
     """Bullish, bearish and negated (backtest) forms of the engulfing column."""
     e = c("engulfing")

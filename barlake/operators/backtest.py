@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barlake import SERIES
 from barlake.operators.sequence import DEFAULT_BLOCK_ROWS, number_bars, spread
+from barlake.session import materialize
 
 START_CASH = 10_000.0
 MAX_PRINT = 50
@@ -124,3 +125,40 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = SERIES, max_print: int =
     return numbered.select(*keys, "indicator", "ts", "side", "price",
                            (F.col("i") + 1).cast("int").alias("trade_no"),
                            ((F.col("i") + 1) <= max_print).alias("listed"))
+
+
+def drawdowns(pos: DataFrame, keys: Sequence[str] = SERIES, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per series and indicator: deepest fall of equity from its peak, and time spent below the peak.
+
+    The peak so far is the running peak of the block or that of earlier blocks. Bars below
+    it form a spell for each bar at a peak that they follow. A spell that began in an
+    earlier block is known there by its last bar at a peak, so counts by that bar are added
+    up like any others, and a spell may cover any number of blocks.
+    """
+    gkeys = [*keys, "indicator", "ordinal"]
+    blk = F.floor(F.col("i") / F.lit(block_rows)).cast("long")
+    earlier = Window.partitionBy(*gkeys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*gkeys, "blk").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    df = pos.select(*gkeys, "i", "equity", blk.alias("blk"))
+    peaks = df.groupBy(*gkeys, "blk").agg(F.max("equity").alias("peak")).select(
+        *gkeys, "blk", F.max("peak").over(earlier).alias("before"))
+    peak = F.greatest("before", F.max("equity").over(so_far))
+    df = (spread(df, *gkeys, "blk").join(peaks, [*gkeys, "blk"])
+          .withColumn("fall", F.round(1 - F.col("equity") / peak, 9)).withColumn("under", F.col("fall") > 0)
+          .withColumn("since", F.max(F.when(~F.col("under"), F.col("i"))).over(so_far)))
+    spells = materialize(df.groupBy(*gkeys, "blk", "since").agg(
+        F.count_if("under").alias("bars"), F.max("fall").alias("fall"), F.max(F.struct("i", "equity")).alias("last")))
+    peaks = spells.groupBy(*gkeys, "blk").agg(F.max("since").alias("since")).select(
+        *gkeys, "blk", F.max("since").over(earlier).alias("before"))
+    spells = (spells.join(peaks, [*gkeys, "blk"]).groupBy(*gkeys, F.coalesce("since", "before").alias("since"))
+              .agg(F.sum("bars").alias("bars"), F.max("fall").alias("fall"), F.max("last").alias("last")))
+    return spells.groupBy(*gkeys).agg(
+        F.max("fall").alias("max_drawdown"), F.sum("bars").alias("underwater_bars"),
+        F.max("bars").alias("longest_underwater"), F.max("last")["equity"].alias("final_balance"))
+
+
+def risk_ranks(falls: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Rank each series' strategies by the least drawdown and by the highest balance, ties in indicator order."""
+    by_risk = Window.partitionBy(*keys).orderBy("max_drawdown", "ordinal")
+    by_balance = Window.partitionBy(*keys).orderBy(F.round("final_balance", 6).desc(), "ordinal")
+    return falls.withColumns({"risk_rank": F.row_number().over(by_risk), "balance_rank": F.row_number().over(by_balance)})

@@ -8,6 +8,9 @@ turned into one row per series and rule.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,3 +73,31 @@ def combination_accuracy(ind: DataFrame, combos: Sequence[tuple[str, Column]],
                  F.count_if(evaluated & fired & hit).alias(f"_h{k}")]
     counts = ind.groupBy(*keys).agg(*aggs)
     return _summarise(counts, [name for name, _ in combos], keys)
+
+
+def threshold_sweep(ind: DataFrame, atr_factors: Sequence[float], volume_factors: Sequence[float],
+                    rsi_limits: Sequence[float], keys: Sequence[str] = SERIES) -> DataFrame:
+    """Next-bar accuracy of the volatility rule for every combination of its thresholds.
+
+    A bar that passes a threshold passes all milder ones. So each bar is counted once, in
+    the cell of a grid that tells how many thresholds it passes on each axis, and a
+    setting's count is the sum of the cells at or beyond it. The number of combinations
+    adds to the work on cells only, not to that on bars.
+    """
+    keys = list(keys)
+    axes = {"atr_factor": (sorted(atr_factors), lambda x: F.col("atr") > F.lit(x) * F.col("mean_atr")),
+            "volume_factor": (sorted(volume_factors), lambda x: F.col("volume") > F.lit(x) * F.col("volume_ma20")),
+            "rsi_limit": (sorted(rsi_limits, reverse=True), lambda x: F.col("rsi") < F.lit(x))}
+    passed = [sum(F.coalesce(test(x), F.lit(False)).cast("int") for x in values).alias(f"passed_{name}")
+              for name, (values, test) in axes.items()]
+    evaluated = F.col("i") <= F.col("n") - 2
+    cells = ind.groupBy(*keys, *passed).agg(F.count_if(evaluated).alias("signals"),
+                                            F.count_if(evaluated & (F.col("next_return") > 0)).alias("hits"))
+    settings = F.array(*[F.struct(*[F.lit(v).cast("double").alias(name) for name, (_, v) in zip(axes, setting)],
+                                  *[F.lit(k).alias(f"at_{name}") for name, (k, _) in zip(axes, setting)])
+                         for setting in product(*[enumerate(values) for values, _ in axes.values()])])
+    grid = cells.withColumn("setting", F.explode(settings)).select("*", "setting.*")
+    reached = reduce(and_, [F.col(f"passed_{name}") > F.col(f"at_{name}") for name in axes])
+    counts = grid.groupBy(*keys, *axes).agg(F.sum(F.when(reached, F.col("signals")).otherwise(0)).alias("signal_count"),
+                                            F.sum(F.when(reached, F.col("hits")).otherwise(0)).alias("correct_predictions"))
+    return counts.withColumn("accuracy", F.try_divide("correct_predictions", "signal_count"))

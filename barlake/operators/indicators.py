@@ -21,7 +21,7 @@ block size plus its context, whatever the length of a series.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,7 +161,7 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
                        block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
                        span_seconds: int = DAY_SECONDS, recursive: bool = True,
                        keep: Sequence[str] | None = None, store: bool = True,
-                       patterns: dict[str, Column] | None = None) -> DataFrame:
+                       patterns: Mapping[str, candles.PatternRule] | None = None) -> DataFrame:
     """All indicators on the blocked layout, context rows included.
 
     ``recursive=False`` skips the recursive indicators (RSI, ATR, MACD,
@@ -170,8 +170,8 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     only those columns travel through the pandas pass. Callers that need
     further windows over the result use ``block_window`` on it before
     ``own_rows``. ``store=False`` writes no table, for small inputs. ``patterns`` adds
-    the caller's own candle patterns by name; they may read the bar's columns, those of
-    the three bars before it (``close_1``) and the averages that ``candles`` uses.
+    the caller's own candle patterns by name (see ``candles.PatternRule``); blocks carry as
+    many bars of context as these look back.
 
     ``keep`` may also name further columns of ``bars``.
 
@@ -179,6 +179,9 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     position of the first bar given and its averages (``scan.AVERAGES``).
     """
     keys = list(keys)
+    w = block_window(keys)
+    patterns, depth = candles.pattern_columns(patterns or {}, w)
+    back = max(back, depth)
     starts = [c for c in ("first_i", *STARTS) if c in bars.columns]
     own = [c for c in keep or () if c in bars.columns and c not in (*keys, "ts", *OHLCV)]
     base = bars.select(*keys, "ts", *[F.col(x).cast("double").alias(x) for x in OHLCV], *starts, *own)
@@ -188,7 +191,6 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     else:
         numbered = numbered.withColumns({c: F.lit(None).cast("double") for c in STARTS})
     g = with_blocks(numbered.drop("previous_close", "first_i"), block_rows, back, 1, keys, scan.WARM_UP)
-    w = block_window(keys)
 
     g = g.withColumns(shape_columns())
     g = g.withColumns(_window_columns(w))
@@ -209,7 +211,7 @@ def blocked_indicators(bars: DataFrame, keys: Sequence[str] = SERIES,
     g = g.withColumns(_third_pass(w))
     g = g.withColumns(candles.engulfing_forms())
     if keep is not None:
-        wanted = [c for c in dict.fromkeys([*OHLCV, *keep, *(patterns or ()), *KERNEL_INPUTS]) if c not in (*keys, "ts", "i", "n")]
+        wanted = [c for c in dict.fromkeys([*OHLCV, *keep, *patterns, *KERNEL_INPUTS]) if c not in (*keys, "ts", "i", "n")]
         g = g.select(*keys, "ts", "i", "n", *HELPER_COLUMNS, *wanted)
     return apply_scan(g, keys) if recursive else g
 
@@ -233,6 +235,6 @@ def indicator_table(bars: DataFrame, keys: Sequence[str] = SERIES,
                     block_rows: int = DEFAULT_BLOCK_ROWS, back: int = DEFAULT_BACK,
                     span_seconds: int = DAY_SECONDS, recursive: bool = True,
                     keep: Sequence[str] | None = None, store: bool = True,
-                    patterns: dict[str, Column] | None = None) -> DataFrame:
+                    patterns: Mapping[str, candles.PatternRule] | None = None) -> DataFrame:
     """One row per bar with every indicator, pattern and lag column."""
     return own_rows(blocked_indicators(bars, keys, block_rows, back, span_seconds, recursive, keep, store, patterns))

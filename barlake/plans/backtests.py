@@ -200,6 +200,13 @@ def equity_curve(spark, data_dir: str) -> DataFrame:
     return pos.select("venue", "symbol", "indicator", "ts", "equity")
 
 
+def drawdown_report(spark, data_dir: str) -> DataFrame:
+    """Risk and return of the five backtests of each series, ranked by both."""
+    falls = bt.drawdowns(positions_of(ohlcv(spark, data_dir), reused=True))
+    return bt.risk_ranks(falls).select("venue", "symbol", "indicator", "max_drawdown", "underwater_bars", "longest_underwater",
+                                       "final_balance", "risk_rank", "balance_rank")
+
+
 def top3_strategies(spark, data_dir: str) -> DataFrame:
     rep = report_of(ohlcv(spark, data_dir))
     return rep.where("top3").select("venue", "symbol", "rank", "indicator", "final_balance")

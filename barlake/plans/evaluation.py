@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import rules
 from barlake.functions.rules import Rule
-from barlake.operators.evaluation import combination_accuracy, rule_accuracy
+from barlake.operators.evaluation import combination_accuracy, rule_accuracy, threshold_sweep
 from barlake.plans.common import minute_indicators
 from barlake.plans.signals import RULE_INPUTS, relaxed_rules_sql, rule_base_sql, strict_rules_sql
 from barlake.session import run_folder
@@ -71,6 +71,14 @@ def accuracy_relaxed(spark, data_dir: str) -> DataFrame:
     return _written(rule_accuracy(ind, rules.rule_registry("relaxed", "negated"), first_bar=2), "accuracy_relaxed")
 
 
+def rule_threshold_sweep(spark, data_dir: str, atr_factors: Sequence[float] = (1.1, 1.2, 1.3),
+                         volume_factors: Sequence[float] = (1.2, 1.35, 1.5),
+                         rsi_limits: Sequence[float] = (30, 32.5, 35)) -> DataFrame:
+    """Accuracy of the volatility rule at every setting from its relaxed to its strict form."""
+    ind = minute_indicators(spark, data_dir, keep=["volume_ma20", "next_return"])
+    return threshold_sweep(ind, atr_factors, volume_factors, rsi_limits)
+
+
 def _combo(spark, data_dir: str, rule_set: str) -> DataFrame:
     ind = minute_indicators(spark, data_dir, keep=[*RULE_INPUTS, "next_return"])
     strict, relaxed = rules.strict_rules(), rules.relaxed_rules()

@@ -3,12 +3,15 @@ latest closed bar's patterns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import candles
-from barlake.plans.bars import NUMBERED_BARS_SQL
-from barlake.plans.common import minute_indicators
+from barlake.operators.indicators import indicator_table
+from barlake.plans.bars import CLEAN_BARS_SQL, NUMBERED_BARS_SQL
+from barlake.plans.common import minute_indicators, ohlcv
 
 KEY = ["venue", "symbol", "ts"]
 
@@ -224,6 +227,37 @@ def cdl_three_line_strike(spark, data_dir: str) -> DataFrame:
     return _patterns(spark, data_dir, ["three_line_strike"])
 
 
+def inside_bar(open: candles.Price, high: candles.Price, low: candles.Price, close: candles.Price) -> Column:
+    """100 if the bar lies within the range of the one before."""
+    return F.when((high[0] < high[-1]) & (low[0] > low[-1]), 100)
+
+
+def outside_bar(open: candles.Price, high: candles.Price, low: candles.Price, close: candles.Price) -> Column:
+    """100 or, if it falls, -100 if the bar exceeds the range of the one before on both sides."""
+    return F.when((high[0] > high[-1]) & (low[0] < low[-1]), F.when(close[0] >= open[0], 100).otherwise(-100))
+
+
+def custom_candle_patterns(spark, data_dir: str, own: Mapping[str, candles.PatternRule] | None = None,
+                           registered: Sequence[str] = ()) -> DataFrame:
+    """The caller's own candle patterns on every bar, beside any of the registered ones.
+
+    ``own`` gives a rule for each name, by default for inside and outside bars.
+    ``registered`` names patterns of ``candle_patterns`` to be returned with them.
+    """
+    own = own or {"inside_bar": inside_bar, "outside_bar": outside_bar}
+    columns = {name: col for name, col, _ in candles.REGISTERED_PATTERNS if name in registered}
+    ind = indicator_table(ohlcv(spark, data_dir), recursive=False, keep=list(columns.values()), patterns=own)
+    return ind.select(*KEY, *own, *[F.col(columns[name]).alias(name) for name in registered])
+
+
+CUSTOM_CANDLE_PATTERNS_SQL = f"""
+SELECT venue, symbol, ts, CASE WHEN high < lag(high) OVER w AND low > lag(low) OVER w THEN 100 ELSE 0 END AS inside_bar,
+       CASE WHEN high > lag(high) OVER w AND low < lag(low) OVER w THEN CASE WHEN close >= open THEN 100 ELSE -100 END
+            ELSE 0 END AS outside_bar
+FROM ({CLEAN_BARS_SQL}) WINDOW w AS (PARTITION BY venue, symbol ORDER BY ts)
+"""
+
+
 def candle_patterns(spark, data_dir: str) -> DataFrame:
     """The fifteen registered pattern columns, named as the live job names them."""
     ind = minute_indicators(spark, data_dir, recursive=False,

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from brute import long_flat
 
 from barlake.operators import backtest as bt
@@ -58,3 +59,33 @@ def test_exact_quantiles_match_numpy(spark):
     lo, hi = np.searchsorted(s, a.q20, "left"), np.searchsorted(s, a.q20, "right") - 1
     target = 0.2 * (m - 1)
     assert min(abs(lo - target), abs(hi - target)) <= 0.001 * m + 1 or lo <= target <= hi
+
+
+def _falls(curve):
+    """Greatest fall from the peak, bars below it, and the most of them in a row."""
+    peak = longest = run = bars = 0
+    most = 0.0
+    for equity in curve:
+        peak = max(peak, equity)
+        fall = round(1 - equity / peak, 9)
+        most, run = max(most, fall), run + 1 if fall > 0 else 0
+        bars, longest = bars + (fall > 0), max(longest, run)
+    return most, bars, longest
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 50, 4096])
+def test_drawdowns_match_loop(spark, block_rows):
+    # made-up equity curves: a short example, one that never trades, one that never recovers, two random ones
+    rng = np.random.default_rng(2)
+    curves = {"OBV": [10000, 12000, 9000, 10800, 12000, 11400], "AD": [10000] * 20, "ADOSC": [10000, *range(9000, 8900, -1)],
+              "MFI": 10000 * np.exp(np.cumsum(rng.normal(0, 0.01, 300))), "BOP": 10000 * np.exp(np.cumsum(rng.normal(0.02, 0.02, 300)))}
+    rows = [("v", "S", name, k, i, float(e)) for k, (name, curve) in enumerate(curves.items()) for i, e in enumerate(curve)]
+    pos = spark.createDataFrame(rows, "venue string, symbol string, indicator string, ordinal int, i long, equity double")
+    got = {r.indicator: r for r in bt.risk_ranks(bt.drawdowns(pos, block_rows=block_rows)).collect()}
+    for name, curve in curves.items():
+        r = got[name]
+        assert (r.max_drawdown, r.underwater_bars, r.longest_underwater) == pytest.approx(_falls(curve), abs=1e-9), name
+        assert r.final_balance == curve[-1]
+    assert (got["OBV"].max_drawdown, got["OBV"].underwater_bars, got["OBV"].longest_underwater) == (0.25, 3, 2)
+    assert got["AD"].risk_rank == 1
+    assert sorted(curves, key=lambda n: -curves[n][-1]) == sorted(got, key=lambda n: got[n].balance_rank)

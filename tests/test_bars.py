@@ -87,7 +87,7 @@ def test_csv_history_feeds_indicators_and_own_patterns(spark, tmp_path):
     (tmp_path / "history.csv").write_text("timestamp,open,high,low,close,volume\n2024-05-01 00:00:00,1,3,1,2,5\n"
                                           "2024-05-01 00:01:00,2,4,2,3,6\n2024-05-01 00:02:00,3,3,1,1,7\n")
     bars = read_csv_history(spark, str(tmp_path / "history.csv"), "x", "AB")
-    falls = {"falling": F.when(F.col("close") < F.col("close_1"), 100).otherwise(0)}
+    falls = {"falling": lambda open, high, low, close: F.when(close[0] < close[-1], 100)}
     rows = indicator_table(bars, keep=["obv"], patterns=falls).orderBy("ts").collect()
     assert [(r.obv, r.falling) for r in rows] == [(5.0, 0), (11.0, 0), (4.0, 100)]
 

@@ -1,18 +1,23 @@
 """Candle patterns on planted bars."""
 
+import random
+
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from barlake.operators.indicators import indicator_table
+from barlake.plans.patterns import inside_bar, outside_bar
 
 
-def _frame(spark, bars):
+def _frame(spark, bars, **options):
     n = len(bars)
     pdf = pd.DataFrame(bars, columns=["open", "high", "low", "close"])
     pdf.insert(0, "ts", pd.date_range("2024-01-01", periods=n, freq="5min"))
     pdf.insert(0, "symbol", "S")
     pdf.insert(0, "venue", "v")
     pdf["volume"] = 1.0
-    return indicator_table(spark.createDataFrame(pdf), recursive=False).orderBy("ts").toPandas()
+    return indicator_table(spark.createDataFrame(pdf), recursive=False, **options).orderBy("ts").toPandas()
 
 
 def test_engulfing_example(spark):
@@ -35,3 +40,23 @@ def test_hammer_planted(spark):
     got = _frame(spark, bars)
     assert got["hammer"].iloc[-1] == 100
     assert (got["hammer"].iloc[:-1] == 0).all()
+
+
+def test_inside_and_outside_bars(spark):
+    # made-up bars: any bar, one within its range, one beyond that on both sides, one with an equal edge
+    bars = [(10.0, 12.0, 8.0, 11.0), (10.0, 11.0, 9.0, 10.0), (10.0, 13.0, 7.0, 8.0), (10.0, 13.0, 8.0, 9.0)]
+    got = _frame(spark, bars, patterns={"inside_bar": inside_bar, "outside_bar": outside_bar})
+    assert got["inside_bar"].tolist() == [0, 100, 0, 0]
+    assert got["outside_bar"].tolist() == [0, 0, -100, 0]
+
+
+def test_own_patterns_look_back_any_number_of_bars(spark):
+    # made-up closes; the pattern compares them with those of a hundred bars before
+    rng = random.Random(1)
+    closes = [float(rng.randrange(50, 99)) for _ in range(700)]
+    rules = {"century": lambda open, high, low, close: F.when(close[0] > close[-100], 7), "never": lambda *prices: F.lit(None)}
+    bars = [(c, c + 1, c - 1, c) for c in closes]
+    got = _frame(spark, bars, patterns=rules, block_rows=150)
+    assert got["century"].tolist() == [7 if i >= 100 and c > closes[i - 100] else 0 for i, c in enumerate(closes)]
+    assert set(got["never"]) == {0}
+    assert got["engulfing"].equals(_frame(spark, bars)["engulfing"])
