@@ -3,8 +3,8 @@
 ``run_bar_ingest`` reads a landing folder of minute-bar files as a stream
 (declared schema), writes invalid rows to the quarantine and upserts the valid
 ones into the curated table. The curated table is kept merge-on-read: each
-micro-batch lands its reduced rows as one batch folder, and readers keep the
-latest version of each bar (``minute_bars.latest_versions``). That reduction is
+micro-batch lands its reduced rows as one batch folder, older batches are merged into
+runs, and readers keep the latest version of each bar (``minute_bars.latest_versions``). That reduction is
 associative and commutative, so the table does not depend on batch boundaries
 and a replayed batch changes nothing.
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import MINUTE_BARS
 from barlake.sources import minute_bars as mb
-from barlake.streaming.sinks import write_batch
+from barlake.streaming.sinks import compact, read_batches, write_batch
 
 POLL_SECONDS = 300
 
@@ -43,6 +43,7 @@ def run_bar_ingest(spark, source: str, table: str, quarantine: str, checkpoint:
         batch = batch.persist()
         write_batch(mb.quarantine(batch), quarantine, batch_id)
         write_batch(mb.latest_versions(mb.valid_rows(batch)), table, batch_id)
+        compact(spark, table, MINUTE_BARS, batch_id, mb.latest_versions)
         batch.unpersist()
 
     q = (minute_bar_stream(spark, source, files_per_batch).writeStream
@@ -55,8 +56,7 @@ def run_bar_ingest(spark, source: str, table: str, quarantine: str, checkpoint:
 
 def read_curated_stream_table(spark, table: str) -> DataFrame:
     """The curated bars: the latest version of each bar over all landed batches."""
-    landed = spark.read.schema(MINUTE_BARS).parquet(table)
-    return mb.latest_versions(landed).select(*mb.RAW_COLUMNS)
+    return mb.latest_versions(read_batches(spark, table, MINUTE_BARS)).select(*mb.RAW_COLUMNS)
 
 
 def closed_bars_stream(stream: DataFrame, width_minutes: int = 5, delay_minutes: int = 10) -> DataFrame:
