@@ -22,6 +22,7 @@ from barlake import SERIES
 from barlake.functions import rules
 from barlake.operators.indicators import blocked_indicators, own_rows
 from barlake.operators.sequence import block_window, global_rank
+from barlake.session import materialize
 
 KEY = ["venue", "symbol", "ts"]
 FIRST_FEATURE_ROW = 35
@@ -56,25 +57,27 @@ def _in_range() -> F.Column:
 
 
 def features24(bars: DataFrame) -> DataFrame:
-    """Model 2+4 feature rows (with their position ``i`` and series length ``n``)."""
+    """Model 2+4 feature rows, with position ``i``, series length ``n`` and the time of the bar that gives the target."""
     g = _feature_base(bars)
     g = g.withColumn("_label", rules.strategy24_label())
-    g = g.withColumn("target", F.lead("_label", 1).over(block_window()).cast("int"))
+    g = g.withColumns({"target": F.lead("_label", 1).over(block_window()).cast("int"),
+                       "target_ts": F.lead("ts", 1).over(block_window())})
     rows = own_rows(g).where(_in_range())
     cols = [F.col(src).cast("double").alias(name) for name, src in BASE24]
     for k in (1, 2):
         cols += [F.col(LAG_SOURCE[name].format(k=k)).cast("double").alias(f"{name}_lag{k}")
                  for name, _ in BASE24]
-    return rows.select(*KEY, "i", "n", *cols, "target")
+    return rows.select(*KEY, "i", "n", "target_ts", *cols, "target")
 
 
 def features25(bars: DataFrame) -> DataFrame:
-    """Model 2+5 feature rows (with their position ``i`` and series length ``n``)."""
+    """Model 2+5 feature rows, with position ``i``, series length ``n`` and the time of the bar that gives the target."""
     g = _feature_base(bars)
     g = g.withColumn("_label", rules.strategy25()["signal"])
-    g = g.withColumn("target", F.lead("_label", 1).over(block_window()).cast("int"))
+    g = g.withColumns({"target": F.lead("_label", 1).over(block_window()).cast("int"),
+                       "target_ts": F.lead("ts", 1).over(block_window())})
     rows = own_rows(g).where(_in_range())
-    return rows.select(*KEY, "i", "n", "close", "volume", "rsi", "macd", "macd_signal",
+    return rows.select(*KEY, "i", "n", "target_ts", "close", "volume", "rsi", "macd", "macd_signal",
                        F.col("macd_hist").alias("macd_diff"), "rsi_lag1", "rsi_lag2",
                        F.col("macd_hist_lag1").alias("macd_diff_lag1"),
                        F.col("macd_hist_lag2").alias("macd_diff_lag2"), "engulfing", "target")
@@ -178,6 +181,54 @@ def predict(model: PipelineModel, rows: DataFrame, positive: int, negative: int)
                         F.when(F.col("prediction") == 1.0, positive).otherwise(negative).cast("int")))
 
 
+def utc_month(ts: str) -> F.Column:
+    """First day of an instant's calendar month in UTC, whatever the session's zone."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(F.col(ts)) / (86_400 * 1_000_000)).cast("int"))
+    return F.trunc(day, "month")
+
+
+def walk_forward(rows: DataFrame, features: Sequence[str], positive: int, negative: int, ratio: int,
+                 folder: str, seed: int = SEED) -> DataFrame:
+    """Predictions for every month but the first, each by a model that saw earlier bars only.
+
+    A month's model is trained on the rows whose target was known before the month began,
+    balanced like the model's other training sets, and predicts all rows of the month. The
+    months' predictions are written below ``folder``, so a fold is never worked out twice.
+    Returns the rows with ``month``, ``prediction`` and the size of the training set
+    (``train_rows``, ``train_signals``). The loop is over calendar months, not over data.
+    """
+    rows = rows.withColumns({"month": utc_month("ts"), "known": utc_month("target_ts")})
+    months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
+    table = f"{folder}/predictions"
+    for month in months[1:]:
+        chosen = materialize(undersample(rows.where(F.col("known") < F.lit(month)), positive, negative, ratio, seed))
+        size = chosen.agg(F.count("*").alias("rows"), F.count_if(F.col("target") == positive).alias("signals")).first()
+        scored = predict(fit(chosen, features, positive, seed), rows.where(F.col("month") == F.lit(month)), positive, negative)
+        (scored.select(*KEY, "month", "target", F.col("prediction_class").alias("prediction"),
+                       F.lit(size.rows).cast("long").alias("train_rows"), F.lit(size.signals).cast("long").alias("train_signals"))
+         .write.mode("append").parquet(table))
+    schema = "venue string, symbol string, ts timestamp, month date, target int, prediction int, train_rows long, train_signals long"
+    if len(months) < 2:
+        return rows.sparkSession.createDataFrame([], schema)
+    return rows.sparkSession.read.schema(schema).parquet(table)
+
+
+def fold_report(predictions: DataFrame, positive: int) -> DataFrame:
+    """One row for each month of ``walk_forward``: sizes, and precision, recall and F1 of the class ``positive``."""
+    actual, said = F.col("target") == positive, F.col("prediction") == positive
+    counts = predictions.groupBy("month", "train_rows", "train_signals").agg(
+        F.count("*").alias("test_rows"), F.count_if(actual).alias("test_signals"),
+        F.count_if(actual & said).alias("right"), F.count_if(said).alias("said"))
+
+    def share(of: F.Column, total: F.Column) -> F.Column:
+        return F.coalesce(F.try_divide(of.cast("double"), total.cast("double")), F.lit(0.0))
+
+    return counts.select("month", "train_rows", "train_signals", "test_rows", "test_signals",
+                         share(F.col("right"), F.col("said")).alias("precision"),
+                         share(F.col("right"), F.col("test_signals")).alias("recall"),
+                         share(2 * F.col("right"), F.col("said") + F.col("test_signals")).alias("f1"))
+
+
 def classification_report(pred: DataFrame, actual: str = "target", predicted: str = "prediction",
                           classes: Sequence[int] | None = None) -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy, macro and weighted means.

@@ -75,11 +75,11 @@ def _features25(spark, data_dir: str) -> DataFrame:
 
 
 def features24(spark, data_dir: str) -> DataFrame:
-    return _features24(spark, data_dir).drop("i", "n")
+    return _features24(spark, data_dir).drop("i", "n", "target_ts")
 
 
 def features25(spark, data_dir: str) -> DataFrame:
-    return _features25(spark, data_dir).drop("i", "n")
+    return _features25(spark, data_dir).drop("i", "n", "target_ts")
 
 
 def ordered_split(spark, data_dir: str) -> DataFrame:
@@ -156,6 +156,12 @@ def train_model25(spark, data_dir: str) -> DataFrame:
     return _report(scored, folder, (0, 1))
 
 
+def walk_forward_model25(spark, data_dir: str) -> DataFrame:
+    """How model 2+5 would have done live, retrained each month on earlier bars only."""
+    scored = ml.walk_forward(_features25(spark, data_dir), ml.FEATURES25, 1, 0, 3, run_folder(spark, "walk_forward_model25"))
+    return ml.fold_report(scored, positive=1)
+
+
 def predict_class(spark, data_dir: str) -> DataFrame:
     _, scored = train24(spark, data_dir, run_folder(spark, "predict_class"))
     return scored.select(*KEY, "target", F.col("prediction_class").alias("prediction"))

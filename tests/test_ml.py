@@ -73,3 +73,23 @@ def test_fit_without_rows_predicts_the_other_class(spark, tmp_path):
     scored = ml.predict(ml.PipelineModel.load(str(tmp_path / "model")), rows, positive=1, negative=0).collect()
     assert len(scored) == 64
     assert all(r.prediction_class == 0 and r.p_positive < 0.5 for r in scored)
+
+
+def test_later_bars_change_no_earlier_fold(spark, tmp_path):
+    # made-up features over four months; the signal follows one of them
+    rng = np.random.default_rng(8)
+    days = pd.date_range("2024-01-28", "2024-04-10", freq="2h", tz="UTC").to_pydatetime()
+    x = rng.normal(size=len(days))
+    rows = spark.createDataFrame([("v", "S", a, b, float(f), int(f > 1)) for a, b, f in zip(days, days[1:], x)],
+                                 "venue string, symbol string, ts timestamp, target_ts timestamp, x double, target int")
+    pool = np.array([(b.month, f > 1) for b, f in zip(days[1:], x)])
+    whole = {str(r.month)[:7]: r for r in ml.fold_report(ml.walk_forward(rows, ["x"], 1, 0, 3, str(tmp_path / "a")), 1).collect()}
+    assert list(sorted(whole)) == ["2024-02", "2024-03", "2024-04"]
+    for month, fold in whole.items():
+        before = pool[pool[:, 0] < int(month[-2:])]
+        signals = before[:, 1].sum()
+        assert (fold.train_signals, fold.train_rows) == (signals, signals + min(3 * signals, len(before) - signals))
+    assert whole["2024-04"].f1 > 0.9 and whole["2024-03"].test_rows == 31 * 12
+    early = ml.walk_forward(rows.where("ts < '2024-03-01'"), ["x"], 1, 0, 3, str(tmp_path / "b"))
+    assert [tuple(r) for r in ml.fold_report(early, 1).collect()] == [tuple(whole["2024-02"])]
+    assert ml.walk_forward(rows.where("ts < '2024-02-01'"), ["x"], 1, 0, 3, str(tmp_path / "c")).count() == 0
