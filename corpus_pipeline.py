@@ -19,9 +19,12 @@ from barlake.llm.secrets import redact_secrets
 from barlake.llm.simhash import near_duplicates
 from barlake.session import materialize
 
+#: Longer lists of files, above some 15 MB, are joined by shuffling instead of being sent to all executors.
+BROADCAST_FILES = 100_000
+
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a column ``row`` that is unique: the number of the row's file and its place there.
+    """Documents as ``(row, doc)``: a unique number, made of the number of the row's file and its place there, and its columns.
 
     Both are the same whenever the files are read. Documents from elsewhere are written first.
     """
@@ -31,19 +34,20 @@ def keyed(docs: DataFrame) -> DataFrame:
         docs = materialize(docs)
     files = sorted(r.file for r in docs.select(F.col("_metadata.file_path").alias("file")).distinct().collect())
     numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
-    return (placed.join(F.broadcast(numbers), "file")
-            .select(*docs.columns, (F.shiftleft("number", 40) + F.col("place")).alias("row")))
+    placed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
+                         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    numbers = F.broadcast(numbers) if len(files) <= BROADCAST_FILES else numbers
+    return placed.join(numbers, "file").select((F.shiftleft("number", 40) + F.col("place")).alias("row"), "doc")
 
 
-def by_row(docs: DataFrame) -> DataFrame:
+def by_row(keyed_docs: DataFrame) -> DataFrame:
     """Keyed documents whose id is their key, so that operators tell apart rows that share an id or have none."""
-    return docs.withColumn("doc_id", F.col("row")).drop("row")
+    return keyed_docs.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Keyed documents whose key is not among the ids of the dropped ones."""
-    return docs.join(dropped.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").drop("row")
+def without(keyed_docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose key is not among the ids of the dropped ones."""
+    return keyed_docs.join(dropped.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,8 +61,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     docs = keyed(docs)
     groups = near_duplicates(by_row(docs)).select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
-    return docs.join(kept.select("first.row"), "row", "left_semi").drop("row")
+    kept = docs.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -73,14 +77,15 @@ def no_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, with its language and source."""
-    encoded = docs.select("doc_id", "lang", "source", Tokenizer(spark).encode("text").alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids"))
+    """Token ids of each document, with its language and source, and whether they decode to exactly its text."""
+    made = docs.select("doc_id", "lang", "source", "text", Tokenizer(spark).round_trip("text").alias("made"))
+    intact = F.col("made.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return made.select("doc_id", "lang", "source", "made.ids", F.size("made.ids").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [
     ("quality rules", good_quality),
-    ("near duplicates", distinct_texts),
+    ("SimHash near-dedup", distinct_texts),
     ("benchmark decontamination", unseen_benchmarks),
     ("secret redaction", no_secrets),
     ("tokens", token_ids),
