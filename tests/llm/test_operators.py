@@ -1,5 +1,6 @@
 """Operators on small tables with nulls, empty and repeated rows, and clashing columns."""
 
+import base64
 import random
 
 import pytest
@@ -110,10 +111,11 @@ def test_pipeline_filters_rows_not_ids(spark, tmp_path):
     item, good, other = (words(rng, "abcdefgh", 90) for _ in range(3))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, "junk"), (None, good), (3, good), (3, good), (5, other), (5, "junk"), (None, f"x {item}"), (7, f"y {item}")]
-    docs = spark.createDataFrame([(i, t, "aa", None) for i, t in rows], "doc_id long, text string, lang string, source string")
+    clashing = ", ".join(f"{name} string" for name in ("file", "row", "place", "number", "doc", "`a.b`", "component_id"))
+    docs = spark.createDataFrame([(i, t, "aa", None, *"abcdefg") for i, t in rows], f"doc_id long, text string, lang string, source string, {clashing}")
     for stage in (corpus_pipeline.good_quality, corpus_pipeline.distinct_texts, corpus_pipeline.unseen_benchmarks):
         docs = stage(spark, docs, str(tmp_path))
-    assert docs.columns == ["doc_id", "text", "lang", "source"]
+    assert docs.columns == ["doc_id", "text", "lang", "source", "file", "row", "place", "number", "doc", "a.b", "component_id"]
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(3, good), (5, other)]
 
 
@@ -149,3 +151,16 @@ def test_pages_follow_their_host(spark):
     pages += [(3, "http://a.b/y", body.format("brief", "much longer text " * 9)), (4, None, None)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3] == "brief" and got[4] == ""
+
+
+def test_pipeline_tokens_give_back_the_text(spark, monkeypatch, tmp_path):
+    # a vocabulary of single bytes and one pair
+    tokens = [bytes([b]) for b in range(256)] + [b"ab"]
+    path = tmp_path / "byte_bpe_50k.tiktoken"
+    path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = table(spark, ["abba é\n", "", None, "token = abcdefgh12345"])  # the last holds a made-up secret
+    got = {r.doc_id: r for r in corpus_pipeline.token_ids(spark, corpus_pipeline.no_secrets(spark, docs, ""), "").collect()}
+    assert got[0].ids == [256, 98, 97, 32, 195, 169, 10] and [got[i].n_tokens for i in (1, 2)] == [0, 0]
+    assert all(r.intact for r in got.values())
+    assert b"abcdefgh" not in bytes(i for i in got[3].ids if i < 256)
