@@ -7,17 +7,18 @@ first classes without digits, is that page's vote. The path with the most votes
 its pages, so a page with little text or much clutter is read like its siblings.
 Pages without an element at that path use their own best container.
 
-Left out are scripts, styles and forms, navigation, headers, footers and sidebars, and
-elements whose class or id names adverts, notices or reader comments. A name alone does
-not drop what holds the article: ``has-sidebar`` may stand on the element around it. Null
-and empty pages have an empty text.
+Left out are scripts, styles and forms, navigation, headers (an article's own, too), footers and sidebars, and
+elements whose class or id names adverts, notices or reader comments. Neither a name nor a form
+drops what holds the article: ``has-sidebar`` may stand on the element around it, and some
+sites put the whole page into one form. Null and empty pages have an empty text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from barlake.llm.columns import per_text
 from barlake.session import materialize
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.DOTALL)
+    r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|$)""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements whose content is not markup, up to their end tag.
@@ -50,7 +51,7 @@ LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "td"
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 
-DROPPED = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "noscript", "template", "svg",
+DROPPED = RAW | {"head", "nav", "header", "footer", "aside", "button", "select", "noscript", "template", "svg",
                  "math", "object", "dialog", "canvas", "audio", "video"}
 
 #: Words in a class, id or role that mark an element as not part of the article.
@@ -66,25 +67,63 @@ REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Element(NamedTuple):
+    """An open element, or the page itself."""
+
+    tag: str = ""
+    #: Path of the innermost container.
+    place: int = 0
+    #: Innermost element that may be clutter, itself included.
+    suspect: int = 0
+    dropped: bool = False
+    linked: bool = False
+    in_article: bool = False
+
+
+def add_upwards(values: list, above: list[int], share: float = 1) -> list:
+    """Add to each node of a tree the values of those below it, times ``share`` per level. Parents precede children."""
+    for node in range(len(values) - 1, 0, -1):
+        values[above[node]] += share * values[node]
+    return values
+
+
+def mark_downwards(marked: list[bool], above: list[int]) -> list[bool]:
+    """Also mark all nodes below marked ones."""
+    for node in range(1, len(marked)):
+        marked[node] |= marked[above[node]]
+    return marked
+
+
 class Page:
-    """Blocks of text of a page, each with the containers around it, in page order."""
+    """Blocks of text of a page in page order, each with the path of its container.
+
+    Paths form a tree, and so do the elements that may be clutter. Each node only knows the
+    one above, and node 0 is the page, so deep nesting costs no more than flat markup.
+    """
 
     def __init__(self, html: str | None):
-        #: Path of each container.
-        self.paths: list[str] = []
-        #: (containers around it, outermost first; text; characters of it inside links)
-        self.blocks: list[tuple[tuple[int, ...], str, int]] = []
-        #: (tag, container, whether its text is left out, elements named like clutter around it and itself)
-        self.stack: list[tuple[str, int | None, bool, tuple[int, ...]]] = []
-        #: For each element named like clutter, whether it takes a main heading to show that it holds the article.
-        self.doubtful: list[bool] = []
-        #: Tags that show where the article is, counted in each of these elements.
-        self.signs: list[Counter[str]] = []
-        #: (text, whether it is linked, elements named like clutter around it)
-        self.text: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.unsifted: list[tuple[tuple[int, ...], list[tuple[str, bool, tuple[int, ...]]]]] = []
+        #: Last step of each path, and the path without it.
+        self.steps, self.above = [""], [0]
+        self.numbers: dict[tuple[int, str], int] = {}
+        #: (path, text, characters of it inside links)
+        self.blocks: list[tuple[int, str, int]] = []
+        self.stack = [Element()]
+        self.open_tags: Counter[str] = Counter()
+        #: For each element that may be clutter, the next one around it, and whether it takes a main heading to show
+        #: that it holds the article.
+        self.around, self.doubtful = [0], [False]
+        #: How often each of them holds a tag that shows where the article is.
+        self.signs: dict[str, list[int]] = {"main": [0], "article": [0], "h1": [0]}
+        #: (text, whether it is linked, innermost element around it that may be clutter)
+        self.text: list[tuple[str, bool, int]] = []
+        self.unsifted: list[tuple[int, list[tuple[str, bool, int]]]] = []
         self.read(html or "")
         self.sift()
+        sizes = [0] * len(self.steps)
+        for place, _, _ in self.blocks:
+            sizes[place] += 1
+        #: Blocks directly at each path, and those at or below it.
+        self.direct, self.held = sizes, add_upwards(sizes.copy(), self.above)
 
     def read(self, html: str) -> None:
         at = 0
@@ -97,7 +136,7 @@ class Page:
             if tag not in INLINE:
                 self.end_block()
             if match[1]:
-                self.close({tag})
+                self.close(tag)
                 continue
             if tag in VOID or match[3].endswith("/") and tag in ("svg", "path"):
                 continue
@@ -109,114 +148,137 @@ class Page:
         self.end_block()
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag not in INLINE and self.stack and self.stack[-1][0] == "p":
-            self.stack.pop()
-        if tag in CLOSED_BY and self.stack and self.stack[-1][0] in CLOSED_BY[tag]:
-            self.stack.pop()
+        if tag not in INLINE and self.stack[-1].tag == "p":
+            self.pop()
+        if tag in CLOSED_BY and self.stack[-1].tag in CLOSED_BY[tag]:
+            self.pop()
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
-        dropped, named = self.stack[-1][2:] if self.stack else (False, ())
+        outer = self.stack[-1]
+        place, suspect = outer.place, outer.suspect
         words = {word.lower() for value in names.values() for word in WORD.findall(value)}
         clutter = not words.isdisjoint(CLUTTER)
-        if named and (tag in ("main", "h1") or tag == "article" and not clutter and all(t != "article" for t, *_ in self.stack)):
-            for element in named:
-                self.signs[element][tag] += 1
+        if tag in ("main", "h1") or tag == "article" and not clutter and not outer.in_article:
+            self.signs[tag][suspect] += 1
         # the page itself may be classed by what it has, such as a sidebar
-        if clutter and tag not in ("html", "body", "main", "article"):
-            named += (len(self.signs),)
-            self.signs.append(Counter())
-            self.doubtful.append(words <= CLUTTER or not words.isdisjoint(REPLIES))
-        container = None
+        if tag == "form" or clutter and tag not in ("html", "body", "main", "article"):
+            self.around.append(suspect)
+            self.doubtful.append(clutter and (words <= CLUTTER or not words.isdisjoint(REPLIES)))
+            for counts in self.signs.values():
+                counts.append(0)
+            suspect = len(self.around) - 1
         if tag not in INLINE and tag not in LEAVES:
             first = re.sub(r"[\d/]+", "", (names.get("class", "").split() or [""])[0])
-            above = next((self.paths[c] for _, c, *_ in reversed(self.stack) if c is not None), "")
-            self.paths.append(f"{above}/{tag}.{first}" if first else f"{above}/{tag}")
-            container = len(self.paths) - 1
-        self.stack.append((tag, container, dropped or tag in DROPPED, named))
-
-    def close(self, tags: set[str]) -> None:
+            step = f"{tag}.{first}" if first else tag
+            place = self.numbers.setdefault((outer.place, step), len(self.steps))
+            if place == len(self.steps):
+                self.steps.append(step)
+                self.above.append(outer.place)
+        self.stack.append(Element(tag, place, suspect, outer.dropped or tag in DROPPED, outer.linked or tag == "a",
+                                  outer.in_article or tag == "article"))
+        self.open_tags[tag] += 1
+
+    def pop(self) -> str:
+        tag = self.stack.pop().tag
+        self.open_tags[tag] -= 1
+        return tag
+
+    def close(self, tag: str) -> None:
         """Close the innermost such element and all inside it; a stray end tag closes nothing."""
-        for depth in range(len(self.stack) - 1, -1, -1):
-            if self.stack[depth][0] in tags:
-                del self.stack[depth:]
-                return
+        if self.open_tags[tag]:
+            while self.pop() != tag:
+                pass
 
     def add(self, text: str) -> None:
-        if text and not (self.stack and self.stack[-1][2]):
-            self.text.append((text, any(tag == "a" for tag, *_ in self.stack), self.stack[-1][3] if self.stack else ()))
+        inner = self.stack[-1]
+        if text and not inner.dropped:
+            self.text.append((text, inner.linked, inner.suspect))
 
     def end_block(self) -> None:
         if self.text:
-            self.unsifted.append((tuple(c for _, c, *_ in self.stack if c is not None), self.text))
+            self.unsifted.append((self.stack[-1].place, self.text))
             self.text = []
 
     def sift(self) -> None:
         """Make blocks of the text, without that of clutter.
 
-        An element named like clutter is none if it holds a ``main`` element, a single
+        A form, or an element named like clutter, is none if it holds a ``main`` element, a single
         ``article``, or most of the page's text outside links and sure clutter.
         """
-        unclear = {e for e, signs in enumerate(self.signs) if not (signs["main"] or signs["article"] == 1)}
-        clutter = {e for e in unclear if self.doubtful[e] and not self.signs[e]["h1"]}
-        if unclear != clutter:
-            held: Counter[int] = Counter()
-            total = 0
-            for _, pieces in self.unsifted:
-                for text, linked, named in pieces:
-                    if not linked and clutter.isdisjoint(named):
-                        total += (size := len(text.strip()))
-                        for element in named:
-                            held[element] += size
-            clutter |= {e for e in unclear if 2 * held[e] <= total}
-        for around, pieces in self.unsifted:
-            left = [(text, linked) for text, linked, named in pieces if clutter.isdisjoint(named)]
+        main, article, heading = (add_upwards(counts, self.around) for counts in self.signs.values())
+        suspects = range(1, len(self.around))
+        unclear = [e for e in suspects if not main[e] and article[e] != 1]
+        clutter = [False] * len(self.around)
+        for e in unclear:
+            clutter[e] = self.doubtful[e] and not heading[e]
+        sure = mark_downwards(clutter.copy(), self.around)
+        held = [0] * len(self.around)
+        for _, pieces in self.unsifted:
+            for text, linked, suspect in pieces:
+                if not linked and not sure[suspect]:
+                    held[suspect] += len(text.strip())
+        add_upwards(held, self.around)
+        for e in unclear:
+            clutter[e] |= 2 * held[e] <= held[0]
+        mark_downwards(clutter, self.around)
+        for place, pieces in self.unsifted:
+            left = [(text, linked) for text, linked, suspect in pieces if not clutter[suspect]]
             if block := " ".join(unescape("".join(text for text, _ in left)).split()):
-                self.blocks.append((around, block, min(sum(len(text) for text, linked in left if linked), len(block))))
+                self.blocks.append((place, block, min(sum(len(text) for text, linked in left if linked), len(block))))
         self.unsifted = []
 
-    def best(self) -> str | None:
-        """Path of the container that scores highest, widened to the whole article.
+    def path(self, place: int) -> str:
+        """A path in full, such as ``/html/body/div.content``."""
+        steps = []
+        while place:
+            steps.append(self.steps[place])
+            place = self.above[place]
+        return "".join(f"/{step}" for step in reversed(steps))
+
+    def best(self) -> int:
+        """Path of the container that scores highest, widened to the whole article; the page if no container holds text.
 
         A block counts in full for the container that holds it, by half for the next
-        one out, and so on, so an article wins over the page around it.
+        one out, and so on, so an article wins over the page around it. Of equals the first wins.
         """
-        scores: dict[str, float] = defaultdict(float)
-        for around, block, linked in self.blocks:
-            for step, container in enumerate(reversed(around)):
-                scores[self.paths[container]] += (len(block) - 2 * linked) / 2 ** step
-        return self.widen(max(scores, key=lambda p: (scores[p], p))) if scores else None
-
-    def widen(self, path: str) -> str:
+        worth = [0] * len(self.steps)
+        for place, block, linked in self.blocks:
+            worth[place] += len(block) - 2 * linked
+        scores = add_upwards(worth.copy(), self.above, 0.5)
+        holders = [place for place in range(1, len(self.steps)) if self.held[place]]
+        if not holders:
+            return 0
+        return self.widen(max(holders, key=scores.__getitem__), add_upwards(worth, self.above))
+
+    def widen(self, place: int, worth: list[int]) -> int:
         """Path of the outermost container that adds text, and not mostly links, to that at a path.
 
         The page as a whole also holds what is not the article, so it counts only if all
         that it adds stands directly in it.
         """
-        blocks, direct, worth = Counter(), Counter(), Counter()
-        for around, block, linked in self.blocks:
-            direct.update(self.paths[c] for c in around[-1:])
-            for container in around:
-                blocks[self.paths[container]] += 1
-                worth[self.paths[container]] += len(block) - 2 * linked
-        widest = path
-        while above := path.rpartition("/")[0]:
-            if added := blocks[above] - blocks[path]:
-                whole_page = above.rpartition("/")[2].partition(".")[0] in ("html", "body")
-                if worth[above] <= worth[path] or whole_page and added > direct[above]:
+        widest = place
+        while above := self.above[place]:
+            if added := self.held[above] - self.held[place]:
+                whole_page = self.steps[above].partition(".")[0] in ("html", "body")
+                if worth[above] <= worth[place] or whole_page and added > self.direct[above]:
                     break
                 widest = above
-            path = above
+            place = above
         return widest
 
     def inside(self, path: str | None) -> str:
-        """Text of all containers at a path, or of the best one if there is none."""
-        inside = [block for around, block, _ in self.blocks if any(self.paths[c] == path for c in around)]
-        if not inside and path != (own := self.best()):
-            return self.inside(own)
-        return " ".join(inside or [block for _, block, _ in self.blocks])
+        """Text of all containers at a path, or of the best one if they hold none."""
+        place = 0
+        for step in (path or "").split("/")[1:]:
+            place = self.numbers.get((place, step), -1)
+        if place <= 0 or not self.held[place]:
+            place = self.best()
+        wanted = mark_downwards([p == place for p in range(len(self.steps))], self.above)
+        return " ".join(block for at, block, _ in self.blocks if wanted[at])
 
 
 def best_path(html: str | None) -> str | None:
-    return Page(html).best()
+    page = Page(html)
+    return page.path(page.best()) or None
 
 
 def texts_at(html: pa.Array, paths: pa.Array) -> pa.Array:
