@@ -62,7 +62,8 @@ class PerfectHash:
             free -= slots
 
     def at(self, hashed: int, seed: int) -> int:
-        return (hashed ^ (hashed >> 29) * (seed + 1)) % self.n
+        # an odd factor for each seed; the upper half of the product depends on all bits below
+        return (hashed * (seed * 0x9E3779B97F4A7C15 | 1) >> 32 & 0xFFFFFFFF) % self.n
 
     def slot(self, key: bytes) -> int:
         """The slot of a known string; some slot for any other."""

@@ -106,6 +106,18 @@ def test_token_ids_equal_another_encoder(encoder):
         assert encoder.decode(ids) == text.encode()
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 256, 257, 4096])
+def test_each_token_has_its_own_slot(size):
+    keys = [i.to_bytes(3, "big") for i in range(size)]
+    slots = bpe.PerfectHash(keys)
+    assert sorted(map(slots.slot, keys)) == list(range(size))
+
+
+def test_a_vocabulary_of_single_bytes_loads():
+    single = bpe.Encoder([bytes([i]) for i in range(256)])
+    assert single.encode("a é").tolist() == list("a é".encode()) and single.decode(single.encode("a é")) == "a é".encode()
+
+
 def test_full_memory_changes_nothing(encoder, monkeypatch):
     monkeypatch.setattr(bpe, "MEMORY", 4)
     fresh = bpe.Encoder(encoder.tokens)
@@ -151,7 +163,22 @@ def test_page_text_is_the_whole_article(article):
     links = "<div class=more><a href=/1>another page</a> <a href=/2>one more page</a></div>"
     comments = f"<div id=comments><article class=comment><p>{'a reply ' * 99}</article></div>"
     page = html_text.Page(f"<html><body><div class=ad>buy</div>{article.format(body)}{links}{comments}<div class=end>Imprint</div></body></html>")
-    assert page.inside(page.best()) == " ".join(f"Title {body} {body}".split())
+    assert page.inside(page.path(page.best())) == " ".join(f"Title {body} {body}".split())
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div><a title=don't href=/x>Title</a><p>{0}<p>It's {0}</div></body>",
+    "<body><form id=main-form action=/x><div class=menu>Home</div><div class=text>Title<p>{0}<p>It's {0}</div></form></body>",
+    "<body><div>Title<p>{0}<p>It's {0}</div><form>Your address <input></form></body>"])
+def test_apostrophes_and_forms_lose_no_article(page):
+    body = "some words of the body, " * 9
+    assert html_text.Page(page.format(body)).inside(None) == " ".join(f"Title {body} It's {body}".split())
+
+
+@pytest.mark.parametrize("opened", ["<div>x ", "<div class=ad><a>x ", "<section><article>x "])
+def test_deep_nesting_takes_no_longer_than_flat_markup(opened):
+    page = html_text.Page(opened * 20000 + "</p></b>" * 20000)
+    assert page.inside(page.path(page.best())) in ("", " ".join("x" * 20000))
 
 
 def test_ngrams_stay_inside_words():
