@@ -25,17 +25,18 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 #: Measures with an upper limit, and how far it lies above the group's high quantile at
-#: least. Many groups are so uniform that their spread alone would reject good documents.
-MARGINS = {"symbols_per_word": 0.05, "capitals_per_char": 0.08, "dup_lines_per_line": 0.35, "chars_per_word": 1.25}
+#: least. This matters where most documents are alike, such as copies of one text or texts
+#: without any symbol: their spread alone would reject good documents.
+MARGINS = {"symbols_per_word": 0.05, "capitals_per_char": 0.03, "dup_lines_per_line": 0.35, "chars_per_word": 1.0}
 
 #: The high quantile; up to a fifth of a group can be junk without raising its limits to that of junk.
 HIGH = 0.8
 
 #: The limit lies at least this many times the distance from the median above the high quantile.
-REACH = 4.0
+REACH = 8.0
 
-#: Groups with fewer documents use the limits of all documents of their language.
-MIN_GROUP = 200
+#: The limits of a language count as much as those of a group with this many documents of its own.
+LANGUAGE_WEIGHT = 200
 
 COUNTS = pa.struct([(name, pa.int64()) for name in (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")])
@@ -83,7 +84,8 @@ def limits(measured: DataFrame) -> DataFrame:
 
     One sketch per group and measure is built where the rows are and merged across
     tasks, so a group's size does not matter. The sketches of a language's sources are merged again
-    into that of the language, which serves its small groups.
+    into that of the language. Each limit lies between the group's own and the language's, closer to its own
+    the more documents the group has, so no single document decides which of them counts.
     """
     def sketched(by: list[str], build) -> DataFrame:
         return measured.groupBy(*by).agg(F.count("*").alias("n"), *[build(m).alias(m) for m in MARGINS])
@@ -92,13 +94,14 @@ def limits(measured: DataFrame) -> DataFrame:
     langs = groups.groupBy(F.col("lang").alias("of_lang")).agg(
         *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MARGINS])
 
-    def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"lang_{m}"))
+    def limit(m: str, sketch: str) -> Column:
         middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, HIGH))
-        return (high + F.greatest(F.lit(MARGINS[m]), REACH * (high - middle))).alias(f"max_{m}")
+        return high + F.greatest(F.lit(MARGINS[m]), REACH * (high - middle))
 
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    blended = [(own * limit(m, m) + (1 - own) * limit(m, f"lang_{m}")).alias(f"max_{m}") for m in MARGINS]
     return (groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
-            .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(limit, MARGINS)))
+            .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *blended))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
