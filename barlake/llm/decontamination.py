@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
 
@@ -29,6 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
+from barlake.llm.columns import per_text
+from barlake.session import materialize
+
 WORDS = re.compile(r"\w+")
 
 #: Thai, Lao, Burmese, Khmer, Tai scripts, kana, Chinese characters and Javanese.
@@ -52,9 +57,12 @@ BLOCK = 8
 #: Documents whose passages are scored together.
 BATCH = 64
 
-#: Items in one index (some 100 MB at most); more are searched in several passes.
+#: Items in one index (some 100 MB at most); more are searched in several passes, with the same results.
 INDEX_ITEMS = 50_000
 
+#: Sums and list entries worked on at once (some 100 MB), however long the texts and the list are.
+SLICE = 500_000
+
 
 def words_of(text: str | None) -> list[str]:
     text = (text or "").lower()
@@ -92,22 +100,39 @@ class Lists:
         return owner, np.arange(len(owner)) + np.repeat(self.starts[terms] - first, sizes)
 
 
+@dataclass
+class Statistics:
+    """What BM25 weights need to know of all items, of which an index may hold a part."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    #: In how many items each word occurs.
+    found_in: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: Iterable[str]) -> Statistics:
+        words = [found for text in texts if (found := words_of(text))]
+        sizes = [len(w) for w in words]
+        return cls(len(words), sum(sizes) / max(1, len(sizes)), max(sizes, default=1), Counter(w for found in words for w in set(found)))
+
+
 class Index:
-    """Inverted index of items given as (id, text)."""
+    """Inverted index of items given as (id, text), which are all items unless statistics of more are given."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], known: Statistics | None = None):
+        known = known or Statistics.of(text for _, text in items)
         items = [(i, text, words) for i, text in items if (words := words_of(text))]
         self.ids = [i for i, _, _ in items]
         self.parts = [tuple(shingles(words_of(part)) for part in question_and_answer(text)) for _, text, _ in items]
-        self.stride = max((len(words) for _, _, words in items), default=1)
+        self.stride = known.most_words
         counts = [Counter(words) for _, _, words in items]
-        found_in = Counter(word for c in counts for word in c)
-        self.terms = {word: i for i, word in enumerate(found_in)}
-        mean = sum(len(words) for _, _, words in items) / max(1, len(items))
+        self.terms = {word: i for i, word in enumerate(dict.fromkeys(word for c in counts for word in c))}
         postings: list[dict[int, float]] = [{} for _ in self.terms]
         for item, count in enumerate(counts):
-            norm = K1 * (1 - B + B * count.total() / mean)
-            weights = {w: np.log1p((len(items) - found_in[w] + 0.5) / (found_in[w] + 0.5)) * n / (n + norm) for w, n in count.items()}
+            norm = K1 * (1 - B + B * count.total() / known.mean_words)
+            weights = {w: np.log1p((known.items - known.found_in[w] + 0.5) / (known.found_in[w] + 0.5)) * n / (n + norm)
+                       for w, n in count.items()}
             own = sum(weights.values())
             for word, weight in weights.items():
                 postings[self.terms[word]][item] = weight / own
@@ -131,12 +156,24 @@ class Index:
         keys = np.unique(np.concatenate([cell * len(self.terms) + term, (cell - 1) * len(self.terms) + term]))
         return keys // len(self.terms), keys % len(self.terms), origin
 
-    def candidates(self, docs: list[list[str]]) -> list[tuple[int, int, int, float]]:
+    def candidates(self, docs: list[list[str]]) -> Iterator[tuple[int, int, int, float]]:
         """(document, start, item, score) of every passage and item at or above the threshold."""
         passage, term, origin = self.passages(docs)
         blocks = -(-len(self.ids) // BLOCK)
+        # passages are scored in runs of bounded work; a passage needs a sum per block and the entries of its terms
+        work = np.bincount(passage, np.diff(self.maxima.starts)[term], len(origin)) + blocks
+        run = (np.cumsum(work) // SLICE).astype(np.int64)
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(run)) + 1, [len(origin)]])
+        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            part = slice(*np.searchsorted(passage, [first, last]))
+            for at, item, score in self.score(passage[part] - first, term[part], last - first):
+                yield (*origin[first + at], item, score)
+
+    def score(self, passage: np.ndarray, term: np.ndarray, passages: int) -> Iterator[tuple[int, int, float]]:
+        """(passage, item, score) at or above the threshold, given the distinct terms of each passage."""
+        blocks = -(-len(self.ids) // BLOCK)
         owner, at = self.maxima.expand(term)
-        reach = np.bincount(passage[owner] * blocks + self.maxima.targets[at], self.maxima.weights[at], len(origin) * blocks)
+        reach = np.bincount(passage[owner] * blocks + self.maxima.targets[at], self.maxima.weights[at], passages * blocks)
         hopeful = (reach >= MIN_SCORE).reshape(-1, blocks)
         left = hopeful.any(1)[passage]
         passage, term = passage[left], term[left]
@@ -144,8 +181,8 @@ class Index:
         kept = hopeful[passage[owner], self.postings.targets[at] // BLOCK]
         pairs, which = np.unique(passage[owner[kept]] * len(self.ids) + self.postings.targets[at[kept]], return_inverse=True)
         scores = np.bincount(which, self.postings.weights[at[kept]], len(pairs))
-        return [(*origin[pair // len(self.ids)], pair % len(self.ids), float(score))
-                for pair, score in zip(pairs[scores >= MIN_SCORE].tolist(), scores[scores >= MIN_SCORE])]
+        for pair, score in zip(pairs[scores >= MIN_SCORE].tolist(), scores[scores >= MIN_SCORE].tolist()):
+            yield (*divmod(pair, len(self.ids)), score)
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """Verified items of each text, each with its best passage."""
@@ -177,13 +214,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    passes = max(1, -(-items.count() // INDEX_ITEMS))
+    words = materialize(items.select("item_id", "text", per_text("text", words_of, pa.list_(pa.string())).alias("words"))
+                        .where(F.size("words") > 0))
+    size = F.size("words")
+    total = words.agg(F.count("*").alias("items"), F.avg(size).alias("mean"), F.max(size).alias("most")).first()
+    found_in = materialize(words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count())
+    passes = max(1, -(-total["items"] // INDEX_ITEMS))
     kind = pa.list_(pa.struct([("item_id", to_arrow_type(benchmark.schema["item_id"].dataType)), ("score", pa.float64()),
                                ("question", pa.float64()), ("answer", pa.float64())]))
 
     def found(part: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
-        index = spark.sparkContext.broadcast(Index([tuple(r) for r in rows]))
+        held = words.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
+        rows = held.select("item_id", "text").orderBy("item_id", "text").collect()
+        counts = found_in.join(held.select(F.explode("words").alias("word")), "word", "left_semi").collect()
+        known = Statistics(total["items"], total["mean"] or 1.0, total["most"] or 1, {r["word"]: r["count"] for r in counts})
+        index = spark.sparkContext.broadcast(Index([tuple(r) for r in rows], known))
 
         def search(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([pa.array(index.value.search(texts[i:i + BATCH].to_pylist()), kind)

@@ -1,9 +1,11 @@
 """Operators on small tables with nulls, empty and repeated rows, and clashing columns."""
 
 import base64
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barlake.llm import decontamination, language, quality, simhash, toxicity, url_filter
@@ -61,6 +63,23 @@ def test_quality_depends_on_what_is_usual_in_the_group(spark):
     assert got == dict.fromkeys(range(120), True) | {120: False, 121: True}
 
 
+def test_quality_limits_equal_blended_quantiles(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdeFG", k=rng.randrange(2, 12))) for _ in range(60)) for _ in range(150)]
+    docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") < 30, "small").otherwise("large"))
+    judged = quality.judge_quality(docs)
+    measured, got = judged.toPandas(), {r.of_source: r.asDict() for r in quality.limits(judged).collect()}
+
+    def limit(values, margin):
+        middle, high = (sorted(values)[math.ceil(q * len(values)) - 1] for q in (0.5, quality.HIGH))
+        return high + max(margin, quality.REACH * (high - middle))
+
+    for source, own in measured.groupby("source"):
+        share = len(own) / (len(own) + quality.LANGUAGE_WEIGHT)
+        for m, margin in quality.MARGINS.items():
+            assert got[source][f"max_{m}"] == pytest.approx(share * limit(own[m], margin) + (1 - share) * limit(measured[m], margin))
+
+
 def test_listed_hosts_are_exact(spark):
     hosts = [f"h{i}.example.com" for i in range(3000)]
     pages = spark.createDataFrame([(i, f"https://{h.upper()}/x?y") for i, h in enumerate(hosts)] + [(-1, None), (-2, "no url")],
@@ -89,6 +108,23 @@ def test_benchmark_items_are_found_whole(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
 
 
+def test_splitting_the_benchmark_or_the_work_changes_no_score(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [words(rng, "abcdefghij", rng.randrange(20, 60)) + ". " + words(rng, "klmnop", 7) + "." for _ in range(60)]
+    texts = [" ".join([*rng.sample(items, 5), words(rng, "abcdefghij", 500)]) for _ in range(20)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+
+    def found():
+        rows = decontamination.find_benchmark_items(table(spark, texts), benchmark).collect()
+        return {(r.doc_id, r.item_id): (round(r.score, 5), r.question, r.answer) for r in rows}
+
+    whole = found()
+    assert len(whole) >= 100
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 25)
+    monkeypatch.setattr(decontamination, "SLICE", 50)
+    assert found() == whole
+
+
 @pytest.mark.parametrize("end", ["\n---", ". ?", "\n***\n!"])
 def test_benchmark_items_may_end_without_words(end):
     item = "which of these rivers is the longest one. the second of them" + end
