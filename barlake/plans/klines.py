@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from barlake.session import run_folder
 from barlake.sources import klines as kl
+from barlake.streaming.sinks import compact, next_batch, read_batches, write_batch
 
 _NUMERIC = " AND ".join([f"coalesce(isfinite(TRY_CAST(k[{j}] AS DOUBLE)), false)" for j in range(1, 12)]
                         + [f"TRY_CAST(k[{j}] AS BIGINT) IS NOT NULL" for j in (1, 7, 9)])
@@ -50,9 +51,16 @@ def decode_kline_payloads(spark, data_dir: str) -> DataFrame:
     return kl.decode(payloads)
 
 
-def upsert_polled_bars(spark, data_dir: str) -> DataFrame:
-    """Merge all decoded klines into the polled bar table and write it."""
-    table = kl.latest_versions(kl.decode(kl.read_payloads(spark, data_dir)))
-    path = f"{run_folder(spark, 'upsert_polled_bars')}/polled_bars"
-    table.write.mode("errorifexists").partitionBy("interval").parquet(path)
-    return spark.read.parquet(path).select(*kl.DECODED_COLUMNS)
+def upsert_polled_bars(spark, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all decoded klines into a polled bar table and return the table.
+
+    ``table`` is the folder of a stored table, to which one job writes at a time; without it a new one is
+    begun. A merge adds one batch, which appears in one step, and readers keep the latest version of
+    each bar. So a merge that was stopped can be repeated, and neither order nor repetition matters.
+    """
+    table = table or f"{run_folder(spark, 'upsert_polled_bars')}/polled_bars"
+    bars = kl.latest_versions(kl.decode(kl.read_payloads(spark, data_dir)))
+    batch_id = next_batch(spark, table)
+    write_batch(bars, table, batch_id)
+    compact(spark, table, bars.schema, batch_id, kl.latest_versions)
+    return kl.latest_versions(read_batches(spark, table, bars.schema))

@@ -57,6 +57,12 @@ def exists(spark, table: str) -> bool:
     return len(fs.globStatus(hpath)) > 0
 
 
+def next_batch(spark, table: str) -> int:
+    """The number after that of the table's last batch, for jobs that are not streams."""
+    fs, hpath = _fs(spark, f"{table}/batch=*")
+    return max((int(status.getPath().getName().partition("=")[2]) + 1 for status in fs.globStatus(hpath) or ()), default=0)
+
+
 def current_folders(spark, table: str, first: int = 0, last: float = float("inf")) -> list[str]:
     """The fewest folders that hold the batches from ``first`` to ``last``, each once."""
     fs, hpath = _fs(spark, f"{table}/*=*")

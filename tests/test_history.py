@@ -1,10 +1,12 @@
 """Merged history, settled signals and compared strategies on planted bars."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from barlake.plans import history
+from barlake.plans.klines import upsert_polled_bars
+from barlake.schemas import KLINE_PAYLOADS
 from barlake.sources import klines as kl
 from barlake.streaming import sinks
 
@@ -72,3 +74,21 @@ def test_compacted_batches_read_like_all_batches(spark, tmp_path, monkeypatch):
         sinks.compact(spark, table, "x long", k, lambda rows: rows.distinct())
         assert {r.x for r in sinks.read_batches(spark, table, "x long").collect()} == set(range(k + 1))
     assert [f.rsplit("/", 1)[1] for f in sinks.current_folders(spark, table)] == ["run=0-3", "run=4-5", "batch=6"]
+
+
+def test_polls_merge_into_the_stored_table(spark, tmp_path):
+    # made-up polls: each returns the bar that was forming at the last one, now higher, and a new one
+    polls = []
+    for k in range(10):
+        bars = ",".join(f'[{t * 300000},"1","9","1","{k + 1}","5",{t * 300000 + 299999},"1",3,"1","1","0"]' for t in (k, k + 1))
+        row = {"fetch_id": k, "venue": "x", "symbol": "A", "interval": "5m", "http_status": 200, "payload": f"[{bars}]",
+               "fetched_at": datetime.fromtimestamp((k + 1) * 300 + 10, timezone.utc)}
+        polls.append(tuple(row.get(c) for c in KLINE_PAYLOADS.names))
+        spark.createDataFrame(polls[-1:], KLINE_PAYLOADS).write.parquet(f"{tmp_path}/{k}/kline_payloads.parquet")
+    order = [3, 0, 9, 9, 1, 2, 8, 4, 6, 5, 7]
+    for k in order:
+        merged = upsert_polled_bars(spark, f"{tmp_path}/{k}", f"{tmp_path}/table")
+    got = {int(r.ts.timestamp()) // 300: (r.fetch_id, r.close, r.is_forming) for r in merged.collect()}
+    assert merged.count() == 11
+    assert list(got[min(got)]) == [0, 1.0, False] and sorted(v[0] for v in got.values()) == [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9]
+    assert [v[2] for _, v in sorted(got.items())] == [False] * 10 + [True]
