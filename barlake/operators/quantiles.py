@@ -2,26 +2,29 @@
 
 ``percentile`` would keep every distinct value of a group in one task. Here an
 approximate sketch (``percentile_approx``, bounded memory) first brackets each
-target rank; only the values inside the bracket are ranked exactly, and the
-count of values below the bracket places them. For a group of ``m`` values the
-bracket holds about ``4 m / accuracy`` values. A group whose bracket misses
-its ranks (the sketch's rank error bound makes this rare) is ranked over the
-whole group instead, so the result is always exact.
+target rank; only the values inside the bracket are placed exactly, and the
+count of values below the bracket places them. Equal values are counted before they are
+shuffled, so for a group of ``m`` values at most about ``4 m / accuracy`` distinct ones are
+sorted, even if most of the group is a single value. A group whose bracket misses
+its ranks (the sketch's rank error bound makes this rare) has all its distinct values placed
+instead, so the result is always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 
 
-def _ranked(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    w = Window.partitionBy(*keys, "p").orderBy(value)
-    return values.withColumn("_rank", F.row_number().over(w) - 1)
+def _placed(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct values, each with the first rank that its copies take and the first after them."""
+    counts = values.groupBy(*keys, "pi", "frac", "r0", "r1", "below", value).count()
+    after = F.col("below") + F.sum("count").over(Window.partitionBy(*keys, "pi").orderBy(value))
+    return counts.withColumn("_after", after).withColumn("_first", F.col("_after") - F.col("count"))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -58,18 +61,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     ok = (F.col("below") <= F.col("r0")) & (F.col("upto") > F.col("r1"))
     plan = plan.withColumn("ok", ok)
 
-    # exact ranks inside the bracket
     inside = (vals.join(plan.where("ok"), keys)
               .where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))))
-    inside = _ranked(inside, keys, value).withColumn("_rank", F.col("_rank") + F.col("below"))
-    # whole-group ranking for groups whose bracket missed
-    missed = vals.join(plan.where(~F.col("ok")), keys)
-    missed = _ranked(missed, keys, value)
-    ranked = inside.unionByName(missed)
-    picked = (ranked.where((F.col("_rank") == F.col("r0")) | (F.col("_rank") == F.col("r1")))
-              .groupBy(*keys, "pi", "frac")
-              .agg(F.max(F.when(F.col("_rank") == F.col("r0"), F.col(value))).alias("x0"),
-                   F.max(F.when(F.col("_rank") == F.col("r1"), F.col(value))).alias("x1")))
+    missed = vals.join(plan.where(~F.col("ok")), keys).withColumn("below", F.lit(0).cast("long"))
+    placed = _placed(inside.unionByName(missed), keys, value)
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((F.col("_first") <= F.col(rank)) & (F.col(rank) < F.col("_after")), F.col(value)))
+
+    picked = placed.groupBy(*keys, "pi", "frac").agg(at("r0").alias("x0"), at("r1").alias("x1"))
     q = picked.withColumn("q", F.col("x0") + F.col("frac") * (F.col("x1") - F.col("x0")))
     wide = q.groupBy(*keys).agg(*[
         F.max(F.when(F.col("pi") == k, F.col("q"))).alias(names[k]) for k in range(len(probs))])

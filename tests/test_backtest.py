@@ -46,6 +46,15 @@ def test_exact_quantiles_example(spark):
     assert got["b"] == (None, None)
 
 
+def test_exact_quantiles_of_mostly_equal_values(spark):
+    groups = {"zeros": [0.0] * 1500 + [float(v) for v in range(500)], "few": [1.0, 2.0] * 300 + [9.0], "one": [4.0], "none": [None]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "symbol string, mfi double")
+    for accuracy in (10, 10_000):
+        got = {r.symbol: (r.q20, r.q80) for r in exact_quantiles(df, ["symbol"], "mfi", [0.2, 0.8], ["q20", "q80"], accuracy).collect()}
+        assert got.pop("none") == (None, None)
+        assert got == {g: pytest.approx(np.quantile(groups[g], [0.2, 0.8]).tolist()) for g in got} and len(got) == 3
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = rng.normal(50, 20, 20000).round(3)
