@@ -3,6 +3,7 @@
 import random
 
 import pandas as pd
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,25 @@ def test_own_patterns_look_back_any_number_of_bars(spark):
     assert got["century"].tolist() == [7 if i >= 100 and c > closes[i - 100] else 0 for i, c in enumerate(closes)]
     assert set(got["never"]) == {0}
     assert got["engulfing"].equals(_frame(spark, bars)["engulfing"])
+
+
+@pytest.mark.parametrize("pattern, value, before, fires, misses", [
+    ("hanging_man", -100, [], (103, 103.2, 101, 103.1), (102.1, 102.3, 100.1, 102.2)),
+    ("inverted_hammer", 100, [], (99.5, 101.5, 99.3, 99.8), (99.8, 101.8, 99.6, 100.1)),
+    ("shooting_star", -100, [], (102.5, 104.5, 102.3, 102.8), (101.9, 103.9, 101.7, 102.2)),
+    ("dragonfly_doji", 100, [], (100, 100.1, 98, 100), (100, 100.1, 99.7, 100)),
+    ("gravestone_doji", 100, [], (100, 102, 99.9, 100), (100, 100.3, 99.9, 100)),
+    ("long_line", 100, [], (100, 103.2, 99.8, 103), (100, 102.1, 99.8, 101.9)),
+    ("long_line", -100, [], (103, 103.2, 99.8, 100), (103, 104.2, 99.8, 100)),
+    ("piercing", 100, [(102, 102.5, 98.5, 99)], (98, 101.5, 97.5, 101), (98, 101.5, 97.5, 100.4)),
+    ("dark_cloud", -100, [(100, 104, 99.5, 103.5)], (105, 105.5, 101, 101.5), (105, 105.5, 101, 101.9)),
+    ("morning_star", 100, [(102, 102.5, 97.5, 98), (97, 97.6, 96.4, 97.3)], (96.5, 99.6, 96, 99.3), (96.5, 99.6, 96, 99.1)),
+    ("evening_star", -100, [(100, 105, 99.5, 104.5), (105, 105.8, 104.8, 105.5)], (106, 106.2, 102, 103), (106, 106.2, 102, 103.3)),
+    ("evening_doji_star", -100, [(100, 105, 99.5, 104.5), (105, 105.8, 104.8, 105.2)], (106, 106.2, 102, 103), (106, 106.2, 102, 103.3)),
+    ("three_line_strike", 100, [(101, 104, 100, 103), (102, 105, 101, 104)], (105, 105.5, 98, 99), (105, 105.5, 98, 100.5)),
+    ("three_line_strike", -100, [(102, 103, 99, 100), (101, 102, 98, 99), (100, 101, 97, 98)], (97, 104, 96, 103), (97, 104, 96, 101.9))])
+def test_patterns_fire_and_just_miss(spark, pattern, value, before, fires, misses):
+    # made-up bars: equal ones with a body of 2, shadows of 1 and a range of 4, then those of the pattern
+    for last, expected in ((fires, value), (misses, 0)):
+        bars = [tuple(map(float, bar)) for bar in [(100, 103, 99, 102)] * 12 + before + [last]]
+        assert _frame(spark, bars)[pattern].iloc[-1] == expected
