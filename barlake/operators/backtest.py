@@ -4,7 +4,7 @@ The backtest is a state machine (flat -> buy on 1 -> long -> sell on -1), but
 its state after bar ``i`` is simply whether the last non-zero signal up to
 ``i`` was a buy. That is a running "last non-null" over the series, and the
 account value is a running product of close-to-close factors over the bars
-held. Both compose from blocks: each (series, indicator, block) group computes
+held. Both compose from blocks: each (series, block) group computes
 them locally and takes the state and product carried from earlier blocks from
 a small per-block table. No group holds more than one block of bars.
 """
@@ -51,54 +51,54 @@ def volume_signals(ind: DataFrame, thresholds: DataFrame, keys: Sequence[str] =
     return j.withColumns({k: F.when(stride, v).otherwise(0).cast("int") for k, v in sig.items()})
 
 
-def long_signals(signals: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series, indicator and bar with that indicator's signal."""
-    keys = list(keys)
-    stack = F.stack(F.lit(len(VOLUME_INDICATORS)), *[
-        x for k, name in enumerate(VOLUME_INDICATORS)
-        for x in (F.lit(name), F.lit(k), F.col(SIGNAL_COLUMNS[k]))])
-    return signals.select(*keys, "ts", "i", "n", "close", "close_1",
-                          stack.alias("indicator", "ordinal", "signal"))
+def traded(signals: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES,
+           block_rows: int = DEFAULT_BLOCK_ROWS, start_cash: float = START_CASH) -> DataFrame:
+    """One backtest for each signal column: adds ``held_*``, ``action_*`` and ``equity_*`` to every bar.
+
+    Bar 0 is ignored; a buy spends all cash at the bar's close, a sell sells
+    all units at the bar's close. Equity is cash plus units at the close. All
+    backtests of a bar share its row, so a bar is shuffled once for all of them.
+    """
+    keys = [*keys, "blk"]
+    bars = signals.withColumn("blk", F.floor(F.col("i") / F.lit(block_rows)).cast("long"))
+    w = Window.partitionBy(*keys).orderBy("i")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys[:-1]).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    no = F.lit(False)
+    turns = {c: F.when((F.col("i") >= 1) & (F.col(c) != 0), F.col(c)) for c in columns}
+    # per block: the last non-zero signal of earlier blocks
+    last = bars.groupBy(*keys).agg(*[F.max_by(turn, F.when(turn.isNotNull(), F.col("i"))).alias(c) for c, turn in turns.items()])
+    last = last.select(*keys, *[(F.last(c, ignorenulls=True).over(earlier) == 1).alias(f"_carry_{c}") for c in columns])
+    df = spread(bars, *keys).join(last, keys, "left")
+    df = df.withColumns({f"held_{c}": F.coalesce(F.last(turn, ignorenulls=True).over(so_far) == 1, f"_carry_{c}", no)
+                         for c, turn in turns.items()})
+    df = df.withColumns({f"_prev_{c}": F.when(F.col("i") == 0, no).otherwise(
+        F.coalesce(F.lag(f"held_{c}").over(w), f"_carry_{c}", no)) for c in columns})
+    df = df.withColumns({f"action_{c}": F.when(F.col(f"held_{c}") & ~F.col(f"_prev_{c}"), F.lit("buy"))
+                         .when(~F.col(f"held_{c}") & F.col(f"_prev_{c}"), F.lit("sell")) for c in columns})
+    # equity: running product of factors, times the product of earlier blocks
+    df = df.withColumns({f"_factor_{c}": F.when(F.col(f"_prev_{c}"), F.col("close") / F.col("close_1")).otherwise(F.lit(1.0))
+                         for c in columns})
+    grown = df.groupBy(*keys).agg(*[F.product(f"_factor_{c}").alias(c) for c in columns])
+    grown = grown.select(*keys, *[F.coalesce(F.product(c).over(earlier), F.lit(1.0)).alias(f"_before_{c}") for c in columns])
+    df = df.join(grown, keys, "left").withColumns({
+        f"equity_{c}": F.lit(start_cash) * F.col(f"_before_{c}") * F.product(f"_factor_{c}").over(so_far) for c in columns})
+    return df.drop("blk", *[f"_{name}_{c}" for name in ("carry", "prev", "factor", "before") for c in columns])
 
 
 def positions(sig_long: DataFrame, keys: Sequence[str] = SERIES,
               block_rows: int = DEFAULT_BLOCK_ROWS, start_cash: float = START_CASH) -> DataFrame:
-    """Per series, indicator and bar: ``held`` after the bar, ``action`` and ``equity``.
+    """``held``, ``action`` and ``equity`` of signals that come as one row per series, indicator and bar."""
+    df = traded(sig_long, ["signal"], [*keys, "indicator"], block_rows, start_cash)
+    return df.withColumnsRenamed({f"{name}_signal": name for name in ("held", "action", "equity")})
 
-    Bar 0 is ignored; a buy spends all cash at the bar's close, a sell sells
-    all units at the bar's close. Equity is cash plus units at the close.
-    """
-    gkeys = [*keys, "indicator"]
-    df = spread(sig_long.withColumn("blk", F.floor(F.col("i") / F.lit(block_rows)).cast("long")),
-                *gkeys, "blk")
-    nz = F.when((F.col("i") >= 1) & (F.col("signal") != 0), F.col("signal"))
-    w = Window.partitionBy(*gkeys, "blk").orderBy("i")
-    df = df.withColumn("_nz", nz)
-    df = df.withColumn("_local", F.last("_nz", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    # per block: last non-zero signal; carried into later blocks
-    blocks = (df.groupBy(*gkeys, "blk")
-              .agg(F.max_by("_nz", F.when(F.col("_nz").isNotNull(), F.col("i"))).alias("_blast")))
-    wb = Window.partitionBy(*gkeys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_carry", F.last("_blast", ignorenulls=True).over(wb))
-    df = df.join(blocks.select(*gkeys, "blk", "_carry"), [*gkeys, "blk"], "left")
-    held = F.coalesce(F.coalesce(F.col("_local"), F.col("_carry")) == 1, F.lit(False))
-    df = df.withColumn("held", held)
-    carry_held = F.coalesce(F.col("_carry") == 1, F.lit(False))
-    prev = F.when(F.col("i") == 0, F.lit(False)).otherwise(
-        F.coalesce(F.lag("held", 1).over(w), carry_held))
-    df = df.withColumn("_prev", prev)
-    df = df.withColumn("action", F.when(F.col("held") & ~F.col("_prev"), F.lit("buy"))
-                       .when(~F.col("held") & F.col("_prev"), F.lit("sell")))
-    df = df.withColumn("_factor", F.when(F.col("_prev"), F.col("close") / F.col("close_1"))
-                       .otherwise(F.lit(1.0)))
-    # equity: running product of factors, times the product of earlier blocks
-    prod_blocks = df.groupBy(*gkeys, "blk").agg(F.product("_factor").alias("_bprod"))
-    prod_blocks = prod_blocks.withColumn("_before", F.coalesce(F.product("_bprod").over(wb), F.lit(1.0)))
-    df = df.join(prod_blocks.select(*gkeys, "blk", "_before"), [*gkeys, "blk"], "left")
-    run = F.product("_factor").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    df = df.withColumn("equity", F.lit(start_cash) * F.col("_before") * run)
-    return df.drop("_nz", "_local", "_carry", "_prev", "_factor", "_before", "blk")
+
+def volume_positions(signals: DataFrame, outputs: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series, bar and volume indicator with the ``outputs`` of its backtest (held, action, equity)."""
+    rows = F.stack(F.lit(len(VOLUME_INDICATORS)), *[
+        x for k, (name, c) in enumerate(zip(VOLUME_INDICATORS, SIGNAL_COLUMNS))
+        for x in (F.lit(name), F.lit(k), *[F.col(f"{out}_{c}") for out in outputs])])
+    return traded(signals, SIGNAL_COLUMNS, keys).select(*keys, "ts", "i", "close", rows.alias("indicator", "ordinal", *outputs))
 
 
 def final_balances(pos: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -121,7 +121,7 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = SERIES, max_print: int =
     keys = list(keys)
     trades = pos.where(F.col("action").isNotNull()).select(
         *keys, "indicator", "ts", F.col("action").alias("side"), F.col("close").alias("price"))
-    numbered = number_bars(trades, [*keys, "indicator", "side"], "ts")
+    numbered = number_bars(trades, [*keys, "indicator", "side"], "ts", store=True)
     return numbered.select(*keys, "indicator", "ts", "side", "price",
                            (F.col("i") + 1).cast("int").alias("trade_no"),
                            ((F.col("i") + 1) <= max_print).alias("listed"))
@@ -139,7 +139,7 @@ def drawdowns(pos: DataFrame, keys: Sequence[str] = SERIES, block_rows: int = DE
     blk = F.floor(F.col("i") / F.lit(block_rows)).cast("long")
     earlier = Window.partitionBy(*gkeys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*gkeys, "blk").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    df = pos.select(*gkeys, "i", "equity", blk.alias("blk"))
+    df = materialize(pos.select(*gkeys, "i", "equity")).withColumn("blk", blk)
     peaks = df.groupBy(*gkeys, "blk").agg(F.max("equity").alias("peak")).select(
         *gkeys, "blk", F.max("peak").over(earlier).alias("before"))
     peak = F.greatest("before", F.max("equity").over(so_far))

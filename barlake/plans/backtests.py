@@ -150,19 +150,19 @@ def mfi_thresholds(ind: DataFrame, exact: bool = True) -> DataFrame:
 
 def signal_table(bars: DataFrame) -> DataFrame:
     """Indicators plus the five volume signals of each bar."""
-    ind = materialize(indicator_table(bars, keep=VOLUME_INPUTS))
+    ind = materialize(indicator_table(bars, keep=VOLUME_INPUTS).select(*KEY, "i", "close", *VOLUME_INPUTS, "adosc"))
     return bt.volume_signals(ind, mfi_thresholds(ind))
 
 
-def positions_of(bars: DataFrame, reused: bool = False) -> DataFrame:
-    """Positions of the five backtests; written out first when ``reused`` by several branches."""
-    pos = bt.positions(materialize(bt.long_signals(signal_table(bars))))
-    return materialize(pos) if reused else pos
+def positions_of(bars: DataFrame, *outputs: str) -> DataFrame:
+    """``outputs`` (held, action, equity) of the five backtests on every bar."""
+    signals = signal_table(bars).select(*KEY, "i", "close", "close_1", *bt.SIGNAL_COLUMNS)
+    return bt.volume_positions(materialize(signals), outputs)
 
 
 def report_of(bars: DataFrame) -> DataFrame:
     """Per series and indicator: balance, trade counts, rank and top-3 flag."""
-    ranked = bt.ranked_balances(bt.final_balances(positions_of(bars)))
+    ranked = bt.ranked_balances(bt.final_balances(positions_of(bars, "action", "equity")))
     return ranked.select("venue", "symbol", "indicator", "final_balance", "buy_count", "sell_count",
                          "rank", (F.col("rank") <= 3).alias("top3"))
 
@@ -182,27 +182,27 @@ def mfi_quantiles_approx(spark, data_dir: str) -> DataFrame:
 
 
 def long_flat_positions(spark, data_dir: str) -> DataFrame:
-    pos = positions_of(ohlcv(spark, data_dir))
+    pos = positions_of(ohlcv(spark, data_dir), "held", "action")
     return pos.select("venue", "symbol", "indicator", "ts", "held", "action")
 
 
 def trade_ledger(spark, data_dir: str) -> DataFrame:
-    return bt.trade_ledger(positions_of(ohlcv(spark, data_dir), reused=True))
+    return bt.trade_ledger(positions_of(ohlcv(spark, data_dir), "action"))
 
 
 def final_balances(spark, data_dir: str) -> DataFrame:
-    bal = bt.final_balances(positions_of(ohlcv(spark, data_dir)))
+    bal = bt.final_balances(positions_of(ohlcv(spark, data_dir), "action", "equity"))
     return bal.select("venue", "symbol", "indicator", "final_balance", "buy_count", "sell_count")
 
 
 def equity_curve(spark, data_dir: str) -> DataFrame:
-    pos = positions_of(ohlcv(spark, data_dir))
+    pos = positions_of(ohlcv(spark, data_dir), "equity")
     return pos.select("venue", "symbol", "indicator", "ts", "equity")
 
 
 def drawdown_report(spark, data_dir: str) -> DataFrame:
     """Risk and return of the five backtests of each series, ranked by both."""
-    falls = bt.drawdowns(positions_of(ohlcv(spark, data_dir), reused=True))
+    falls = bt.drawdowns(positions_of(ohlcv(spark, data_dir), "equity"))
     return bt.risk_ranks(falls).select("venue", "symbol", "indicator", "max_drawdown", "underwater_bars", "longest_underwater",
                                        "final_balance", "risk_rank", "balance_rank")
 

@@ -7,6 +7,7 @@ from brute import long_flat
 
 from barlake.operators import backtest as bt
 from barlake.operators.quantiles import approx_quantiles, exact_quantiles
+from barlake.plans import backtests
 
 
 def _positions(spark, closes, signals, block_rows=4):
@@ -98,3 +99,14 @@ def test_drawdowns_match_loop(spark, block_rows):
     assert (got["OBV"].max_drawdown, got["OBV"].underwater_bars, got["OBV"].longest_underwater) == (0.25, 3, 2)
     assert got["AD"].risk_rank == 1
     assert sorted(curves, key=lambda n: -curves[n][-1]) == sorted(got, key=lambda n: got[n].balance_rank)
+
+
+@pytest.mark.parametrize("query", [backtests.drawdown_report])
+def test_backtests_share_one_narrow_row_per_bar(spark, sf001, monkeypatch, query):
+    """What is written between the steps has one row for each bar, and only the columns that the backtests need."""
+    written, materialize = [], backtests.materialize
+    monkeypatch.setattr(backtests, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    query(spark, sf001)
+    bars = backtests.ohlcv(spark, sf001).count()
+    assert [t.count() for t in written] == [bars, bars]
+    assert max(len(t.columns) for t in written) <= 12
