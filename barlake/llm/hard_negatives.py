@@ -24,8 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from barlake.operators.sequence import spread
 from barlake.session import materialize
 
 POSITIVES = 5
@@ -39,13 +39,15 @@ SCALE = 256
 
 #: Rows of a shard and anchors of a block, on average.
 SHARD = 4096
-BLOCK = 256
+BLOCK = 2048
 
 #: Smaller groups of rows are not worth a node: their scores are worked out at once.
 LEAF = 64
 
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
 
+HIT = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
+
 
 class Tree(NamedTuple):
     """Rows of a shard, those right below one node together, and its nodes, siblings together."""
@@ -142,49 +144,47 @@ def aligned(vectors: list, width: int) -> np.ndarray:
     return np.array([v[:width] + [0] * (width - len(v)) for v in vectors], float)
 
 
-def planted(shard: Column) -> Column:
-    """The cover tree of a list of ``(vec_id, label, vector)``."""
-    def trees(shards: pa.Array) -> pa.Array:
-        made = []
-        for rows in (shards[i].values for i in range(len(shards))):
-            vectors = rows.field("vector").to_pylist()
-            made.append(pickle.dumps(plant(rows.field("vec_id").to_numpy(), rows.field("label").to_numpy(),
-                                           aligned(vectors, max(1, *map(len, vectors))))))
-        return pa.array(made, pa.binary())
-
-    return F.arrow_udf(trees, "binary")(shard)
+def planted(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+    """The cover tree of a shard (columns ``vec_id, label, vector``)."""
+    vectors = rows["vector"].to_pylist()
+    tree = plant(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), aligned(vectors, max(1, *map(len, vectors))))
+    return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
 
-def searched(tree: Column, block: Column, count: int, low: int, high: int) -> Column:
-    """For each anchor of a block the best rows of a tree: those of its label, or the negatives of each of its positives."""
-    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")]))
+def searched(trees: pa.Table, anchors: pa.Table, count: int, low: int, high: int) -> pa.Table:
+    """For each anchor of a block the best rows of a shard: those of its label, or the negatives of each of its positives.
 
-    def search(trees: pa.Array, blocks: pa.Array) -> pa.Array:
-        results = []
-        for shard, anchors in zip(trees, blocks):
-            shard, hits = pickle.loads(shard.as_py()), []
-            for a in anchors.as_py():
-                query, known = aligned([a["vector"]], shard.rows.shape[1])[0], {}
+    ``trees`` has the shard's tree as its only row, or none if no row fell into the shard.
+    """
+    hits = []
+    for tree in map(pickle.loads, trees["tree"].to_pylist()):
+        for batch in anchors.to_batches(max_chunksize=BLOCK // 8 or 1):
+            for a in batch.to_pylist():
+                query, known = aligned([a["vector"]], tree.rows.shape[1])[0], {}
                 for positive in a["positives"] or [{"positive_id": None, "positive_score": None}]:
                     goal = positive["positive_score"]
                     span = (LEAST, MOST) if goal is None else (-(-low * goal // 100), high * goal // 100)
-                    hits += [{"anchor_id": a["vec_id"], **positive, "vec_id": i, "score": score}
-                             for score, i in best(shard, a["vec_id"], a["label"], query, goal is None, *span, count, known)]
-            results.append(hits)
-        return pa.array(results, kind)
+                    hits += [(a["vec_id"], positive["positive_id"], goal, i, score)
+                             for score, i in best(tree, a["vec_id"], a["label"], query, goal is None, *span, count, known)]
+    columns = zip(*hits) if hits else [()] * len(HIT)
+    return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(HIT, columns)})
 
-    return F.arrow_udf(search, from_arrow_type(kind))(tree, block)
 
+def top(trees: DataFrame, anchors: DataFrame, shards: int, count: int, low: int, high: int) -> DataFrame:
+    """The best rows of all trees ``(shard, tree)`` for each anchor and positive, with their ``rank``.
 
-def top(trees: DataFrame, anchors: DataFrame, count: int, low: int, high: int) -> DataFrame:
-    """The best rows of all trees ``(part, tree)`` for each anchor and positive, with their ``rank``."""
-    parts = F.sequence(F.lit(0), F.lit(int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, anchors.count() // BLOCK)))
-    blocks = (anchors.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-              .select("anchors", F.explode(parts).alias("part")))
-    hits = trees.join(blocks, "part").select(F.explode(searched(F.col("tree"), F.col("anchors"), count, low, high)).alias("hit"))
+    Every block of anchors meets every shard in a group of its own, so a task holds one tree and
+    one block at a time, however many there are.
+    """
+    blocks = max(1, anchors.count() // BLOCK)
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    left = trees.select("shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "tree")
+    right = anchors.select("*", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
+    left, right = (spread(side, "shard", "block").groupBy("shard", "block") for side in (left, right))
+    search = searched
+    hits = left.cogroup(right).applyInArrow(lambda tree, block: search(tree, block, count, low, high), ", ".join(f"{name} long" for name in HIT))
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-    return hits.select("hit.*").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
 def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSITIVES, negatives: int = NEGATIVES,
@@ -207,15 +207,14 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     rows = materialize(rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
                        .agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "vector", "anchor")).alias("row"))
                        .select("vec_id", "row.*"))
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(-(-rows.count() // SHARD) or 1))
-    part = F.pmod("shard", F.lit(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))).cast("int")
-    trees = materialize(rows.groupBy(shard.alias("shard")).agg(F.collect_list(F.struct("vec_id", "label", "vector")).alias("rows"))
-                        .select(part.alias("part"), planted(F.col("rows")).alias("tree")))
+    shards = -(-rows.count() // SHARD) or 1
+    dealt = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("long").alias("shard"), "vec_id", "label", "vector")
+    trees = materialize(spread(dealt, "shard").groupBy("shard").applyInArrow(planted, "shard long, tree binary"))
     anchors = rows.where("anchor").select("vec_id", "label", "vector")
     positive = F.struct(F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
     none = F.lit(None).cast("array<struct<positive_id:long,positive_score:long>>")
-    matches = (top(trees, anchors.withColumn("positives", none), positives, low, high)
+    matches = (top(trees, anchors.withColumn("positives", none), shards, positives, low, high)
                .groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(positive).alias("positives")))
     goals = materialize(anchors.join(matches, "vec_id"))
-    return top(trees, goals, negatives, low, high).select(
+    return top(trees, goals, shards, negatives, low, high).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

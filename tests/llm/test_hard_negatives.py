@@ -67,3 +67,19 @@ def test_repeated_rows_and_empty_tables(spark):
     once, twice = (sorted(map(tuple, hn.mine_negatives(spark.createDataFrame(r, ROWS), F.col("vec_id") == 10).collect())) for r in (rows, rows * 2))
     assert once == twice and once
     assert hn.mine_negatives(spark.createDataFrame([], ROWS), F.lit(True)).count() == 0
+
+
+def test_a_search_holds_one_tree_and_one_block(spark, monkeypatch):
+    """However many shards a task has, their trees are never in memory together."""
+    monkeypatch.setattr(hn, "SHARD", 50)
+    monkeypatch.setattr(hn, "BLOCK", 20)
+    searched = hn.searched
+
+    def watched(trees, anchors, *rest):
+        assert trees.num_rows <= 1 and anchors.num_rows < 100, (trees.num_rows, anchors.num_rows)
+        return searched(trees, anchors, *rest)
+
+    monkeypatch.setattr(hn, "searched", watched)
+    rows = [(i, v, i % 4, "x", "y", "z") for i, v in enumerate(vectors(True))]
+    got = hn.mine_negatives(spark.createDataFrame(rows, ROWS).coalesce(1), F.col("vec_id") % 5 == 0)
+    assert got.select("anchor_id").distinct().count() > 100
