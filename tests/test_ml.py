@@ -3,6 +3,11 @@
 import numpy as np
 import pandas as pd
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
+
 from barlake.operators import ml
 
 
@@ -93,3 +98,18 @@ def test_later_bars_change_no_earlier_fold(spark, tmp_path):
     early = ml.walk_forward(rows.where("ts < '2024-03-01'"), ["x"], 1, 0, 3, str(tmp_path / "b"))
     assert [tuple(r) for r in ml.fold_report(early, 1).collect()] == [tuple(whole["2024-02"])]
     assert ml.walk_forward(rows.where("ts < '2024-02-01'"), ["x"], 1, 0, 3, str(tmp_path / "c")).count() == 0
+
+
+def test_training_works_out_its_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(ml, "gbt_pipeline", lambda features, seed: Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="features"), GBTClassifier(maxIter=2)]))
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        made.add(1)
+        return float(x)
+
+    rows = spark.range(100).select(F.udf(counted, "double")("id").alias("close"), F.when(F.col("id") < 50, 1).otherwise(0).alias("target"))
+    model = ml.fit(rows, ["close"], positive=1)
+    assert made.value == 100
+    assert [r.prediction for r in model.transform(spark.createDataFrame([(3.0,), (90.0,)], "close double")).collect()] == [1.0, 0.0]
