@@ -67,7 +67,7 @@ def live_strategy25_stream(spark, data_dir: str) -> DataFrame:
 
 def live_model_scoring_stream(spark, data_dir: str) -> DataFrame:
     """Train and save model 2+5 on the history, then score the live bars with it."""
-    path, _ = models.train25(spark, data_dir, run_folder(spark, "model25"))
+    path, _ = models.train25(models._features25(spark, data_dir), run_folder(spark, "model25"))
     return _live(spark, data_dir, "model25", "live_model_scoring_stream", path)
 
 

@@ -2,13 +2,13 @@
 
 import numpy as np
 import pandas as pd
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from barlake.operators import ml
+from barlake.plans import models
 
 
 def _walk(n, seed=11):
@@ -113,3 +113,12 @@ def test_training_works_out_its_rows_once(spark, monkeypatch):
     model = ml.fit(rows, ["close"], positive=1)
     assert made.value == 100
     assert [r.prediction for r in model.transform(spark.createDataFrame([(3.0,), (90.0,)], "close double")).collect()] == [1.0, 0.0]
+
+
+def test_probabilities_work_out_the_indicators_once(spark, sf001, monkeypatch):
+    calls, indicators = [], ml.blocked_indicators
+    monkeypatch.setattr(ml, "blocked_indicators", lambda *a, **k: calls.append(1) or indicators(*a, **k))
+    monkeypatch.setattr(ml, "gbt_pipeline", lambda features, seed: Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), GBTClassifier(maxIter=2)]))
+    assert {r.model for r in models.predict_probability(spark, sf001).collect()} == {"2+4", "2+5"}
+    assert len(calls) == 1
