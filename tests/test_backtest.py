@@ -101,7 +101,7 @@ def test_drawdowns_match_loop(spark, block_rows):
     assert sorted(curves, key=lambda n: -curves[n][-1]) == sorted(got, key=lambda n: got[n].balance_rank)
 
 
-@pytest.mark.parametrize("query", [backtests.drawdown_report, backtests.trade_ledger, backtests.equity_curve, backtests.final_balances, backtests.top3_strategies, backtests.volume_strategy_report])
+@pytest.mark.parametrize("query", [backtests.drawdown_report, backtests.trade_ledger, backtests.equity_curve, backtests.final_balances, backtests.top3_strategies, backtests.volume_strategy_report, backtests.long_flat_positions])
 def test_backtests_share_one_narrow_row_per_bar(spark, sf001, monkeypatch, query):
     """What is written between the steps has one row for each bar, and only the columns that the backtests need."""
     written, materialize = [], backtests.materialize
