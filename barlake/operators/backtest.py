@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import SERIES
-from barlake.operators.sequence import DEFAULT_BLOCK_ROWS, number_bars, spread
-from barlake.session import materialize
+from barlake.operators.sequence import DAY_SECONDS, DEFAULT_BLOCK_ROWS, number_bars, spread
+from barlake.session import lookup, materialize
 
 START_CASH = 10_000.0
 MAX_PRINT = 50
@@ -121,7 +121,7 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = SERIES, max_print: int =
     keys = list(keys)
     trades = pos.where(F.col("action").isNotNull()).select(
         *keys, "indicator", "ts", F.col("action").alias("side"), F.col("close").alias("price"))
-    numbered = number_bars(trades, [*keys, "indicator", "side"], "ts", store=True)
+    numbered = number_bars(trades, [*keys, "indicator", "side"], "ts", 7 * DAY_SECONDS, store=True)
     return numbered.select(*keys, "indicator", "ts", "side", "price",
                            (F.col("i") + 1).cast("int").alias("trade_no"),
                            ((F.col("i") + 1) <= max_print).alias("listed"))

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 from brute import long_flat
 
+from barlake import session
 from barlake.operators import backtest as bt
 from barlake.operators.quantiles import approx_quantiles, exact_quantiles
+from barlake.operators.sequence import number_bars
 from barlake.plans import backtests
 
 
@@ -110,3 +112,24 @@ def test_backtests_share_one_narrow_row_per_bar(spark, sf001, monkeypatch, query
     bars = backtests.ohlcv(spark, sf001).count()
     assert [t.count() for t in written] == [bars, bars]
     assert max(len(t.columns) for t in written) <= 12
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Tables are joined as if they were large: only those meant to be sent to all executors are."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("most", [session.BROADCAST_ROWS, 0])
+def test_stored_rows_are_numbered_without_another_shuffle(spark, large_tables, capsys, monkeypatch, most):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", most)
+    times = pd.date_range("2024-01-01", periods=50, freq="7h").to_pydatetime()
+    rows = spark.createDataFrame([("v", s, t) for s in "AB" for t in times[::-1]], "venue string, symbol string, ts timestamp")
+    numbered = number_bars(rows, store=True)
+    numbered.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == (most == 0)
+    assert [(r.symbol, r.i, r.n) for r in numbered.orderBy("symbol", "ts").collect()] == [(s, i, 50) for s in "AB" for i in range(50)]
