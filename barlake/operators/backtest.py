@@ -66,9 +66,10 @@ def traded(signals: DataFrame, columns: Sequence[str], keys: Sequence[str] = SER
     earlier = Window.partitionBy(*keys[:-1]).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     no = F.lit(False)
     turns = {c: F.when((F.col("i") >= 1) & (F.col(c) != 0), F.col(c)) for c in columns}
-    # per block: the last non-zero signal of earlier blocks
-    last = bars.groupBy(*keys).agg(*[F.max_by(turn, F.when(turn.isNotNull(), F.col("i"))).alias(c) for c, turn in turns.items()])
-    last = last.select(*keys, *[(F.last(c, ignorenulls=True).over(earlier) == 1).alias(f"_carry_{c}") for c in columns])
+    # per block: the last close and the last non-zero signal of earlier blocks
+    last = bars.groupBy(*keys).agg(F.max_by("close", "i").alias("_close"), *[
+        F.max_by(turn, F.when(turn.isNotNull(), F.col("i"))).alias(c) for c, turn in turns.items()])
+    last = last.select(*keys, F.last("_close").over(earlier).alias("_carry_close"), *[(F.last(c, ignorenulls=True).over(earlier) == 1).alias(f"_carry_{c}") for c in columns])
     df = spread(bars, *keys).join(last, keys, "left")
     df = df.withColumns({f"held_{c}": F.coalesce(F.last(turn, ignorenulls=True).over(so_far) == 1, f"_carry_{c}", no)
                          for c, turn in turns.items()})
@@ -77,13 +78,13 @@ def traded(signals: DataFrame, columns: Sequence[str], keys: Sequence[str] = SER
     df = df.withColumns({f"action_{c}": F.when(F.col(f"held_{c}") & ~F.col(f"_prev_{c}"), F.lit("buy"))
                          .when(~F.col(f"held_{c}") & F.col(f"_prev_{c}"), F.lit("sell")) for c in columns})
     # equity: running product of factors, times the product of earlier blocks
-    df = df.withColumns({f"_factor_{c}": F.when(F.col(f"_prev_{c}"), F.col("close") / F.col("close_1")).otherwise(F.lit(1.0))
-                         for c in columns})
+    change = F.col("close") / F.coalesce(F.lag("close").over(w), "_carry_close")
+    df = df.withColumns({f"_factor_{c}": F.when(F.col(f"_prev_{c}"), change).otherwise(F.lit(1.0)) for c in columns})
     grown = df.groupBy(*keys).agg(*[F.product(f"_factor_{c}").alias(c) for c in columns])
     grown = grown.select(*keys, *[F.coalesce(F.product(c).over(earlier), F.lit(1.0)).alias(f"_before_{c}") for c in columns])
     df = df.join(grown, keys, "left").withColumns({
         f"equity_{c}": F.lit(start_cash) * F.col(f"_before_{c}") * F.product(f"_factor_{c}").over(so_far) for c in columns})
-    return df.drop("blk", *[f"_{name}_{c}" for name in ("carry", "prev", "factor", "before") for c in columns])
+    return df.drop("blk", "_carry_close", *[f"_{name}_{c}" for name in ("carry", "prev", "factor", "before") for c in columns])
 
 
 def positions(sig_long: DataFrame, keys: Sequence[str] = SERIES,

@@ -22,7 +22,7 @@ MFI_QUANTILES_SQL = f"""
 SELECT venue, symbol, quantile_cont(mfi, 0.2) AS q20, quantile_cont(mfi, 0.8) AS q80
 FROM ({MFI14_SQL}) GROUP BY venue, symbol
 """
-VOLUME_INPUTS = ["obv_diff3", "ad_diff3", "mfi", "bop", "close_1"]
+VOLUME_INPUTS = ["obv_diff3", "ad_diff3", "mfi", "bop"]
 
 
 _W = "PARTITION BY venue, symbol ORDER BY ts"
@@ -156,7 +156,7 @@ def signal_table(bars: DataFrame) -> DataFrame:
 
 def positions_of(bars: DataFrame, *outputs: str) -> DataFrame:
     """``outputs`` (held, action, equity) of the five backtests on every bar."""
-    signals = signal_table(bars).select(*KEY, "i", "close", "close_1", *bt.SIGNAL_COLUMNS)
+    signals = signal_table(bars).select(*KEY, "i", "close", *bt.SIGNAL_COLUMNS)
     return bt.volume_positions(materialize(signals), outputs)
 
 

@@ -73,7 +73,7 @@ def compared_strategies(ind: DataFrame) -> DataFrame:
     signals = [F.struct(F.lit(name).alias("indicator"), F.lit(k).alias("ordinal"),
                         F.when(rules.holds(enter == 1), 1).when(leave, -1).otherwise(0).alias("signal"))
                for k, (name, enter) in enumerate(entries.items())]
-    rows = materialize(ind.select(*SERIES, "ts", "i", "n", "close", "close_1", F.explode(F.array(*signals)).alias("s"))
+    rows = materialize(ind.select(*SERIES, "ts", "i", "n", "close", F.explode(F.array(*signals)).alias("s"))
                        .select("*", "s.*").drop("s"))
     traded = bt.final_balances(bt.positions(rows)).withColumnRenamed("indicator", "strategy").drop("ordinal")
     held = bt.START_CASH / F.min_by("close", "i") * F.max_by("close", "i")
@@ -84,4 +84,4 @@ def compared_strategies(ind: DataFrame) -> DataFrame:
 
 def strategy_comparison_report(spark, data_dir: str) -> DataFrame:
     """Whether the live strategies would have made money on the 5-minute bars, against buying and holding."""
-    return compared_strategies(five_minute_indicators(spark, data_dir, keep=[*RULE_INPUTS, "close_1"]))
+    return compared_strategies(five_minute_indicators(spark, data_dir, keep=RULE_INPUTS))

@@ -133,3 +133,10 @@ def test_stored_rows_are_numbered_without_another_shuffle(spark, large_tables, c
     numbered.explain()
     assert ("hashpartitioning" in capsys.readouterr().out) == (most == 0)
     assert [(r.symbol, r.i, r.n) for r in numbered.orderBy("symbol", "ts").collect()] == [(s, i, 50) for s in "AB" for i in range(50)]
+
+
+def test_closes_are_carried_between_blocks(spark):
+    bars = spark.createDataFrame([("v", "S", "OBV", i, close, int(i == 1)) for i, close in enumerate([8.0, 10.0, 20.0, 5.0, 40.0])],
+                                 "venue string, symbol string, indicator string, i long, close double, signal int")
+    for block_rows in (1, 2, 10):
+        assert [r.equity for r in bt.positions(bars, block_rows=block_rows).orderBy("i").collect()] == [10000, 10000, 20000, 5000, 40000]
