@@ -7,7 +7,8 @@ count of values below the bracket places them. Equal values are counted before t
 shuffled, so for a group of ``m`` values at most about ``4 m / accuracy`` distinct ones are
 sorted, even if most of the group is a single value. A group whose bracket misses
 its ranks (the sketch's rank error bound makes this rare) has all its distinct values placed
-instead, so the result is always exact.
+instead, so the result is always exact. Brackets are sent to the values, so a large group is
+not gathered in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import lookup
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -43,15 +46,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     hi_probs = [min(1.0, p + d) for p in probs]
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("m"),
-        F.percentile_approx(value, F.array(*[F.lit(p) for p in lo_probs]), accuracy).alias("_lo"),
-        F.percentile_approx(value, F.array(*[F.lit(p) for p in hi_probs]), accuracy).alias("_hi"),
+        F.percentile_approx(value, F.array(*[F.lit(p) for p in [*lo_probs, *hi_probs]]), accuracy).alias("_at"),
     )
-    per_p = stats.select(*keys, "m", "_hi", F.posexplode("_lo").alias("pi", "lo"))
-    per_p = per_p.select(*keys, "m", "pi", "lo", F.col("_hi")[F.col("pi")].alias("hi"),
+    per_p = stats.select(*keys, "m", "_at", F.posexplode(F.slice("_at", 1, len(probs))).alias("pi", "lo"))
+    per_p = per_p.select(*keys, "m", "pi", "lo", F.col("_at")[F.col("pi") + len(probs)].alias("hi"),
                          F.array(*[F.lit(float(p)) for p in probs])[F.col("pi")].alias("p"))
     h = F.col("p") * (F.col("m") - 1)
     per_p = per_p.withColumns({"r0": F.floor(h).cast("long"), "frac": h - F.floor(h)})
     per_p = per_p.withColumn("r1", F.least(F.col("r0") + 1, F.col("m") - 1))
+    per_p = lookup(per_p)
 
     joined = vals.join(per_p, keys)
     below = (joined.groupBy(*keys, "pi")
@@ -59,7 +62,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
                   F.count_if(F.col(value) <= F.col("hi")).alias("upto")))
     plan = per_p.join(below, [*keys, "pi"])
     ok = (F.col("below") <= F.col("r0")) & (F.col("upto") > F.col("r1"))
-    plan = plan.withColumn("ok", ok)
+    plan = lookup(plan.withColumn("ok", ok))
 
     inside = (vals.join(plan.where("ok"), keys)
               .where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))))

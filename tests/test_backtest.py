@@ -140,3 +140,9 @@ def test_closes_are_carried_between_blocks(spark):
                                  "venue string, symbol string, indicator string, i long, close double, signal int")
     for block_rows in (1, 2, 10):
         assert [r.equity for r in bt.positions(bars, block_rows=block_rows).orderBy("i").collect()] == [10000, 10000, 20000, 5000, 40000]
+
+
+def test_quantile_sketches_are_made_once(spark, capsys):
+    df = spark.createDataFrame([("a", float(x)) for x in (10, 20, 30, 40, 50)], "symbol string, mfi double")
+    exact_quantiles(df, ["symbol"], "mfi", [0.2, 0.8], ["q20", "q80"]).explain()
+    assert "percentile_approx" not in capsys.readouterr().out
