@@ -36,10 +36,10 @@ def volume_signals(ind: DataFrame, thresholds: DataFrame, keys: Sequence[str] =
     """The five -1/0/1 signals, evaluated on every third bar (``i >= 3``, ``i % 3 == 0``).
 
     ``thresholds`` holds ``q20`` and ``q80`` of MFI per series (one row per
-    series, joined by key; it grows with the number of series, not with bars).
+    series, looked up by key; it grows with the number of series, not with bars).
     """
     stride = (F.col("i") >= 3) & (F.col("i") % 3 == 0)
-    j = ind.join(thresholds, list(keys), "left")
+    j = ind.join(lookup(thresholds), list(keys), "left")
     sig = {
         "signal_obv": _sign(F.col("obv_diff3")),
         "signal_ad": _sign(F.col("ad_diff3")),

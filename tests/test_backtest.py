@@ -146,3 +146,13 @@ def test_quantile_sketches_are_made_once(spark, capsys):
     df = spark.createDataFrame([("a", float(x)) for x in (10, 20, 30, 40, 50)], "symbol string, mfi double")
     exact_quantiles(df, ["symbol"], "mfi", [0.2, 0.8], ["q20", "q80"]).explain()
     assert "percentile_approx" not in capsys.readouterr().out
+
+
+def test_thresholds_are_looked_up_without_shuffling_bars(spark, large_tables, capsys):
+    ind = spark.createDataFrame([("v", s, 3, 1.0, 0.0, -1.0, m, None) for s, m in (("A", 10.0), ("B", 90.0), ("C", 50.0))],
+                                "venue string, symbol string, i long, obv_diff3 double, ad_diff3 double, adosc double, mfi double, bop double")
+    thresholds = spark.createDataFrame([("v", "A", 20.0, 80.0), ("v", "B", 20.0, 80.0)], "venue string, symbol string, q20 double, q80 double")
+    signals = bt.volume_signals(ind, thresholds)
+    signals.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert [tuple(r) for r in signals.orderBy("symbol").select(bt.SIGNAL_COLUMNS).collect()] == [(1, 0, -1, 1, 0), (1, 0, -1, -1, 0), (1, 0, -1, 0, 0)]
