@@ -149,8 +149,9 @@ def mfi_thresholds(ind: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def signal_table(bars: DataFrame) -> DataFrame:
-    """Indicators plus the five volume signals of each bar."""
-    ind = materialize(indicator_table(bars, keep=VOLUME_INPUTS).select(*KEY, "i", "close", *VOLUME_INPUTS, "adosc"))
+    """Closes and the five volume signals of each bar. Of all indicators but MFI only the sign is stored, which is all they need."""
+    ind = indicator_table(bars, keep=VOLUME_INPUTS)
+    ind = materialize(ind.select(*KEY, "i", "close", "mfi", *[F.signum(c).alias(c) for c in ("obv_diff3", "ad_diff3", "adosc", "bop")]))
     return bt.volume_signals(ind, mfi_thresholds(ind))
 
 

@@ -156,3 +156,11 @@ def test_thresholds_are_looked_up_without_shuffling_bars(spark, large_tables, ca
     signals.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert [tuple(r) for r in signals.orderBy("symbol").select(bt.SIGNAL_COLUMNS).collect()] == [(1, 0, -1, 1, 0), (1, 0, -1, -1, 0), (1, 0, -1, 0, 0)]
+
+
+def test_only_signs_of_indicators_are_stored(spark, sf001, monkeypatch):
+    written, materialize = [], backtests.materialize
+    monkeypatch.setattr(backtests, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    backtests.volume_signals(spark, sf001)
+    for name in ("obv_diff3", "ad_diff3", "adosc", "bop"):
+        assert {r[0] for r in written[0].select(name).distinct().collect()} <= {None, -1, 0, 1}, name
