@@ -52,12 +52,13 @@ def volume_signals(ind: DataFrame, thresholds: DataFrame, keys: Sequence[str] =
 
 
 def traded(signals: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES,
-           block_rows: int = DEFAULT_BLOCK_ROWS, start_cash: float = START_CASH) -> DataFrame:
+           block_rows: int = DEFAULT_BLOCK_ROWS, start_cash: float = START_CASH, equity: bool = True) -> DataFrame:
     """One backtest for each signal column: adds ``held_*``, ``action_*`` and ``equity_*`` to every bar.
 
     Bar 0 is ignored; a buy spends all cash at the bar's close, a sell sells
     all units at the bar's close. Equity is cash plus units at the close. All
     backtests of a bar share its row, so a bar is shuffled once for all of them.
+    Without ``equity`` only positions and actions are worked out.
     """
     keys = [*keys, "blk"]
     bars = signals.withColumn("blk", F.floor(F.col("i") / F.lit(block_rows)).cast("long"))
@@ -77,6 +78,8 @@ def traded(signals: DataFrame, columns: Sequence[str], keys: Sequence[str] = SER
         F.coalesce(F.lag(f"held_{c}").over(w), f"_carry_{c}", no)) for c in columns})
     df = df.withColumns({f"action_{c}": F.when(F.col(f"held_{c}") & ~F.col(f"_prev_{c}"), F.lit("buy"))
                          .when(~F.col(f"held_{c}") & F.col(f"_prev_{c}"), F.lit("sell")) for c in columns})
+    if not equity:
+        return df.drop("blk", "_carry_close", *[f"_{name}_{c}" for name in ("carry", "prev") for c in columns])
     # equity: running product of factors, times the product of earlier blocks
     change = F.col("close") / F.coalesce(F.lag("close").over(w), "_carry_close")
     df = df.withColumns({f"_factor_{c}": F.when(F.col(f"_prev_{c}"), change).otherwise(F.lit(1.0)) for c in columns})
@@ -99,7 +102,8 @@ def volume_positions(signals: DataFrame, outputs: Sequence[str], keys: Sequence[
     rows = F.stack(F.lit(len(VOLUME_INDICATORS)), *[
         x for k, (name, c) in enumerate(zip(VOLUME_INDICATORS, SIGNAL_COLUMNS))
         for x in (F.lit(name), F.lit(k), *[F.col(f"{out}_{c}") for out in outputs])])
-    return traded(signals, SIGNAL_COLUMNS, keys).select(*keys, "ts", "i", "close", rows.alias("indicator", "ordinal", *outputs))
+    done = traded(signals, SIGNAL_COLUMNS, keys, equity="equity" in outputs)
+    return done.select(*keys, "ts", "i", "close", rows.alias("indicator", "ordinal", *outputs))
 
 
 def final_balances(pos: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

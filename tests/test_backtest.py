@@ -164,3 +164,14 @@ def test_only_signs_of_indicators_are_stored(spark, sf001, monkeypatch):
     backtests.volume_signals(spark, sf001)
     for name in ("obv_diff3", "ad_diff3", "adosc", "bop"):
         assert {r[0] for r in written[0].select(name).distinct().collect()} <= {None, -1, 0, 1}, name
+
+
+def test_positions_need_no_equity(spark, capsys):
+    rows = [("v", "S", i, i, 10.0 + i, *[signal] * 5) for i, signal in enumerate([0, 1, 0, -1])]
+    columns = ", ".join(f"{c} int" for c in bt.SIGNAL_COLUMNS)
+    signals = spark.createDataFrame(rows, f"venue string, symbol string, ts long, i long, close double, {columns}")
+    positions = bt.volume_positions(signals, ["held", "action"])
+    positions.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert [tuple(r) for r in positions.where("indicator = 'BOP'").orderBy("i").select("held", "action").collect()] == [
+        (False, None), (True, "buy"), (True, None), (False, "sell")]
